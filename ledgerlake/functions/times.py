@@ -40,14 +40,18 @@ def _make_ts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column)
 
 
 def parse_upload_timestamp(c: Column) -> Column:
-    """Upload timestamp text in one of the five layouts -> whole-second timestamp, else null."""
+    """Upload timestamp text in one of the five layouts -> whole-second timestamp, else null.
+
+    Once the layout matches, the digit groups are year, month, day, then optionally hour,
+    minute, second and a fraction (dropped), so one extraction yields every part.
+    """
     s = strip_ws(c)
-    g = [F.regexp_extract(s, UPLOAD_TS_PATTERN, i) for i in range(1, 10)]
+    parts = F.regexp_extract_all(s, F.lit("[0-9]+"), 0)
 
-    def part(a: Column, b: Column) -> Column:
-        return F.coalesce(F.nullif(a, F.lit("")), F.nullif(b, F.lit("")), F.lit("0"))
+    def part(i: int) -> Column:
+        return F.coalesce(F.try_element_at(parts, F.lit(i)), F.lit("0"))
 
-    ts = _make_ts(g[0], g[1], g[2], part(g[3], g[6]), part(g[4], g[7]), part(g[5], g[8]))
+    ts = _make_ts(part(1), part(2), part(3), part(4), part(5), part(6))
     return F.when(s.rlike(UPLOAD_TS_PATTERN), ts)
 
 

@@ -38,17 +38,23 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.where(cond)
 
 
-def mark_stored(batch: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Add ``is_stored``: whether the row's transaction_id (exact) is already in ``stored_ids``.
+def _stored_hits(stored_ids: DataFrame, keys: DataFrame) -> DataFrame:
+    """Distinct stored ids that occur among ``keys`` (column ``transaction_id``).
 
-    The stored side is the large one. It is first reduced to the ids that occur in the batch
-    with a semi join (broadcast of the batch ids when adaptive execution finds them small;
-    otherwise a shuffle join, whose stored-side scan Spark can pre-filter with a runtime Bloom
-    filter built from the batch ids), so only matching ids travel further.
+    The stored side is the large one. A semi join reduces it to the ids the batch mentions:
+    adaptive execution broadcasts the batch ids when it measures them small, and otherwise
+    sort-merge joins, pre-filtering the stored scan with a runtime Bloom filter of the batch
+    ids, so only matching ids travel further.
     """
-    batch_ids = batch.select("transaction_id").where(F.col("transaction_id").isNotNull())
-    hits = stored_ids.join(batch_ids, "transaction_id", "left_semi").distinct().withColumn("is_stored", F.lit(True))
-    return batch.join(hits, "transaction_id", "left").withColumn("is_stored", F.coalesce("is_stored", F.lit(False)))
+    return stored_ids.select("transaction_id").join(keys, "transaction_id", "left_semi").distinct()
+
+
+def mark_stored(batch: DataFrame, stored_ids: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Add ``is_stored``: whether the row's id (exact match) is already in ``stored_ids``."""
+    keys = batch.select(F.col(key).alias("transaction_id")).where(F.col("transaction_id").isNotNull())
+    hits = _stored_hits(stored_ids, keys).select(F.col("transaction_id").alias("_hit_id"), F.lit(True).alias("is_stored"))
+    joined = batch.join(hits, batch[key] == hits["_hit_id"], "left").drop("_hit_id")
+    return joined.withColumn("is_stored", F.coalesce("is_stored", F.lit(False)))
 
 
 def existing_transactions(batch: DataFrame, stored_ids: DataFrame) -> DataFrame:
@@ -61,12 +67,22 @@ def new_transactions(batch: DataFrame, stored_ids: DataFrame) -> DataFrame:
     return mark_stored(batch, stored_ids).where(~F.col("is_stored")).drop("is_stored")
 
 
-def mark_inserted(batch: DataFrame, stored_ids: DataFrame, order: OrderSpec) -> DataFrame:
-    """Add ``inserted``: the row is the first arrival (by ``order``) of an id not yet stored."""
-    marked = mark_stored(batch, stored_ids)
-    w = Window.partitionBy("transaction_id").orderBy(*order)
-    first = F.row_number().over(w) == 1
-    return marked.withColumn("inserted", ~F.col("is_stored") & first).drop("is_stored")
+def mark_inserted(batch: DataFrame, stored_ids: DataFrame, order: Sequence[str], key: str = "transaction_id") -> DataFrame:
+    """Add ``inserted``: the row is the first arrival (by the ``order`` columns) of an id not
+    yet stored.
+
+    The first arrival per id is found with an aggregation (``min`` of the order key), which
+    combines map-side, so an id repeated by a third of all rows still costs one row per map
+    task; the per-id result is then joined back, and adaptive execution splits a hot id's
+    partition in that join. ``order`` must be unique per row.
+    """
+    arrival = F.struct(*[F.col(c) for c in order])
+    firsts = batch.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_first_id")).agg(F.min(arrival).alias("_first_at"))
+    hits = _stored_hits(stored_ids, firsts.select(F.col("_first_id").alias("transaction_id")))
+    firsts = firsts.join(hits.select(F.col("transaction_id").alias("_first_id"), F.lit(True).alias("_stored")), "_first_id", "left")
+    joined = batch.join(firsts, batch[key] == firsts["_first_id"], "left")
+    inserted = F.col("_first_at").isNotNull() & ~F.coalesce(F.col("_stored"), F.lit(False)) & (arrival == F.col("_first_at"))
+    return joined.withColumn("inserted", inserted).drop("_first_id", "_first_at", "_stored")
 
 
 @dataclass(frozen=True)
@@ -79,7 +95,7 @@ class LoadResult:
         return self.batch_rows - self.inserted
 
 
-def load(spark: SparkSession, valid: DataFrame, table: str, order: OrderSpec, load_id: str) -> LoadResult:
+def load(spark: SparkSession, valid: DataFrame, table: str, order: Sequence[str], load_id: str) -> LoadResult:
     """Idempotent, all-or-nothing insert of ``valid`` rows into the live table.
 
     New ids only, first arrival by ``order`` wins, stored rows never change; the new rows are

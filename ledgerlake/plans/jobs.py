@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import storage
-from ledgerlake.operators import analytics, users
-from ledgerlake.plans import live_table
-from ledgerlake.sources import live
-from ledgerlake.sources.tables import read_history, read_history_ordered
+from ledgerlake.functions.numbers import parse_amount
+from ledgerlake.operators import analytics, loading, quality, users
+from ledgerlake.plans import ingest, live_table
+from ledgerlake.schema import TXN_COLUMNS
+from ledgerlake.sources import live, uploads
+from ledgerlake.sources.tables import read_history, read_history_ordered, read_table
 
 
 def seeded_live_table(spark: SparkSession, tables_dir: str) -> str:
@@ -177,7 +179,170 @@ def live_table_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows offered by the history against rows in the seeded live table."""
     source = read_history(spark, tables_dir).agg(F.count(F.lit(1)).alias("source_rows"))
-    table = _live(spark, tables_dir).agg(F.count(F.lit(1)).alias("table_rows"))
-    return source.crossJoin(table).select(
+    table_rows = _live(spark, tables_dir).select(F.count(F.lit(1))).scalar()
+    return source.select("source_rows", table_rows.alias("table_rows")).select(
         "source_rows", "table_rows", (F.col("source_rows") == F.col("table_rows")).alias("integrity_ok")
     )
+
+
+# ---------------------------------------------------------------- CSV uploads
+
+
+def _uploads(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, "upload_files"), read_table(spark, tables_dir, "upload_lines")
+
+
+def _upload_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files, lines = _uploads(spark, tables_dir)
+    return uploads.raw_rows(uploads.file_structure(files, lines), lines)
+
+
+def _upload_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every upload data row, extracted and validated against its file's clock, written once.
+
+    Materialising cuts the lineage: later filters would otherwise be pushed below the parsing
+    projection and repeat its expressions.
+    """
+    raw = _upload_raw(spark, tables_dir).withColumnRenamed("received_at", "as_of")
+    path = storage.scratch_dir(spark, "checked-uploads")
+    ingest.check_rows(raw).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _upload_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _upload_checked(spark, tables_dir)
+    return rows.where(F.col("outcome") == "valid").select("file_id", "line_no", "as_of", *quality.typed_columns())
+
+
+def run_upload_ingest(
+    spark: SparkSession, tables_dir: str, runs: int = 1, before_publish=None
+) -> tuple[str, ingest.IngestOutputs, list[DataFrame]]:
+    """Seed a live table, ingest every uploaded file ``runs`` times; returns table, outputs, reports."""
+    table = seeded_live_table(spark, tables_dir)
+    outputs = ingest.IngestOutputs.under(storage.scratch_dir(spark, "ingest-out"))
+    files, lines = _uploads(spark, tables_dir)
+    reports = [
+        ingest.ingest_uploads(spark, files, lines, table, outputs, run_no=n, before_publish=before_publish)
+        for n in range(1, runs + 1)
+    ]
+    return table, outputs, reports
+
+
+def raw_csv_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files, lines = _uploads(spark, tables_dir)
+    return uploads.file_structure(files, lines).select("file_id", "accepted", "refusal", "data_rows")
+
+
+def raw_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _upload_raw(spark, tables_dir).drop("received_at")
+
+
+def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _upload_raw(spark, tables_dir)
+    value = quality.timestamp_value(raw)
+    return raw.select(
+        "file_id", "line_no", F.col("timestamp").alias("raw"), value.alias("value"),
+        (F.col("timestamp").isNotNull() & value.isNull()).alias("failed"),
+    )
+
+
+def normalize_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _upload_raw(spark, tables_dir)
+    value = parse_amount(F.col("amount"))
+    return raw.select(
+        "file_id", "line_no", F.col("amount").alias("raw"), value.alias("value"),
+        (F.col("amount").isNotNull() & value.isNull()).alias("failed"),
+    )
+
+
+def normalize_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cleaned = quality.normalize_strings(_upload_raw(spark, tables_dir))
+    return cleaned.select("file_id", "line_no", "transaction_id", "category", "country_code", "status")
+
+
+def extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _upload_checked(spark, tables_dir)
+    return rows.where(F.col("outcome") != "parse_error").select("file_id", "line_no", *quality.typed_columns())
+
+
+def parse_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _upload_checked(spark, tables_dir)
+    return rows.where(F.col("outcome") == "parse_error").select(
+        "file_id", "line_no", *TXN_COLUMNS, "failed_fields", "parse_error"
+    )
+
+
+def validate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _upload_checked(spark, tables_dir).where(F.col("outcome") != "parse_error")
+    return rows.select("file_id", "line_no", "rejection_type", "rejection_reason")
+
+
+def rejections_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rejections_by_type(_upload_checked(spark, tables_dir).where(F.col("outcome") == "rejected"))
+
+
+def dedupe_first_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid = _upload_valid(spark, tables_dir)
+    first = loading.dedupe_first(valid, "transaction_id", ["as_of", "file_id", "line_no"])
+    return first.select("transaction_id", "file_id", "line_no", *[c for c in TXN_COLUMNS if c != "transaction_id"])
+
+
+def stored_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stored = live.stored_ids(spark, seeded_live_table(spark, tables_dir))
+    return loading.existing_transactions(_upload_valid(spark, tables_dir), stored).select("file_id", "line_no", "transaction_id")
+
+
+def new_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stored = live.stored_ids(spark, seeded_live_table(spark, tables_dir))
+    return loading.new_transactions(_upload_valid(spark, tables_dir), stored).select("file_id", "line_no", "transaction_id")
+
+
+def idempotent_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all valid upload rows as one batch into a seeded live table, twice."""
+    table = seeded_live_table(spark, tables_dir)
+    batch = _upload_valid(spark, tables_dir)
+    order = ["as_of", "file_id", "line_no"]
+    results = [loading.load(spark, batch, table, order, f"batch-run{n}") for n in (1, 2)]
+    rows = [(n, r.batch_rows, r.inserted, r.duplicates) for n, r in enumerate(results, start=1)]
+    return spark.createDataFrame(rows, "run int, batch_rows bigint, inserted bigint, duplicates bigint")
+
+
+def csv_upload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_upload_ingest(spark, tables_dir, runs=1)[2][0]
+
+
+def csv_upload_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every upload twice; the second run's report (nothing new stored)."""
+    return run_upload_ingest(spark, tables_dir, runs=2)[2][1]
+
+
+def live_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, _, _ = run_upload_ingest(spark, tables_dir)
+    return live.scan(spark, table)
+
+
+def write_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, outputs, _ = run_upload_ingest(spark, tables_dir)
+    if not storage.exists(spark, outputs.quarantine):
+        return spark.createDataFrame([], ingest.QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
+    return ingest.read_json_table(spark, outputs.quarantine, ingest.QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
+
+
+QUARANTINE_COLUMNS = ("quarantine_date", "file_id", "line_no", *TXN_COLUMNS, "rejection_type", "rejection_reason")
+
+
+def run_report_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest, replay, then read the run log: one record per run and file."""
+    _, outputs, _ = run_upload_ingest(spark, tables_dir, runs=2)
+    log = ingest.read_json_table(spark, outputs.run_log, ingest.RUN_LOG_SCHEMA)
+    return log.select("run_no", "file_id", "as_of", "accepted", "rows_in_csv", *ingest.RUN_COUNTERS, "elapsed_s")
+
+
+def post_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, _, _ = run_upload_ingest(spark, tables_dir)
+    return analytics.analytics_summary(live.scan(spark, table))
+
+
+def post_ingest_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, _, _ = run_upload_ingest(spark, tables_dir)
+    return analytics.failed_payment_anomalies(live.scan(spark, table), dt.datetime(2026, 1, 1), 5, 30)
