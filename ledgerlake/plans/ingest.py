@@ -235,6 +235,8 @@ def ingest_uploads(
     if not live.exists(spark, table):
         raise live.MissingTableError(table)
     work = storage.scratch_dir(spark, f"ingest-{run_tag}")
+    # Only the lines of the files in this run (the file list is the small side of the join).
+    lines = lines.join(files.select("file_id"), "file_id", "left_semi")
 
     file_structure(files, lines).write.parquet(f"{work}/structure")
     structure = spark.read.parquet(f"{work}/structure")
@@ -295,3 +297,211 @@ def ingest_uploads(
     return report.select(
         "file_id", "accepted", "refusal", "rows_in_csv", *RUN_COUNTERS[:5], "duplicates", "by_error"
     )
+
+
+FEED_QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("position", T.IntegerType()),
+        *[T.StructField(f.name, f.dataType) for f in live.LIVE_SCHEMA.fields if f.name in TXN_COLUMNS],
+        T.StructField("rejection_type", T.StringType()),
+        T.StructField("rejection_reason", T.StringType()),
+        T.StructField("quarantine_date", T.DateType()),
+        T.StructField("run_no", T.IntegerType()),
+    ]
+)
+
+FEED_RUN_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("as_of", T.TimestampNTZType()),
+        T.StructField("refused", T.BooleanType()),
+        T.StructField("received", T.LongType()),
+        *[T.StructField(c, T.LongType()) for c in RUN_COUNTERS],
+        T.StructField("elapsed_s", T.DoubleType()),
+        T.StructField("run_no", T.IntegerType()),
+    ]
+)
+
+
+def ingest_feed_batches(
+    spark: SparkSession,
+    batches: DataFrame,
+    table: str,
+    outputs: IngestOutputs,
+    run_no: int,
+    run_tag: str | None = None,
+    before_publish: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """Run the batch ETL over JSON batch files; returns one report row per batch.
+
+    ``batches``: ``batch_id, sent_at`` (the batch's validation clock), ``payload`` (one JSON
+    array). A payload that is not an array is refused with all counts 0. Records go through the
+    same extraction and rule chain as uploaded CSV rows; a numeric timestamp is epoch seconds.
+    """
+    from ledgerlake.sources.feeds import batch_records, batch_sizes
+
+    started = time.time()
+    run_tag = run_tag or f"r{run_no}"
+    if not live.exists(spark, table):
+        raise live.MissingTableError(table)
+    work = storage.scratch_dir(spark, f"feed-{run_tag}")
+
+    batch_sizes(batches).write.parquet(f"{work}/sizes")
+    sizes = spark.read.parquet(f"{work}/sizes")
+    records = batch_records(batches).withColumnRenamed("sent_at", "as_of")
+    check_rows(records).write.parquet(f"{work}/checked")
+    checked = spark.read.parquet(f"{work}/checked")
+    classify(checked, _own_loads_excluded(spark, table, run_tag), "batch_id", "position").write.parquet(f"{work}/tagged")
+    tagged = spark.read.parquet(f"{work}/tagged")
+
+    report = sizes.join(unit_counts(tagged, "batch_id"), "batch_id", "left").select(
+        "batch_id", "sent_at", "refused", "received", *_counters_or_zero()
+    )
+    report.write.parquet(f"{work}/report")
+    report = spark.read.parquet(f"{work}/report")
+    check_identities(report, "received")
+
+    rejected = tagged.where(F.col("outcome") == "rejected").select(
+        F.to_date("as_of").alias("quarantine_date"),
+        "batch_id",
+        "position",
+        *typed_columns(),
+        "rejection_type",
+        "rejection_reason",
+    )
+    write_quarantine(rejected, outputs.quarantine, run_no)
+    parse_errors = tagged.where(F.col("outcome") == "parse_error").select(
+        "batch_id", "position", "as_of", *TXN_COLUMNS, "timestamp_epoch", "failed_fields", "parse_error"
+    )
+    if not parse_errors.isEmpty():
+        write_run_partition(parse_errors, outputs.parse_errors, run_no)
+
+    order = [
+        f"{run_tag}-{r['batch_id']}"
+        for r in report.where(F.col("inserted") > 0).orderBy("sent_at", "batch_id").select("batch_id").collect()
+    ]
+    if order:
+        publish_units(spark, tagged, table, "batch_id", run_tag, order, before_publish)
+    elapsed = time.time() - started
+    log = report.select(
+        "batch_id", F.col("sent_at").alias("as_of"), "refused", "received", *RUN_COUNTERS, F.lit(elapsed).alias("elapsed_s")
+    )
+    write_run_partition(log, outputs.run_log, run_no)
+    return report.select("batch_id", "refused", "received", *RUN_COUNTERS, "by_error")
+
+
+def apply_batch_requests(
+    spark: SparkSession,
+    requests: DataFrame,
+    table: str,
+    service: str,
+    run_tag: str = "req",
+    before_publish: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """Apply batch-insert requests of one service under its rule profile; one row per request.
+
+    A request is accepted when its body holds 1 to 500 items and every item passes the
+    profile; a refused request stores nothing. Items of accepted requests are inserted when
+    their id is not stored and no earlier item (by arrival, then request id, then position)
+    has it. Each request's rows are published as one load.
+    """
+    from ledgerlake.operators.strict import accepted_items, request_verdicts
+    from ledgerlake.sources.feeds import request_items
+
+    if not live.exists(spark, table):
+        raise live.MissingTableError(table)
+    work = storage.scratch_dir(spark, f"requests-{service}-{run_tag}")
+    parsed = request_items(requests.where(F.col("service") == service))
+    verdicts = request_verdicts(parsed, service)
+    verdicts.select("request_id", "received_at", "accepted", "received").write.parquet(f"{work}/verdicts")
+    items = accepted_items(verdicts, service)
+    marked = mark_inserted(items, _own_loads_excluded(spark, table, run_tag), ["received_at", "request_id", "item"])
+    marked.write.parquet(f"{work}/items")
+    items = spark.read.parquet(f"{work}/items")
+    per_request = items.groupBy("request_id").agg(F.count_if("inserted").alias("inserted"))
+    report = (
+        spark.read.parquet(f"{work}/verdicts")
+        .join(per_request, "request_id", "left")
+        .select(
+            "request_id",
+            "received_at",
+            "accepted",
+            "received",
+            F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
+        )
+        .withColumn("duplicates_skipped", F.when(F.col("accepted"), F.col("received") - F.col("inserted")).otherwise(F.lit(0)))
+    )
+    report.write.parquet(f"{work}/report")
+    report = spark.read.parquet(f"{work}/report")
+    order = [
+        f"{run_tag}-{r['request_id']}"
+        for r in report.where(F.col("inserted") > 0).orderBy("received_at", "request_id").select("request_id").collect()
+    ]
+    if order:
+        rows = items.where("inserted").select(
+            *TXN_COLUMNS, F.concat(F.lit(f"{run_tag}-"), F.col("request_id").cast("string")).alias(live.LOAD_COLUMN)
+        )
+        live.publish_loads(spark, rows, table, order=order, before_publish=before_publish)
+    return report.select("request_id", "accepted", "received", "inserted", "duplicates_skipped")
+
+
+def ingest_uploads_and_requests(
+    spark: SparkSession,
+    files: DataFrame,
+    lines: DataFrame,
+    requests: DataFrame,
+    table: str,
+    outputs: IngestOutputs,
+    run_no: int,
+    service: str = "api",
+) -> None:
+    """Feed one live table from uploaded files and batch-insert requests in arrival order.
+
+    Arrivals are ordered by arrival time, then uploads before requests, then file or request
+    id; an id stored by either source counts as stored for both. Rejected upload rows go to
+    the quarantine. Each file's and each request's rows are published as their own load.
+    """
+    from ledgerlake.operators.strict import accepted_items, request_verdicts
+    from ledgerlake.sources.feeds import request_items
+
+    run_tag = f"r{run_no}"
+    if not live.exists(spark, table):
+        raise live.MissingTableError(table)
+    work = storage.scratch_dir(spark, f"combined-{run_tag}")
+    file_structure(files, lines).write.parquet(f"{work}/structure")
+    structure = spark.read.parquet(f"{work}/structure")
+    raw = raw_rows(structure, lines).withColumnRenamed("received_at", "as_of")
+    check_rows(raw).write.parquet(f"{work}/checked")
+    checked = spark.read.parquet(f"{work}/checked")
+
+    upload_valid = checked.where(F.col("outcome") == "valid").select(
+        "as_of",
+        F.lit(0).alias("source_rank"),
+        F.col("file_id").alias("unit"),
+        F.col("line_no").cast("long").alias("seq"),
+        F.concat(F.lit(f"{run_tag}-f"), F.col("file_id").cast("string")).alias(live.LOAD_COLUMN),
+        *typed_columns(),
+    )
+    verdicts = request_verdicts(request_items(requests.where(F.col("service") == service)), service)
+    request_valid = accepted_items(verdicts, service).select(
+        F.col("received_at").alias("as_of"),
+        F.lit(1).alias("source_rank"),
+        F.col("request_id").alias("unit"),
+        F.col("item").cast("long").alias("seq"),
+        F.concat(F.lit(f"{run_tag}-q"), F.col("request_id").cast("string")).alias(live.LOAD_COLUMN),
+        *TXN_COLUMNS,
+    )
+    candidates = upload_valid.unionByName(request_valid)
+    stored = _own_loads_excluded(spark, table, run_tag)
+    mark_inserted(candidates, stored, ["as_of", "source_rank", "unit", "seq"]).write.parquet(f"{work}/candidates")
+    marked = spark.read.parquet(f"{work}/candidates")
+
+    rejected = checked.where(F.col("outcome") == "rejected").select(
+        F.to_date("as_of").alias("quarantine_date"), "file_id", "line_no", *typed_columns(), "rejection_type", "rejection_reason"
+    )
+    write_quarantine(rejected, outputs.quarantine, run_no)
+    loads = marked.where("inserted").groupBy("as_of", "source_rank", "unit", live.LOAD_COLUMN).agg(F.count(F.lit(1)).alias("n"))
+    order = [r[live.LOAD_COLUMN] for r in loads.orderBy("as_of", "source_rank", "unit").select(live.LOAD_COLUMN).collect()]
+    if order:
+        live.publish_loads(spark, marked.where("inserted").select(*TXN_COLUMNS, live.LOAD_COLUMN), table, order=order)

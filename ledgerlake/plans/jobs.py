@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake import storage
 from ledgerlake.functions.numbers import parse_amount
-from ledgerlake.operators import analytics, loading, quality, users
-from ledgerlake.plans import ingest, live_table
+from ledgerlake.operators import analytics, audit, loading, quality, strict, users
+from ledgerlake.plans import ingest, live_table, maintenance
 from ledgerlake.schema import TXN_COLUMNS
-from ledgerlake.sources import live, uploads
+from ledgerlake.sources import feeds, files, live, uploads
 from ledgerlake.sources.tables import read_history, read_history_ordered, read_table
 
 
@@ -346,3 +346,85 @@ def post_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_ingest_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, _, _ = run_upload_ingest(spark, tables_dir)
     return analytics.failed_payment_anomalies(live.scan(spark, table), dt.datetime(2026, 1, 1), 5, 30)
+
+
+# ---------------------------------------------------------------- JSON feeds and batch requests
+
+
+def json_batch_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = feeds.batch_records(read_table(spark, tables_dir, "feed_batches"))
+    return records.select("batch_id", "position", *TXN_COLUMNS[:2], "timestamp_epoch", *TXN_COLUMNS[2:])
+
+
+def json_feed_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = seeded_live_table(spark, tables_dir)
+    outputs = ingest.IngestOutputs.under(storage.scratch_dir(spark, "feed-out"))
+    return ingest.ingest_feed_batches(spark, read_table(spark, tables_dir, "feed_batches"), table, outputs, run_no=1)
+
+
+def strict_batch_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = feeds.request_items(read_table(spark, tables_dir, "api_requests"))
+    return strict.strict_violations(parsed)
+
+
+def api_batch_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = seeded_live_table(spark, tables_dir)
+    return ingest.apply_batch_requests(spark, read_table(spark, tables_dir, "api_requests"), table, "api")
+
+
+def backoffice_batch_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = seeded_live_table(spark, tables_dir)
+    return ingest.apply_batch_requests(spark, read_table(spark, tables_dir, "api_requests"), table, "backoffice")
+
+
+def combined_live_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = seeded_live_table(spark, tables_dir)
+    outputs = ingest.IngestOutputs.under(storage.scratch_dir(spark, "combined-out"))
+    files, lines = _uploads(spark, tables_dir)
+    requests = read_table(spark, tables_dir, "api_requests")
+    ingest.ingest_uploads_and_requests(spark, files, lines, requests, table, outputs, run_no=1)
+    return live.scan(spark, table)
+
+
+# ---------------------------------------------------------------- audits, formats and layout
+
+
+EXPORT_HEADER = ",".join(TXN_COLUMNS)
+
+
+def data_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.data_audit(read_history(spark, tables_dir))
+
+
+def format_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.format_round_trip(spark, read_history(spark, tables_dir), storage.scratch_dir(spark, "formats"))
+
+
+def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = storage.scratch_dir(spark, "export-csv")
+    files.write_csv(read_history(spark, tables_dir), path)
+    return files.csv_data_lines(spark, path, EXPORT_HEADER)
+
+
+def export_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = storage.scratch_dir(spark, "export-jsonl")
+    files.write_jsonl(read_history(spark, tables_dir), path)
+    return files.parse_jsonl_lines(spark, path)
+
+
+def clustered_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = storage.scratch_dir(spark, "clustered")
+    maintenance.write_clustered(_live(spark, tables_dir), path)
+    return maintenance.read_clustered(spark, path)
+
+
+def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.latency_percentiles(read_table(spark, tables_dir, "latency_samples"))
+
+
+def latency_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.latency_percentiles_approx(read_table(spark, tables_dir, "latency_samples"))
+
+
+def sla_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.sla_rollup(audit.latency_percentiles(read_table(spark, tables_dir, "latency_samples")))
