@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 # (U+00A0, U+2007, U+202F) and NEL (U+0085), which Java does not count.
 WS = r"[\p{javaWhitespace}\u0085\u00A0\u2007\u202F]"
 
-# One CSV field after a separator (or at the start): a quoted field with "" escapes,
+# One CSV field, starting at the line start or right after a comma (a look-behind, so an
+# empty field never swallows the separator of the next one): a quoted field with "" escapes,
 # or a run of non-comma characters. Possessive loops keep long fields from backtracking.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+_CSV_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def strip_ws(c: Column) -> Column:

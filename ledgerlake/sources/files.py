@@ -67,10 +67,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType = TXN_SCHEMA) -> DataFrame:
-    """Read CSV with a header and an explicit schema; an empty field is null."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType = TXN_SCHEMA, multi_line: bool = False) -> DataFrame:
+    """Read CSV with a header and an explicit schema; an empty field is null.
+
+    ``multi_line`` allows quoted line breaks inside fields but reads each file in one task, so
+    use it for folders of many part files, not for one very large export.
+    """
     return (
         spark.read.schema(schema)
+        .option("multiLine", "true" if multi_line else "false")
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
@@ -111,8 +116,9 @@ def write_format(df: DataFrame, fmt: str, path: str) -> None:
 
 
 def read_format(spark: SparkSession, fmt: str, path: str, schema: T.StructType = TXN_SCHEMA) -> DataFrame:
+    """Read back a folder written by ``write_format`` (one part file per write task)."""
     if fmt == "csv":
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, multi_line=True)
     if fmt == "jsonl":
         return read_jsonl(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
