@@ -38,18 +38,20 @@ def round_binary(c: Column, places: int = 2) -> Column:
     return F.when(is_finite(c), text.cast("double")).otherwise(c)
 
 
-def parse_float(c: Column) -> Column:
-    """Parse text as a Python float literal after stripping white space; null when it is not one."""
-    s = strip_ws(c)
-    ok = s.rlike(FLOAT_LITERAL)
-    plain = F.regexp_replace(s, "_", "")
-    low = F.lower(plain)
+def float_from_stripped(s: Column) -> Column:
+    """Parse already-stripped text as a Python float literal; null when it is not one."""
+    low = F.lower(s)
     special = (
-        F.when(low.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(low.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
-        .when(low.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
+        F.when(low.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
+        .when(low.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
+        .when(low.isin("-inf", "-infinity"), F.lit(float("-inf")))
     )
-    return F.when(ok, F.coalesce(special, plain.try_cast("double")))
+    return F.when(s.rlike(FLOAT_LITERAL), F.coalesce(special, F.regexp_replace(s, "_", "").try_cast("double")))
+
+
+def parse_float(c: Column) -> Column:
+    """Parse text as a Python float literal after stripping white space; null when it is not one."""
+    return float_from_stripped(strip_ws(c))
 
 
 def parse_amount(c: Column) -> Column:
@@ -57,10 +59,14 @@ def parse_amount(c: Column) -> Column:
     return round_binary(parse_float(c), 2)
 
 
+def int_from_stripped(s: Column) -> Column:
+    """Already-stripped text of an optional sign and ASCII digits within int range -> int."""
+    return F.when(s.rlike(INT_LITERAL), s.try_cast("int"))
+
+
 def parse_int(c: Column) -> Column:
     """Optional sign and ASCII digits within int range -> int; anything else null."""
-    s = strip_ws(c)
-    return F.when(s.rlike(INT_LITERAL), s.try_cast("int"))
+    return int_from_stripped(strip_ws(c))
 
 
 def round_half_away(c: Column, places: int) -> Column:

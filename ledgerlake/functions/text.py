@@ -31,6 +31,18 @@ def clean_text(c: Column) -> Column:
     return F.when(s != F.lit(""), s)
 
 
+def csv_raw_fields(line: Column) -> Column:
+    """Split one CSV record into its fields, quotes still in place (see ``unquote``)."""
+    return F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+
+
+def unquote(f: Column) -> Column:
+    """A field that starts and ends with a double quote loses them and ``""`` becomes ``"``."""
+    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+    inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
+    return F.when(quoted, inner).otherwise(f)
+
+
 def csv_fields(line: Column) -> Column:
     """Split one CSV record into its fields.
 
@@ -38,11 +50,4 @@ def csv_fields(line: Column) -> Column:
     inside becomes one quote. Everything else is kept byte for byte, white space included.
     An empty field is the empty string.
     """
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
-
-    def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(f)
-
-    return F.transform(raw, unquote)
+    return F.transform(csv_raw_fields(line), unquote)

@@ -34,25 +34,35 @@ _MAX_EPOCH = 253402300799
 
 
 def _make_ts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    ts = F.try_make_timestamp_ntz(y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"), s.cast("int"))
-    # Year 0 and second 60 are not real times, though the builder accepts them.
-    return F.when((y.cast("int") >= 1) & (s.cast("int") <= 59), ts)
+    # Year 0 and second 60 are not real times, though the builder accepts them: map them to an
+    # impossible month so the builder itself returns null.
+    month = F.when((y.cast("int") >= 1) & (s.cast("int") <= 59), mo.cast("int")).otherwise(F.lit(13))
+    return F.try_make_timestamp_ntz(y.cast("int"), month, d.cast("int"), h.cast("int"), mi.cast("int"), s.cast("int"))
 
 
-def parse_upload_timestamp(c: Column) -> Column:
-    """Upload timestamp text in one of the five layouts -> whole-second timestamp, else null.
+def upload_timestamp_parts(s: Column) -> Column:
+    """Digit groups of already-stripped text in an accepted layout (null when it is not one):
+    year, month, day, then optionally hour, minute, second and a fraction (dropped)."""
+    return F.when(s.rlike(UPLOAD_TS_PATTERN), F.regexp_extract_all(s, F.lit("[0-9]+"), 0))
+
 
-    Once the layout matches, the digit groups are year, month, day, then optionally hour,
-    minute, second and a fraction (dropped), so one extraction yields every part.
-    """
-    s = strip_ws(c)
-    parts = F.regexp_extract_all(s, F.lit("[0-9]+"), 0)
+def timestamp_from_parts(parts: Column) -> Column:
+    """Whole-second timestamp from ``upload_timestamp_parts``; null when the date or time does not exist."""
 
     def part(i: int) -> Column:
         return F.coalesce(F.try_element_at(parts, F.lit(i)), F.lit("0"))
 
-    ts = _make_ts(part(1), part(2), part(3), part(4), part(5), part(6))
-    return F.when(s.rlike(UPLOAD_TS_PATTERN), ts)
+    return _make_ts(part(1), part(2), part(3), part(4), part(5), part(6))
+
+
+def upload_timestamp_from_stripped(s: Column) -> Column:
+    """Already-stripped upload timestamp text in one of the five layouts -> timestamp, else null."""
+    return timestamp_from_parts(upload_timestamp_parts(s))
+
+
+def parse_upload_timestamp(c: Column) -> Column:
+    """Upload timestamp text in one of the five layouts -> whole-second timestamp, else null."""
+    return upload_timestamp_from_stripped(strip_ws(c))
 
 
 def parse_iso_timestamp(c: Column) -> Column:

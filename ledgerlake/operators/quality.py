@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.numbers import parse_amount, parse_int
+from ledgerlake.functions.numbers import float_from_stripped, int_from_stripped, round_binary
 from ledgerlake.functions.text import clean_text, strip_ws
-from ledgerlake.functions.times import epoch_to_timestamp, parse_upload_timestamp
+from ledgerlake.functions.times import epoch_to_timestamp, parse_upload_timestamp, timestamp_from_parts, upload_timestamp_parts
 from ledgerlake.schema import (
     AMOUNT_RANGE,
     CATEGORIES,
@@ -45,65 +45,72 @@ def timestamp_value(raw: DataFrame) -> Column:
     return ts
 
 
-def _raw_present(raw: DataFrame, name: str) -> Column:
-    present = F.col(name).isNotNull()
-    if name == "timestamp" and "timestamp_epoch" in raw.columns:
-        present = present | F.col("timestamp_epoch").isNotNull()
-    return present
-
-
 def _raw_text(raw: DataFrame, name: str) -> Column:
     if name == "timestamp" and "timestamp_epoch" in raw.columns:
         return F.coalesce(F.col("timestamp"), F.col("timestamp_epoch").cast("string"))
     return F.col(name)
 
 
-def extract(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def extract(raw: DataFrame) -> DataFrame:
     """Typed, normalised rows with parse outcomes.
 
     Adds the eight typed columns (``t_<name>``), ``failed_fields`` (array, in the order
     timestamp, amount, user_id, merchant_id) and ``parse_error`` (messages joined by ``"; "``,
     null when nothing failed). Empty timestamp or amount text fails; empty ids are null.
-    Columns in ``keep`` and the raw columns are carried along.
+    The raw columns are carried along.
+
+    Built as staged projections (strip, parse, round, judge) so each parsed value is computed
+    once and later stages read it as a column: Spark does not share sub-expressions that sit
+    inside conditional branches.
     """
-    ids = {c: strip_ws(F.col(c)) for c in ("user_id", "merchant_id")}
-    typed = {
-        "transaction_id": clean_text(F.col("transaction_id")),
-        "timestamp": timestamp_value(raw),
-        "user_id": parse_int(F.col("user_id")),
-        "merchant_id": parse_int(F.col("merchant_id")),
-        "amount": parse_amount(F.col("amount")),
-        "category": clean_text(F.col("category")),
-        "country_code": F.upper(clean_text(F.col("country_code"))),
-        "status": clean_text(F.col("status")),
-    }
+    has_epoch = "timestamp_epoch" in raw.columns
+    base = list(raw.columns)
+    stripped = raw.select(
+        *base,
+        *[strip_ws(F.col(c)).alias(f"_s_{c}") for c in PARSED_FIELDS],
+        *[clean_text(F.col(c)).alias(f"t_{c}") for c in ("transaction_id", "category", "status")],
+        F.upper(clean_text(F.col("country_code"))).alias("t_country_code"),
+    )
+    with_parts = stripped.select("*", upload_timestamp_parts(F.col("_s_timestamp")).alias("_ts_parts"))
+    ts = timestamp_from_parts(F.col("_ts_parts"))
+    if has_epoch:
+        ts = F.coalesce(ts, epoch_to_timestamp(F.col("timestamp_epoch")))
+    parsed = with_parts.select(
+        "*",
+        ts.alias("t_timestamp"),
+        float_from_stripped(F.col("_s_amount")).alias("_f_amount"),
+        int_from_stripped(F.col("_s_user_id")).alias("t_user_id"),
+        int_from_stripped(F.col("_s_merchant_id")).alias("t_merchant_id"),
+    )
+    rounded = parsed.select("*", round_binary(F.col("_f_amount"), 2).alias("t_amount"))
+    ts_present = F.col("timestamp").isNotNull() | (F.col("timestamp_epoch").isNotNull() if has_epoch else F.lit(False))
     failed = {
-        "timestamp": _raw_present(raw, "timestamp") & typed["timestamp"].isNull(),
-        "amount": F.col("amount").isNotNull() & typed["amount"].isNull(),
-        "user_id": (F.coalesce(ids["user_id"], F.lit("")) != "") & typed["user_id"].isNull(),
-        "merchant_id": (F.coalesce(ids["merchant_id"], F.lit("")) != "") & typed["merchant_id"].isNull(),
+        "timestamp": ts_present & F.col("t_timestamp").isNull(),
+        "amount": F.col("amount").isNotNull() & F.col("t_amount").isNull(),
+        "user_id": (F.coalesce(F.col("_s_user_id"), F.lit("")) != "") & F.col("t_user_id").isNull(),
+        "merchant_id": (F.coalesce(F.col("_s_merchant_id"), F.lit("")) != "") & F.col("t_merchant_id").isNull(),
     }
+    flagged = rounded.select("*", *[failed[f].alias(f"_x_{f}") for f in PARSED_FIELDS])
     what = {
         "timestamp": "not a timestamp in an accepted layout",
         "amount": "not a number",
         "user_id": "not an integer id",
         "merchant_id": "not an integer id",
     }
-    failed_fields = F.array_compact(F.array(*[F.when(failed[f], F.lit(f)) for f in PARSED_FIELDS]))
-    messages = F.array_compact(
-        F.array(
-            *[
-                F.when(failed[f], F.format_string(f"{f} %s: {what[f]}", F.to_json(F.array(_raw_text(raw, f)))))
-                for f in PARSED_FIELDS
-            ]
-        )
+    # concat_ws skips nulls, so the failing names and messages join without array functions.
+    names = F.concat_ws(",", *[F.when(F.col(f"_x_{f}"), F.lit(f)) for f in PARSED_FIELDS])
+    messages = F.concat_ws(
+        "; ",
+        *[
+            F.when(F.col(f"_x_{f}"), F.format_string(f"{f} %s: {what[f]}", F.to_json(F.array(_raw_text(raw, f)))))
+            for f in PARSED_FIELDS
+        ],
     )
-    base = [c for c in raw.columns]
-    return raw.select(
+    return flagged.select(
         *base,
-        *[typed[c].alias(f"t_{c}") for c in TXN_COLUMNS],
-        failed_fields.alias("failed_fields"),
-        F.when(F.size(messages) > 0, F.concat_ws("; ", messages)).alias("parse_error"),
+        *[F.col(f"t_{c}") for c in TXN_COLUMNS],
+        F.when(names == "", F.array().cast("array<string>")).otherwise(F.split(names, ",")).alias("failed_fields"),
+        F.nullif(messages, F.lit("")).alias("parse_error"),
     )
 
 

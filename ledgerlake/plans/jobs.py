@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import storage
-from ledgerlake.functions.numbers import parse_amount
 from ledgerlake.operators import analytics, audit, loading, quality, strict, users
 from ledgerlake.plans import ingest, live_table, maintenance
 from ledgerlake.schema import TXN_COLUMNS
@@ -238,20 +237,18 @@ def raw_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _upload_raw(spark, tables_dir)
-    value = quality.timestamp_value(raw)
-    return raw.select(
-        "file_id", "line_no", F.col("timestamp").alias("raw"), value.alias("value"),
-        (F.col("timestamp").isNotNull() & value.isNull()).alias("failed"),
+    ex = quality.extract(_upload_raw(spark, tables_dir))
+    return ex.select(
+        "file_id", "line_no", F.col("timestamp").alias("raw"), F.col("t_timestamp").alias("value"),
+        (F.col("timestamp").isNotNull() & F.col("t_timestamp").isNull()).alias("failed"),
     )
 
 
 def normalize_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _upload_raw(spark, tables_dir)
-    value = parse_amount(F.col("amount"))
-    return raw.select(
-        "file_id", "line_no", F.col("amount").alias("raw"), value.alias("value"),
-        (F.col("amount").isNotNull() & value.isNull()).alias("failed"),
+    ex = quality.extract(_upload_raw(spark, tables_dir))
+    return ex.select(
+        "file_id", "line_no", F.col("amount").alias("raw"), F.col("t_amount").alias("value"),
+        (F.col("amount").isNotNull() & F.col("t_amount").isNull()).alias("failed"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.text import csv_fields, is_blank, strip_ws
+from ledgerlake.functions.text import csv_fields, csv_raw_fields, is_blank, strip_ws, unquote
 from ledgerlake.schema import TXN_COLUMNS
 
 
@@ -71,12 +71,14 @@ def raw_rows(structure: DataFrame, lines: DataFrame) -> DataFrame:
     """
     headers = structure.where("accepted").select("file_id", "received_at", "header")
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select("file_id", "line_no", "line")
-    joined = data.join(headers, "file_id").withColumn("_fields", csv_fields(F.col("line")))
+    # Fields are unquoted one by one after binding, which keeps the projection free of
+    # interpreted higher-order functions.
+    joined = data.join(headers, "file_id").withColumn("_fields", csv_raw_fields(F.col("line")))
     n_fields, n_names = F.size("_fields"), F.size("header")
     shape = F.when(n_fields < n_names, F.lit("short")).when(n_fields > n_names, F.lit("long")).otherwise(F.lit("full"))
 
     def bound(name: str):
         pos = F.array_position(F.col("header"), F.lit(name))
-        return F.when((pos > 0) & (pos <= n_fields), F.try_element_at(F.col("_fields"), pos.cast("int"))).alias(name)
+        return unquote(F.when((pos > 0) & (pos <= n_fields), F.try_element_at(F.col("_fields"), pos.cast("int")))).alias(name)
 
     return joined.select("file_id", "line_no", "received_at", shape.alias("shape"), *[bound(c) for c in TXN_COLUMNS])
