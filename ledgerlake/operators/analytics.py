@@ -167,6 +167,15 @@ def top_category_per_country(tx: DataFrame) -> DataFrame:
     )
 
 
+def attach_group_average(winners: DataFrame, tx: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each group's mean amount (``avg_amount``) to ``winners`` by an inner join on ``keys``.
+
+    The averages are aggregated first, so the join's other side has one row per group.
+    """
+    averages = tx.groupBy(*keys).agg(F.avg("amount").alias("avg_amount"))
+    return winners.join(averages, keys, "inner")
+
+
 USERS_WITH_FAILURES_SQL = """
 SELECT user_id, count(*) AS failed_count FROM txn_history
 WHERE status = 'failed' GROUP BY user_id HAVING count(*) > 5

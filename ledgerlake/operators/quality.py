@@ -123,48 +123,63 @@ def _quoted(c: Column) -> Column:
     return F.coalesce(F.to_json(F.array(c.cast("string"))), F.lit("null"))
 
 
-def rejection(as_of: Column, prefix: str = "") -> Column:
-    """The first failing rule of the ETL chain as ``struct(type, reason)``, or null when valid.
+def _fail(kind: str, reason: Column) -> Column:
+    return F.struct(F.lit(kind).alias("type"), reason.alias("reason"))
 
-    Rules, in order: null_field (names the first null column), invalid_transaction_id (not a
-    UUID4), amount_out_of_range (outside 0.01-5000, NaN and infinities included),
-    invalid_category, invalid_country, future_timestamp (more than one hour after ``as_of``).
-    Status is only checked for null.
-    """
-    col = {c: F.col(f"{prefix}{c}") for c in TXN_COLUMNS}
-    first_null = F.coalesce(*[F.when(col[c].isNull(), F.lit(c)) for c in TXN_COLUMNS])
+
+def check_required(prefix: str = "") -> Column:
+    """null_field naming the first null of the eight columns, in schema order; else null."""
+    first_null = F.coalesce(*[F.when(F.col(f"{prefix}{c}").isNull(), F.lit(c)) for c in TXN_COLUMNS])
+    return F.when(first_null.isNotNull(), _fail("null_field", F.concat(F.lit("missing value for "), first_null)))
+
+
+def check_transaction_id(prefix: str = "") -> Column:
+    """invalid_transaction_id unless the id is a UUID4 (either case)."""
+    c = F.col(f"{prefix}transaction_id")
+    return F.when(~c.rlike(UUID4_PATTERN), _fail("invalid_transaction_id", F.concat(F.lit("transaction_id is not a UUID4: "), _quoted(c))))
+
+
+def check_amount(prefix: str = "") -> Column:
+    """amount_out_of_range unless 0.01 <= amount <= 5000 (NaN and infinities fail)."""
+    c = F.col(f"{prefix}amount")
     lo, hi = AMOUNT_RANGE
-    amount_ok = (col["amount"] >= lo) & (col["amount"] <= hi) & ~F.isnan(col["amount"])
+    ok = (c >= lo) & (c <= hi) & ~F.isnan(c)
+    return F.when(~ok, _fail("amount_out_of_range", F.concat(F.lit(f"amount outside {lo}-{hi:g}: "), c.cast("string"))))
+
+
+def check_category(prefix: str = "") -> Column:
+    """invalid_category unless exactly one of the categories (case-sensitive)."""
+    c = F.col(f"{prefix}category")
+    return F.when(~c.isin(*CATEGORIES), _fail("invalid_category", F.concat(F.lit("category not in domain: "), _quoted(c))))
+
+
+def check_country(prefix: str = "") -> Column:
+    """invalid_country unless one of the country codes."""
+    c = F.col(f"{prefix}country_code")
+    return F.when(~c.isin(*COUNTRIES), _fail("invalid_country", F.concat(F.lit("country_code not in domain: "), _quoted(c))))
+
+
+def check_not_future(as_of: Column, prefix: str = "") -> Column:
+    """future_timestamp when the timestamp is more than one hour after ``as_of`` (exactly one hour passes)."""
+    c = F.col(f"{prefix}timestamp")
     limit = as_of + F.make_dt_interval(F.lit(0), F.lit(1))
+    reason = F.concat(F.lit("timestamp more than 1 hour after "), as_of.cast("string"), F.lit(": "), c.cast("string"))
+    return F.when(c > limit, _fail("future_timestamp", reason))
 
-    def fail(kind: str, reason: Column) -> Column:
-        return F.struct(F.lit(kind).alias("type"), reason.alias("reason"))
 
+def rejection(as_of: Column, prefix: str = "") -> Column:
+    """The first failing rule of the ETL chain as ``struct(type, reason)``, or null when valid.
+
+    Rules, in order: required fields, UUID4 id, amount range, category, country, not in the
+    future. Status is only checked for null.
+    """
     return F.coalesce(
-        F.when(first_null.isNotNull(), fail("null_field", F.concat(F.lit("missing value for "), first_null))),
-        F.when(
-            ~col["transaction_id"].rlike(UUID4_PATTERN),
-            fail("invalid_transaction_id", F.concat(F.lit("transaction_id is not a UUID4: "), _quoted(col["transaction_id"]))),
-        ),
-        F.when(
-            ~amount_ok,
-            fail("amount_out_of_range", F.concat(F.lit(f"amount outside {lo}-{hi:g}: "), col["amount"].cast("string"))),
-        ),
-        F.when(
-            ~col["category"].isin(*CATEGORIES),
-            fail("invalid_category", F.concat(F.lit("category not in domain: "), _quoted(col["category"]))),
-        ),
-        F.when(
-            ~col["country_code"].isin(*COUNTRIES),
-            fail("invalid_country", F.concat(F.lit("country_code not in domain: "), _quoted(col["country_code"]))),
-        ),
-        F.when(
-            col["timestamp"] > limit,
-            fail(
-                "future_timestamp",
-                F.concat(F.lit("timestamp more than 1 hour after "), as_of.cast("string"), F.lit(": "), col["timestamp"].cast("string")),
-            ),
-        ),
+        check_required(prefix),
+        check_transaction_id(prefix),
+        check_amount(prefix),
+        check_category(prefix),
+        check_country(prefix),
+        check_not_future(as_of, prefix),
     )
 
 

@@ -115,27 +115,35 @@ def _counters_or_zero() -> list[F.Column]:
     ]
 
 
-def check_identities(report: DataFrame, total: str) -> None:
+def check_identities(report: DataFrame, total: str) -> dict[str, int]:
     """Raise when a unit breaks ``total = extracted + parse_errors``, ``extracted = valid +
-    rejected`` or ``valid = inserted + duplicates``."""
-    bad = report.where(
+    rejected`` or ``valid = inserted + duplicates``; returns the run's totals.
+
+    One small aggregation over the per-unit report checks every unit and sums the counters.
+    """
+    broken = (
         (F.col(total) != F.col("extracted") + F.col("parse_errors"))
         | (F.col("extracted") != F.col("valid") + F.col("rejected"))
         | (F.col("valid") != F.col("inserted") + F.col("duplicates"))
     )
-    broken = bad.limit(5).collect()
-    if broken:
-        raise AssertionError(f"count identities broken for: {broken}")
+    sums = report.agg(
+        F.count_if(broken).alias("broken"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in RUN_COUNTERS],
+    ).first()
+    if sums["broken"]:
+        raise AssertionError(f"count identities broken for {sums['broken']} units: {report.where(broken).limit(5).collect()}")
+    return {c: int(sums[c]) for c in RUN_COUNTERS}
 
 
-def write_quarantine(rejected: DataFrame, folder: str, run_no: int) -> bool:
+def write_quarantine(rejected: DataFrame, folder: str, run_no: int, known_empty: bool | None = None) -> bool:
     """Append rejected rows (normalised values, type and reason) as JSON Lines by quarantine day.
 
     Rows land in ``quarantine_date=<day>/run_no=<n>``; a replay of the same run replaces its
     own partitions (dynamic overwrite) and leaves other runs alone. Nothing is written when
-    there are no rows. Returns whether anything was written.
+    there are no rows (``known_empty`` skips the probe when the caller has counted them).
+    Returns whether anything was written.
     """
-    if rejected.isEmpty():
+    if known_empty if known_empty is not None else rejected.isEmpty():
         return False
     (
         rejected.withColumn("run_no", F.lit(run_no).cast("int"))
@@ -260,7 +268,7 @@ def ingest_uploads(
     )
     report.write.parquet(f"{work}/report")
     report = spark.read.parquet(f"{work}/report")
-    check_identities(report, "rows_in_csv")
+    totals = check_identities(report, "rows_in_csv")
 
     rejected = tagged.where(F.col("outcome") == "rejected").select(
         F.to_date("as_of").alias("quarantine_date"),
@@ -270,11 +278,11 @@ def ingest_uploads(
         "rejection_type",
         "rejection_reason",
     )
-    write_quarantine(rejected, outputs.quarantine, run_no)
+    write_quarantine(rejected, outputs.quarantine, run_no, known_empty=totals["rejected"] == 0)
     parse_errors = tagged.where(F.col("outcome") == "parse_error").select(
         "file_id", "line_no", "as_of", *TXN_COLUMNS, "failed_fields", "parse_error"
     )
-    if not parse_errors.isEmpty():
+    if totals["parse_errors"]:
         write_run_partition(parse_errors, outputs.parse_errors, run_no)
 
     order = [
@@ -360,7 +368,7 @@ def ingest_feed_batches(
     )
     report.write.parquet(f"{work}/report")
     report = spark.read.parquet(f"{work}/report")
-    check_identities(report, "received")
+    totals = check_identities(report, "received")
 
     rejected = tagged.where(F.col("outcome") == "rejected").select(
         F.to_date("as_of").alias("quarantine_date"),
@@ -370,11 +378,11 @@ def ingest_feed_batches(
         "rejection_type",
         "rejection_reason",
     )
-    write_quarantine(rejected, outputs.quarantine, run_no)
+    write_quarantine(rejected, outputs.quarantine, run_no, known_empty=totals["rejected"] == 0)
     parse_errors = tagged.where(F.col("outcome") == "parse_error").select(
         "batch_id", "position", "as_of", *TXN_COLUMNS, "timestamp_epoch", "failed_fields", "parse_error"
     )
-    if not parse_errors.isEmpty():
+    if totals["parse_errors"]:
         write_run_partition(parse_errors, outputs.parse_errors, run_no)
 
     order = [

@@ -162,3 +162,11 @@ def test_raw_rows_shapes(spark, warehouse):
     assert rows[2]["shape"] == "full" and rows[2]["status"] == "completed"
     assert rows[10]["country_code"] == "   "
     assert 15 not in rows  # the trailing empty line is not a data row
+
+
+def test_row_cap_refuses_large_files(spark, warehouse):
+    from ledgerlake.sources.uploads import file_structure
+
+    files, lines = read_table(spark, warehouse, "upload_files"), read_table(spark, warehouse, "upload_lines")
+    got = {r["file_id"]: r["refusal"] for r in file_structure(files, lines, max_rows=5).collect()}
+    assert got[6] == "too_many_rows" and got[1] is None

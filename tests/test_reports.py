@@ -102,3 +102,10 @@ def test_top_merchants_arguments(planted):
     mx = analytics.top_merchants(planted, limit=100, country=" mx ").collect()
     assert [r["rank"] for r in mx] == list(range(1, len(mx) + 1))
     assert analytics.top_merchants(planted, limit=100, country="").count() == 53
+
+
+def test_attach_group_average(planted):
+    winners = analytics.top_category_per_country(planted).select("country_code", "category")
+    joined = {(r["country_code"], r["category"]): r["avg_amount"] for r in analytics.attach_group_average(winners, planted, ["country_code", "category"]).collect()}
+    direct = {(r["country_code"], r["category"]): r["avg_amount"] for r in analytics.top_category_per_country(planted).collect()}
+    assert joined == direct
