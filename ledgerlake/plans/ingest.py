@@ -414,27 +414,30 @@ def apply_batch_requests(
     their id is not stored and no earlier item (by arrival, then request id, then position)
     has it. Each request's rows are published as one load.
     """
-    from ledgerlake.operators.strict import accepted_items, request_verdicts
+    from ledgerlake.operators.strict import checked_requests
     from ledgerlake.sources.feeds import request_items
 
     if not live.exists(spark, table):
         raise live.MissingTableError(table)
     work = storage.scratch_dir(spark, f"requests-{service}-{run_tag}")
     parsed = request_items(requests.where(F.col("service") == service))
-    verdicts = request_verdicts(parsed, service)
-    verdicts.select("request_id", "received_at", "accepted", "received").write.parquet(f"{work}/verdicts")
-    items = accepted_items(verdicts, service)
-    marked = mark_inserted(items, _own_loads_excluded(spark, table, run_tag), ["received_at", "request_id", "item"])
+    parsed.select("request_id", "received_at", "received", "request_problem").write.parquet(f"{work}/requests")
+    checked_requests(parsed, service).write.parquet(f"{work}/checked")
+    checked = spark.read.parquet(f"{work}/checked")
+    accepted = checked.where("accepted")
+    marked = mark_inserted(accepted, _own_loads_excluded(spark, table, run_tag), ["received_at", "request_id", "item"])
     marked.write.parquet(f"{work}/items")
     items = spark.read.parquet(f"{work}/items")
     per_request = items.groupBy("request_id").agg(F.count_if("inserted").alias("inserted"))
+    verdict = checked.select("request_id", "accepted").distinct()
     report = (
-        spark.read.parquet(f"{work}/verdicts")
+        spark.read.parquet(f"{work}/requests")
+        .join(verdict, "request_id", "left")
         .join(per_request, "request_id", "left")
         .select(
             "request_id",
             "received_at",
-            "accepted",
+            (F.col("request_problem").isNull() & F.coalesce("accepted", F.lit(False))).alias("accepted"),
             "received",
             F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
         )
@@ -470,7 +473,7 @@ def ingest_uploads_and_requests(
     id; an id stored by either source counts as stored for both. Rejected upload rows go to
     the quarantine. Each file's and each request's rows are published as their own load.
     """
-    from ledgerlake.operators.strict import accepted_items, request_verdicts
+    from ledgerlake.operators.strict import checked_requests
     from ledgerlake.sources.feeds import request_items
 
     run_tag = f"r{run_no}"
@@ -491,8 +494,7 @@ def ingest_uploads_and_requests(
         F.concat(F.lit(f"{run_tag}-f"), F.col("file_id").cast("string")).alias(live.LOAD_COLUMN),
         *typed_columns(),
     )
-    verdicts = request_verdicts(request_items(requests.where(F.col("service") == service)), service)
-    request_valid = accepted_items(verdicts, service).select(
+    request_valid = checked_requests(request_items(requests.where(F.col("service") == service)), service).where("accepted").select(
         F.col("received_at").alias("as_of"),
         F.lit(1).alias("source_rank"),
         F.col("request_id").alias("unit"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.quality import rejection
-from ledgerlake.operators.strict import accepted_items, request_verdicts, strict_violations
+from ledgerlake.operators.strict import checked_requests, strict_violations
 from ledgerlake.schema import TXN_SCHEMA
 from ledgerlake.sources.feeds import request_items
 from tests.warehouse import ts, uid
@@ -115,9 +115,9 @@ def test_profiles_differ(spark):
 
 def test_accepted_items_are_normalised(spark):
     parsed = _requests(spark, [{"transactions": [_item()]}, {"transactions": [_item(), _item(user_id="x")]}], "backoffice")
-    verdicts = request_verdicts(parsed, "backoffice")
-    assert [r["accepted"] for r in verdicts.orderBy("request_id").collect()] == [True, False]
-    rows = accepted_items(verdicts, "backoffice").collect()
+    checked = checked_requests(parsed, "backoffice")
+    assert sorted({(r["request_id"], r["accepted"]) for r in checked.collect()}) == [(1, True), (2, False)]
+    rows = checked.where("accepted").collect()
     assert len(rows) == 1
     r = rows[0]
     assert r["timestamp"] == ts("2025-12-01 07:00:00") and r["country_code"] == "MX" and r["amount"] == 12.35 == round(12.345, 2)

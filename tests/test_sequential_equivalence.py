@@ -129,3 +129,24 @@ def test_feed_etl_equals_batch_by_batch(spark, folder):
                 stored.add(r["t_transaction_id"])
                 inserted += 1
         assert report[b["batch_id"]]["inserted"] == inserted
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_combined_feed_equals_arrival_by_arrival(spark, folder):
+    path = _path(folder)
+    table = jobs.seeded_live_table(spark, path)
+    stored = {r["transaction_id"]: r["amount"] for r in live.scan(spark, table).select("transaction_id", "amount").collect()}
+    uploads = jobs._upload_checked(spark, path).where("outcome = 'valid'").select("file_id", "line_no", "t_transaction_id", "t_amount").collect()
+    files = {f["file_id"]: f["received_at"] for f in pq.read_table(f"{path}/upload_files.parquet").to_pylist()}
+    arrivals = [((files[fid], 0, fid), sorted([r for r in uploads if r["file_id"] == fid], key=lambda r: r["line_no"])) for fid in files]
+    violations = {r["request_id"] for r in jobs.strict_batch_violations(spark, path).collect()}
+    received = {r["request_id"]: r["received_at"] for r in pq.read_table(f"{path}/api_requests.parquet").to_pylist()}
+    for request_id, items in _api_items(path, "api"):
+        if items is not None and 1 <= len(items) <= 500 and request_id not in violations:
+            rows = [{"t_transaction_id": i["transaction_id"], "t_amount": i["amount"]} for i in items]
+            arrivals.append(((received[request_id], 1, request_id), rows))
+    for _, rows in sorted(arrivals, key=lambda a: a[0]):
+        for r in rows:
+            stored.setdefault(r["t_transaction_id"], r["t_amount"])
+    got = {r["transaction_id"]: r["amount"] for r in jobs.combined_live_ingest(spark, path).select("transaction_id", "amount").collect()}
+    assert got == stored
