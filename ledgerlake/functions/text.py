@@ -15,9 +15,20 @@ WS = r"[\p{javaWhitespace}\u0085\u00A0\u2007\u202F]"
 _CSV_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 
 
+# The same white space as a plain character set, for trimming without a regular expression:
+# tab, line feed, vertical tab, form feed, carriage return, the four information separators,
+# space, NEL, no-break space, Ogham space mark, the en quad to hair space range, line and
+# paragraph separators, narrow no-break space, medium mathematical space, ideographic space.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(c: Column) -> Column:
     """Remove surrounding white space (Unicode-aware); inner characters are kept."""
-    return F.regexp_replace(c, rf"^{WS}+|{WS}+$", "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def is_blank(c: Column) -> Column:
