@@ -179,3 +179,19 @@ def sla_rollup(stats: DataFrame, limits_ms: dict[str, float] | None = None) -> D
         (F.col("_passed") / F.col("runs")).alias("pass_rate"),
         F.when(F.col("_passed") == F.col("runs"), F.lit("PASS")).otherwise(F.lit("FAIL")).alias("verdict"),
     )
+
+
+def run_totals(run_log: DataFrame) -> DataFrame:
+    """Per ingestion run: files seen, accepted and refused, summed counters and wall time."""
+    counters = ("rows_in_csv", "extracted", "parse_errors", "valid", "rejected", "inserted", "duplicates")
+    return (
+        run_log.groupBy("run_no")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.count_if("accepted").alias("accepted_files"),
+            F.count_if(~F.col("accepted")).alias("refused_files"),
+            *[F.sum(c).alias(c) for c in counters],
+            F.max("elapsed_s").alias("elapsed_s"),
+        )
+        .orderBy("run_no")
+    )

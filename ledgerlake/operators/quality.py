@@ -198,3 +198,12 @@ def rejections_by_type(rejected: DataFrame) -> DataFrame:
         .groupBy("rejection_type")
         .agg(F.count(F.lit(1)).alias("rejected_rows"))
     )
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows per quarantine day, run and rejection type, with the files they came from."""
+    return (
+        quarantine.groupBy("quarantine_date", "run_no", "rejection_type")
+        .agg(F.count(F.lit(1)).alias("rejected_rows"), F.count_distinct("file_id").alias("files"))
+        .orderBy("quarantine_date", "run_no", "rejection_type")
+    )

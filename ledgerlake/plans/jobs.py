@@ -425,3 +425,17 @@ def latency_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFram
 
 def sla_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.sla_rollup(audit.latency_percentiles(read_table(spark, tables_dir, "latency_samples")))
+
+
+def quarantine_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the uploads twice, then summarise the quarantine by day, run and rejection type."""
+    _, outputs, _ = run_upload_ingest(spark, tables_dir, runs=2)
+    if not storage.exists(spark, outputs.quarantine):
+        return quality.quarantine_summary(spark.createDataFrame([], ingest.QUARANTINE_SCHEMA))
+    return quality.quarantine_summary(ingest.read_json_table(spark, outputs.quarantine, ingest.QUARANTINE_SCHEMA))
+
+
+def ingest_run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the uploads twice, then total each run's log records."""
+    _, outputs, _ = run_upload_ingest(spark, tables_dir, runs=2)
+    return audit.run_totals(ingest.read_json_table(spark, outputs.run_log, ingest.RUN_LOG_SCHEMA))

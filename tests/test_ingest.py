@@ -170,3 +170,13 @@ def test_row_cap_refuses_large_files(spark, warehouse):
     files, lines = read_table(spark, warehouse, "upload_files"), read_table(spark, warehouse, "upload_lines")
     got = {r["file_id"]: r["refusal"] for r in file_structure(files, lines, max_rows=5).collect()}
     assert got[6] == "too_many_rows" and got[1] is None
+
+
+def test_quarantine_and_run_summaries(spark, warehouse):
+    summary = jobs.quarantine_daily_summary(spark, warehouse).collect()
+    assert sum(r["rejected_rows"] for r in summary) == 2 * 6
+    assert {r["run_no"] for r in summary} == {1, 2}
+    totals = {r["run_no"]: r for r in jobs.ingest_run_totals(spark, warehouse).collect()}
+    assert totals[1]["files"] == totals[2]["files"] == 6
+    assert totals[1]["inserted"] == 8 and totals[2]["inserted"] == 0
+    assert totals[1]["refused_files"] == 3 and totals[1]["valid"] == totals[2]["duplicates"]
