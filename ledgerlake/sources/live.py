@@ -72,7 +72,10 @@ def publish_loads(
     if not exists(spark, table):
         raise MissingTableError(table)
     stage = f"{table}/{_STAGING}/{uuid.uuid4().hex}"
-    rows.select(*TXN_COLUMNS, LOAD_COLUMN).write.partitionBy(LOAD_COLUMN).parquet(stage)
+    # Range-partition by (load, id) so each task writes few loads (not one file per task and
+    # load), while a very large load is still split across tasks by its ids.
+    laid_out = rows.select(*TXN_COLUMNS, LOAD_COLUMN).repartitionByRange(LOAD_COLUMN, "transaction_id")
+    laid_out.write.partitionBy(LOAD_COLUMN).parquet(stage)
     staged = {n.split("=", 1)[1] for n in storage.list_names(spark, stage, dirs_only=True) if "=" in n}
     ordered = [x for x in (order or sorted(staged)) if x in staged]
     published = []
