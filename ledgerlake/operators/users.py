@@ -25,13 +25,28 @@ _ROW_COLUMNS = ("transaction_id", "timestamp", "amount", "category", "status")
 _DATE_ONLY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
 
-def lookup_transactions(tx: DataFrame, ids: DataFrame) -> DataFrame:
-    """Stored rows for a table of ids (column ``transaction_id``); exact match, one row per stored id.
+# A list of ids held by the caller up to this length becomes a literal filter on the scan.
+INLINE_ID_LIMIT = 1000
+
+
+def lookup_transactions(tx: DataFrame, ids: DataFrame | Iterable[str]) -> DataFrame:
+    """Stored rows for a table of ids (column ``transaction_id``) or a list of ids; exact match,
+    one row per stored id.
 
     A semi join: an id listed twice still yields its row once; unknown ids yield nothing.
-    Adaptive execution broadcasts the id list when it is small and shuffles both sides otherwise.
+    Adaptive execution broadcasts the id table when it is small and shuffles both sides
+    otherwise. A short list (at most ``INLINE_ID_LIMIT`` ids) is applied as an ``IN`` filter
+    instead, which reaches the Parquet scan: loads are written sorted by id, so row-group
+    statistics skip most of the table for a few ids.
     """
-    return tx.join(ids.select("transaction_id"), "transaction_id", "left_semi")
+    if isinstance(ids, DataFrame):
+        return tx.join(ids.select("transaction_id"), "transaction_id", "left_semi")
+    wanted = list(dict.fromkeys(str(i) for i in ids))
+    if len(wanted) <= INLINE_ID_LIMIT:
+        return tx.where(F.col("transaction_id").isin(wanted))
+    schema = T.StructType([T.StructField("transaction_id", T.StringType())])
+    table = tx.sparkSession.createDataFrame([(i,) for i in wanted], schema)
+    return tx.join(table, "transaction_id", "left_semi")
 
 
 LATEST_USER_TRANSACTIONS_SQL = LIVE_CTE + """

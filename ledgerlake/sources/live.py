@@ -55,6 +55,12 @@ def load_ids(spark: SparkSession, table: str) -> list[str]:
     return [n[len(prefix):] for n in storage.list_names(spark, table, dirs_only=True) if n.startswith(prefix)]
 
 
+def _id_sorted(rows: DataFrame) -> DataFrame:
+    """Sort each write task's rows by load and id, so every file's row groups cover narrow id
+    ranges and Parquet min/max statistics let an id filter skip the others."""
+    return rows.sortWithinPartitions(LOAD_COLUMN, "transaction_id")
+
+
 def publish_loads(
     spark: SparkSession,
     rows: DataFrame,
@@ -74,7 +80,7 @@ def publish_loads(
     stage = f"{table}/{_STAGING}/{uuid.uuid4().hex}"
     # Range-partition by (load, id) so each task writes few loads (not one file per task and
     # load), while a very large load is still split across tasks by its ids.
-    laid_out = rows.select(*TXN_COLUMNS, LOAD_COLUMN).repartitionByRange(LOAD_COLUMN, "transaction_id")
+    laid_out = _id_sorted(rows.select(*TXN_COLUMNS, LOAD_COLUMN).repartitionByRange(LOAD_COLUMN, "transaction_id"))
     laid_out.write.partitionBy(LOAD_COLUMN).parquet(stage)
     staged = {n.split("=", 1)[1] for n in storage.list_names(spark, stage, dirs_only=True) if "=" in n}
     ordered = [x for x in (order or sorted(staged)) if x in staged]
@@ -93,7 +99,7 @@ def create_from(spark: SparkSession, rows: DataFrame, table: str, load: str) ->
         return False
     parent, name = table.rstrip("/").rsplit("/", 1)
     stage = f"{parent}/.{name}.{uuid.uuid4().hex}.creating"
-    rows.select(*TXN_COLUMNS).withColumn(LOAD_COLUMN, F.lit(load)).write.partitionBy(LOAD_COLUMN).parquet(stage)
+    _id_sorted(rows.select(*TXN_COLUMNS).withColumn(LOAD_COLUMN, F.lit(load))).write.partitionBy(LOAD_COLUMN).parquet(stage)
     if not storage.exists(spark, f"{stage}/{LOAD_COLUMN}={load}"):
         storage.mkdirs(spark, stage)
     return storage.rename(spark, stage, table)
@@ -102,8 +108,7 @@ def create_from(spark: SparkSession, rows: DataFrame, table: str, load: str) ->
 def replace_contents(spark: SparkSession, rows: DataFrame, table: str, load: str) -> None:
     """Replace everything the table holds with ``rows`` as one overwrite job."""
     (
-        rows.select(*TXN_COLUMNS)
-        .withColumn(LOAD_COLUMN, F.lit(load))
+        _id_sorted(rows.select(*TXN_COLUMNS).withColumn(LOAD_COLUMN, F.lit(load)))
         .write.mode("overwrite")
         .partitionBy(LOAD_COLUMN)
         .parquet(table)

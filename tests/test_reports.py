@@ -109,3 +109,19 @@ def test_attach_group_average(planted):
     joined = {(r["country_code"], r["category"]): r["avg_amount"] for r in analytics.attach_group_average(winners, planted, ["country_code", "category"]).collect()}
     direct = {(r["country_code"], r["category"]): r["avg_amount"] for r in analytics.top_category_per_country(planted).collect()}
     assert joined == direct
+
+
+def test_lookup_by_list_matches_lookup_by_table(spark, planted):
+    ids = ["txn-00000003", "fail-7-2", "txn-00000003", "TXN-00000003", "missing", "txn-00000199"]
+    by_list = sorted(users.lookup_transactions(planted, ids).collect())
+    table = spark.createDataFrame([(i,) for i in ids], "transaction_id string")
+    by_table = sorted(users.lookup_transactions(planted, table).collect())
+    assert by_list == by_table
+    assert [r["transaction_id"] for r in by_list] == ["fail-7-2", "txn-00000003", "txn-00000199"]
+    assert users.lookup_transactions(planted, []).count() == 0
+
+
+def test_long_id_list_takes_the_join(spark, planted, monkeypatch):
+    monkeypatch.setattr(users, "INLINE_ID_LIMIT", 2)
+    got = users.lookup_transactions(planted, ["txn-00000001", "txn-00000002", "nope", "txn-00000001"])
+    assert sorted(r["transaction_id"] for r in got.collect()) == ["txn-00000001", "txn-00000002"]
