@@ -199,6 +199,13 @@ RUN_LOG_SCHEMA = T.StructType(
 )
 
 
+def _drop_row_copies(spark: SparkSession, work: str, *names: str) -> None:
+    """Remove a run's row-level intermediate copies once every output derived from them is
+    written; only the small per-unit tables the run returns stay in its work folder."""
+    for name in names:
+        storage.remove_own(spark, f"{work}/{name}")
+
+
 def _own_loads_excluded(spark: SparkSession, table: str, run_tag: str) -> DataFrame:
     rows = live.scan(spark, table, with_load_id=True)
     return rows.where(~F.col(live.LOAD_COLUMN).startswith(f"{run_tag}-")).select("transaction_id")
@@ -302,6 +309,7 @@ def ingest_uploads(
         F.lit(elapsed).alias("elapsed_s"),
     )
     write_run_partition(log, outputs.run_log, run_no)
+    _drop_row_copies(spark, work, "checked", "tagged")
     return report.select(
         "file_id", "accepted", "refusal", "rows_in_csv", *RUN_COUNTERS[:5], "duplicates", "by_error"
     )
@@ -396,6 +404,7 @@ def ingest_feed_batches(
         "batch_id", F.col("sent_at").alias("as_of"), "refused", "received", *RUN_COUNTERS, F.lit(elapsed).alias("elapsed_s")
     )
     write_run_partition(log, outputs.run_log, run_no)
+    _drop_row_copies(spark, work, "checked", "tagged")
     return report.select("batch_id", "refused", "received", *RUN_COUNTERS, "by_error")
 
 
@@ -454,6 +463,7 @@ def apply_batch_requests(
             *TXN_COLUMNS, F.concat(F.lit(f"{run_tag}-"), F.col("request_id").cast("string")).alias(live.LOAD_COLUMN)
         )
         live.publish_loads(spark, rows, table, order=order, before_publish=before_publish)
+    _drop_row_copies(spark, work, "checked", "items")
     return report.select("request_id", "accepted", "received", "inserted", "duplicates_skipped")
 
 
@@ -515,3 +525,4 @@ def ingest_uploads_and_requests(
     order = [r[live.LOAD_COLUMN] for r in loads.orderBy("as_of", "source_rank", "unit").select(live.LOAD_COLUMN).collect()]
     if order:
         live.publish_loads(spark, marked.where("inserted").select(*TXN_COLUMNS, live.LOAD_COLUMN), table, order=order)
+    _drop_row_copies(spark, work, "structure", "checked", "candidates")

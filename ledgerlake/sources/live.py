@@ -90,6 +90,8 @@ def publish_loads(
             before_publish(load)
         if storage.rename(spark, f"{stage}/{LOAD_COLUMN}={load}", f"{table}/{LOAD_COLUMN}={load}"):
             published.append(load)
+    # What is left in this call's staging folder are loads already published before.
+    storage.remove_own(spark, stage)
     return published
 
 

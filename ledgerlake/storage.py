@@ -38,6 +38,13 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder the calling job created earlier in the same run (its intermediate
+    copies); never call it on a path that came from a caller, a setting or the data."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str, dirs_only: bool = False) -> list[str]:
     """Names directly under ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
