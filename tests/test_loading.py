@@ -75,3 +75,22 @@ def test_bootstrap_merge_rebuild(spark, scratch):
     live_table.rebuild(spark, history, boot)
     r = {x["transaction_id"]: x for x in live.scan(spark, boot).collect()}
     assert set(r) == {uid(1), uid(3)} and r[uid(3)]["amount"] == 2.67
+
+
+def test_published_loads_are_id_sorted_and_leave_no_staging(spark, scratch):
+    from ledgerlake import storage
+
+    table = scratch + "/live"
+    live.create_empty(spark, table)
+    rows = [(uid(i), *ROW[1:]) for i in (5, 3, 9, 1, 7)]
+    load(spark, _batch(spark, rows), table, ["seq"], "l1")
+    assert live.load_ids(spark, table) == ["l1"]
+    assert storage.list_names(spark, f"{table}/_staging") == []
+    parts = [n for n in storage.list_names(spark, f"{table}/load_id=l1") if n.endswith(".parquet")]
+    assert parts
+    seen = []
+    for name in parts:
+        ids = [r[0] for r in spark.read.parquet(f"{table}/load_id=l1/{name}").select("transaction_id").collect()]
+        assert ids == sorted(ids)
+        seen += ids
+    assert sorted(seen) == sorted(r[0] for r in rows)
