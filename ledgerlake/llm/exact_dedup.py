@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import storage
-from ledgerlake.llm.staging import stage
+from ledgerlake.llm.staging import pick_rows, row_key, stage
 from ledgerlake.sources.tables import read_table
 
 # Buckets of a new index. Each append adds a file per bucket, and a join runs a task per bucket.
@@ -55,17 +55,11 @@ class DigestIndex:
         rows.write.mode("append").format("parquet").bucketBy(self.buckets, "text_sha256").sortBy("text_sha256").saveAsTable(self.name)
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """Decide for every row of ``docs`` whether it stays, and add its new texts to ``index``.
-
-    Returns a row per input row: ``doc_id``, ``keep_id``, ``group_size`` (rows of this batch with
-    the text), ``kept`` and ``text_sha256``. The smallest id stays, a null id only if all of a
-    text's ids are null; of rows repeating that id and text exactly one stays. A text that the
-    index held before keeps its earlier document, so all its new rows go. Null texts are empty
-    texts. Only ``doc_id`` and ``text`` are read.
-    """
+def _decide(docs: DataFrame, index: DigestIndex) -> DataFrame:
+    """The result of :func:`deduplicate` with each row's key."""
     spark = docs.sparkSession
-    rows = stage(spark, docs.select("doc_id", digest(F.col("text")).alias("text_sha256"), F.monotonically_increasing_id().alias("row")), "digests")
+    text = digest(docs["text"]).alias("text_sha256")
+    rows = stage(spark, docs.select("doc_id", text, row_key(docs).alias("row_key"), F.monotonically_increasing_id().alias("row")), "digests")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
     groups = stage(
         spark,
@@ -77,10 +71,25 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     new = stage(spark, index.absent(groups), "new-digests")
     index.append(new)
     known = groups.select("text_sha256", "group_size").join(new, "text_sha256", "left_anti").join(index.rows(), "text_sha256")
-    decided = new.unionByName(known.withColumn("keep_row", F.lit(None).cast("bigint")))
-    return rows.join(stage(spark, decided, "decided-digests"), "text_sha256").select(
-        "doc_id", "keep_id", "group_size", F.col("row").eqNullSafe(F.col("keep_row")).alias("kept"), "text_sha256"
-    )
+    decided = stage(spark, new.unionByName(known.withColumn("keep_row", F.lit(None).cast("bigint"))), "decided-digests")
+    return rows.join(decided, "text_sha256").withColumn("kept", F.col("row").eqNullSafe(F.col("keep_row")))
+
+
+def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
+    """Decide for every row of ``docs`` whether it stays, and add its new texts to ``index``.
+
+    Returns a row per input row: ``doc_id``, ``keep_id``, ``group_size`` (rows of this batch with
+    the text), ``kept`` and ``text_sha256``. The smallest id stays, a null id only if all of a
+    text's ids are null; of rows repeating that id and text exactly one stays. A text that the
+    index held before keeps its earlier document, so all its new rows go. Null texts are empty
+    texts. Only ``doc_id`` and ``text`` are read.
+    """
+    return _decide(docs, index).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def distinct_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, that :func:`deduplicate` lets stay."""
+    return pick_rows(docs, _decide(docs, index).select("doc_id", "row_key", F.col("kept").cast("int").alias("copies")))
 
 
 def new_index(spark: SparkSession) -> DigestIndex:
@@ -92,10 +101,3 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy that stays for its text, starting from an empty index."""
     return deduplicate(read_table(spark, tables_dir, "documents"), new_index(spark))
 
-
-def distinct_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, that :func:`deduplicate` lets stay."""
-    keep = deduplicate(docs, index).filter("kept").select(F.col("doc_id").alias("_keep_id"), F.col("text_sha256").alias("_keep_digest"))
-    tagged = docs.withColumn("_digest", digest(docs["text"]))
-    same = tagged["doc_id"].eqNullSafe(keep["_keep_id"]) & (tagged["_digest"] == keep["_keep_digest"])
-    return tagged.join(keep, same, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")

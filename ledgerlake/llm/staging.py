@@ -1,8 +1,9 @@
-"""Cut a plan by writing it once to the folder all executors share."""
+"""Steps the operators share: cutting a plan by writing it once, and picking rows of documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake import storage
 
@@ -17,3 +18,23 @@ def stage(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
     path = storage.scratch_dir(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def row_key(docs: DataFrame) -> Column:
+    """A hash of a document's id and text. Rows with equal keys are copies of one row, or so rarely
+    something else that only an id repeated with another text could ever tell."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def pick_rows(docs: DataFrame, picked: DataFrame) -> DataFrame:
+    """Rows of ``docs``, with their columns as they are, as often as ``picked`` says.
+
+    ``picked`` has columns ``doc_id``, ``row_key`` (see :func:`row_key`) and ``copies``; rows of it
+    with the same id and key add up, and repeated rows of ``docs`` count as one.
+    """
+    keys = [F.coalesce("doc_id", F.lit(0)).alias("_picked_id"), F.col("row_key").alias("_picked_key")]
+    picked = picked.groupBy(*keys).agg(F.sum("copies").cast("int").alias("_copies")).filter("_copies > 0")
+    keyed = docs.withColumns({"_id": F.coalesce(docs["doc_id"], F.lit(0)), "_key": row_key(docs)})
+    found = keyed.join(picked, (F.col("_id") == F.col("_picked_id")) & (F.col("_key") == F.col("_picked_key")))
+    one = found.dropDuplicates(["_id", "_key"])
+    return one.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
