@@ -21,6 +21,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.memo import Memo
 from ledgerlake.sources.tables import read_table
 
 SPACE = "▁"
@@ -30,20 +31,6 @@ ID = np.dtype("<u4")
 MEMO_ENTRIES = 1_000_000
 
 
-class _Memo(dict):
-    """A dictionary that computes missing entries and is emptied when full."""
-
-    def __init__(self, compute):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key):
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        value = self[key] = self.compute(key)
-        return value
-
-
 class PieceCodec:
     """Encodes and decodes with one BPE model file, as the sentencepiece library does."""
 
@@ -68,8 +55,8 @@ class PieceCodec:
         crossing = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.split = (lambda text: [text]) if crossing else re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
         self.begin, self.end = (np.array([i], ID).tobytes() for i in (model.bos_id(), model.eos_id()))
-        self.compatible = _Memo(self._compatible)
-        self.words = _Memo(self._encode_word)
+        self.compatible = Memo(self._compatible, MEMO_ENTRIES)
+        self.words = Memo(self._encode_word, MEMO_ENTRIES)
 
     def _merge(self, text: str) -> list[str]:
         """Plain BPE on a short text: join the best-scored pair, the leftmost on ties."""
