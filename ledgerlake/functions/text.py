@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 # (U+00A0, U+2007, U+202F) and NEL (U+0085), which Java does not count.
 WS = r"[\p{javaWhitespace}\u0085\u00A0\u2007\u202F]"
 
+# A quoted part with "" escapes. Possessive loops keep long fields from backtracking.
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+
 # One CSV field, starting at the line start or right after a comma (a look-behind, so an
-# empty field never swallows the separator of the next one): a quoted field with "" escapes,
-# or a run of non-comma characters. Possessive loops keep long fields from backtracking.
-_CSV_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# empty field never swallows the separator of the next one): a quoted part and what follows it
+# up to the next comma, or a run of non-comma characters.
+_CSV_FIELD = rf'(?<=^|,)({_QUOTED}[^,]*+|[^,]*+)'
 
 
 # The same white space as a plain character set, for trimming without a regular expression:
@@ -48,17 +51,19 @@ def csv_raw_fields(line: Column) -> Column:
 
 
 def unquote(f: Column) -> Column:
-    """A field that starts and ends with a double quote loses them and ``""`` becomes ``"``."""
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(f)
+    """A field that starts with a quoted part loses that part's quotes, and ``""`` inside it
+    becomes ``"``; text after the closing quote is kept."""
+    quoted = F.regexp_extract(f, f"^{_QUOTED}", 1)
+    rest = f.substr(F.length(quoted) + 3, F.length(f))
+    plain = F.concat(F.regexp_replace(quoted, '""', '"'), rest)
+    return F.when(f.startswith('"') & f.rlike(f"^{_QUOTED}"), plain).otherwise(f)
 
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV record into its fields.
 
     A field that starts with a double quote is quoted: the quotes are removed and ``""``
-    inside becomes one quote. Everything else is kept byte for byte, white space included.
+    inside becomes one quote. Everything else, text after the closing quote too, is kept byte for byte, white space included.
     An empty field is the empty string.
     """
     return F.transform(csv_raw_fields(line), unquote)

@@ -18,19 +18,21 @@ from ledgerlake.functions.text import WS, strip_ws
 UPLOAD_TS_PATTERN = (
     r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
     rf"(?:{WS}+([0-9]{{1,2}}):([0-9]{{1,2}}):([0-9]{{1,2}})"
-    r"|[Tt]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(?:[Zz]|\.[0-9]{1,6})?)?$"
+    r"|[Tt]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(?:[Zz]|\.[0-9]{1,6})?)?\z"
 )
 
-# ISO-8601 date or date-time as the batch-insert services accept it; offsets allowed.
+# ISO-8601 date or date-time as the batch-insert services accept it, in the extended form
+# (2025-12-01T09:00:00) or the basic one (20251201T090000); minutes and seconds may be missing.
+# Groups: year, separator, month, day, hour, separator, minute, second, offset sign, hour, minute.
 ISO_TS_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[Tt ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:[.,][0-9]{1,9})?)?"
-    r"(?:[Zz]|([+-])([0-9]{2}):?([0-9]{2}))?)?$"
+    r"^([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})"
+    r"(?:[Tt ]([0-9]{2})(?:(:?)([0-9]{2})(?:\6([0-9]{2})(?:[.,][0-9]{1,9})?)?)?"
+    r"(?:[Zz]|([+-])([0-9]{2})(?::?([0-9]{2}))?)?)?\z"
 )
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-# Largest epoch second that still lies in year 9999.
-_MAX_EPOCH = 253402300799
+# First epoch second of year 1 and last one of year 9999.
+_MIN_EPOCH, _MAX_EPOCH = -62135596800, 253402300799
 
 
 def _make_ts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
@@ -67,7 +69,7 @@ def parse_upload_timestamp(c: Column) -> Column:
 
 def parse_iso_timestamp(c: Column) -> Column:
     """ISO-8601 text, offsets allowed -> UTC whole-second timestamp, else null."""
-    g = [F.regexp_extract(c, ISO_TS_PATTERN, i) for i in range(1, 10)]
+    g = [F.regexp_extract(c, ISO_TS_PATTERN, i) for i in (1, 3, 4, 5, 7, 8, 9, 10, 11)]
 
     def num(x: Column) -> Column:
         return F.coalesce(F.nullif(x, F.lit("")), F.lit("0"))
@@ -81,9 +83,9 @@ def parse_iso_timestamp(c: Column) -> Column:
 
 
 def epoch_to_timestamp(c: Column) -> Column:
-    """Epoch seconds (fraction dropped) -> UTC timestamp; null outside years 1970-9999."""
+    """Epoch seconds (fraction dropped) -> UTC timestamp; null outside years 1-9999."""
     secs = F.floor(c)
-    ok = ~F.isnan(c) & (secs >= 0) & (secs <= F.lit(_MAX_EPOCH))
+    ok = ~F.isnan(c) & secs.between(_MIN_EPOCH, _MAX_EPOCH)
     return F.when(ok, F.timestamp_add("SECOND", secs.cast("bigint"), F.expr(_EPOCH)))
 
 

@@ -415,6 +415,21 @@ def top_merchants_per_country(tx: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+MERCHANT_FAILURE_RATES_SQL = LIVE_CTE + """
+SELECT merchant_id, country_code, count(*) AS transaction_count, count(*) FILTER (status = 'failed') AS failed_count,
+       count(*) FILTER (status = 'failed') / count(*) AS failed_share
+FROM live GROUP BY merchant_id, country_code
+"""
+
+
+def merchant_failure_rates(tx: DataFrame) -> DataFrame:
+    """Failed rows and their share for every merchant and country that occur together."""
+    counts = tx.groupBy("merchant_id", "country_code").agg(
+        F.count("*").alias("transaction_count"), F.count_if(F.col("status") == "failed").alias("failed_count")
+    )
+    return counts.withColumn("failed_share", F.col("failed_count") / F.col("transaction_count"))
+
+
 FAILED_PAYMENT_ANOMALIES_SQL = LIVE_CTE + """
 SELECT user_id, count(*) AS failed_count, CAST(30 AS INTEGER) AS window_days, CAST(5 AS INTEGER) AS threshold
 FROM live

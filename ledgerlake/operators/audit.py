@@ -195,3 +195,10 @@ def run_totals(run_log: DataFrame) -> DataFrame:
         )
         .orderBy("run_no")
     )
+
+
+def load_history(rows: DataFrame) -> DataFrame:
+    """Rows and time range that each unit of each load added; ``rows`` carries load and unit."""
+    return rows.groupBy("load_id", "unit_id").agg(
+        F.count("*").alias("rows"), F.min("timestamp").alias("earliest_ts"), F.max("timestamp").alias("latest_ts")
+    )

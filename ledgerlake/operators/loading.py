@@ -99,18 +99,17 @@ def load(spark: SparkSession, valid: DataFrame, table: str, order: Sequence[str]
     """Idempotent, all-or-nothing insert of ``valid`` rows into the live table.
 
     New ids only, first arrival by ``order`` wins, stored rows never change; the new rows are
-    published as one load. Empty input gives (0, 0); a missing table raises MissingTableError.
+    published as one load, whose name must be new. Empty input gives (0, 0); a missing table
+    raises MissingTableError.
     """
-    if not live.exists(spark, table):
-        raise live.MissingTableError(table)
     marked = mark_inserted(valid, live.stored_ids(spark, table), order).select(*TXN_COLUMNS, "inserted")
     # Materialise the decision once, so the counts and the published rows come from the same data.
     scratch = storage.scratch_dir(spark, "load")
-    marked.write.parquet(scratch)
-    stage = spark.read.parquet(scratch)
-    counts = stage.agg(F.count(F.lit(1)).alias("n"), F.count_if("inserted").alias("ins")).first()
-    batch_rows, inserted = int(counts["n"]), int(counts["ins"])
-    if inserted:
-        rows = stage.where("inserted").withColumn(live.LOAD_COLUMN, F.lit(load_id))
-        live.publish_loads(spark, rows, table, order=[load_id])
+    try:
+        marked.write.parquet(scratch)
+        stage = spark.read.schema(marked.schema).parquet(scratch)
+        batch_rows, new = stage.agg(F.count(F.lit(1)), F.count_if("inserted")).first()
+        inserted = live.publish_load(spark, stage.where("inserted"), table, load_id) if new else 0
+    finally:
+        storage.remove_own(spark, scratch)
     return LoadResult(batch_rows, inserted)

@@ -9,7 +9,7 @@ Raw input: the eight transaction columns as text (as read from CSV or JSON), plu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.numbers import float_from_stripped, int_from_stripped, round_binary
@@ -207,3 +207,24 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rejected_rows"), F.count_distinct("file_id").alias("files"))
         .orderBy("quarantine_date", "run_no", "rejection_type")
     )
+
+
+def rejection_trend(checked: DataFrame, files: DataFrame) -> DataFrame:
+    """Share of rejected rows per source and day, beside the source's share on all earlier days.
+
+    ``checked`` has ``file_id``, ``as_of`` (when the file arrived) and ``outcome``; ``files`` gives
+    each file's ``source``. Rows are counted per file first, so the join is small.
+    """
+    per_file = checked.groupBy("file_id", F.to_date("as_of").alias("day")).agg(
+        F.count("*").alias("data_rows"), F.count_if(F.col("outcome") == "rejected").alias("rejected")
+    )
+    per_day = per_file.join(files, "file_id").groupBy("source", "day").agg(F.sum("data_rows").alias("data_rows"), F.sum("rejected").alias("rejected"))
+    earlier = Window.partitionBy("source").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return per_day.select(
+        "source",
+        "day",
+        "data_rows",
+        "rejected",
+        (F.col("rejected") / F.col("data_rows")).alias("rejection_rate"),
+        (F.sum("rejected").over(earlier) / F.sum("data_rows").over(earlier)).alias("earlier_rate"),
+    )

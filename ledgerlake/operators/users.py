@@ -25,28 +25,20 @@ _ROW_COLUMNS = ("transaction_id", "timestamp", "amount", "category", "status")
 _DATE_ONLY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
 
-# A list of ids held by the caller up to this length becomes a literal filter on the scan.
-INLINE_ID_LIMIT = 1000
-
-
-def lookup_transactions(tx: DataFrame, ids: DataFrame | Iterable[str]) -> DataFrame:
-    """Stored rows for a table of ids (column ``transaction_id``) or a list of ids; exact match,
-    one row per stored id.
-
-    A semi join: an id listed twice still yields its row once; unknown ids yield nothing.
-    Adaptive execution broadcasts the id table when it is small and shuffles both sides
-    otherwise. A short list (at most ``INLINE_ID_LIMIT`` ids) is applied as an ``IN`` filter
-    instead, which reaches the Parquet scan: loads are written sorted by id, so row-group
-    statistics skip most of the table for a few ids.
+def lookup_transactions(tx: DataFrame, ids: DataFrame | Iterable[str] | str) -> DataFrame:
+    """Stored rows for one id, a list of ids or a table of them (column ``transaction_id``); exact
+    match, one row per stored id.
+
+    A single id is an equality filter, which reaches the Parquet scan: loads are written sorted by
+    id, so row-group statistics skip nearly all of the table. A list or a table is a semi join: an
+    id listed twice still yields its row once, unknown ids yield nothing, and adaptive execution
+    broadcasts the ids when they are measured small.
     """
-    if isinstance(ids, DataFrame):
-        return tx.join(ids.select("transaction_id"), "transaction_id", "left_semi")
-    wanted = list(dict.fromkeys(str(i) for i in ids))
-    if len(wanted) <= INLINE_ID_LIMIT:
-        return tx.where(F.col("transaction_id").isin(wanted))
-    schema = T.StructType([T.StructField("transaction_id", T.StringType())])
-    table = tx.sparkSession.createDataFrame([(i,) for i in wanted], schema)
-    return tx.join(table, "transaction_id", "left_semi")
+    if isinstance(ids, str):
+        return tx.where(F.col("transaction_id") == ids)
+    if not isinstance(ids, DataFrame):
+        ids = tx.sparkSession.createDataFrame([(i,) for i in ids], "transaction_id string")
+    return tx.join(ids.select("transaction_id"), "transaction_id", "left_semi")
 
 
 LATEST_USER_TRANSACTIONS_SQL = LIVE_CTE + """
@@ -233,15 +225,88 @@ JOIN (SELECT user_id, country_code, row_number() OVER (PARTITION BY user_id ORDE
 def user_stats(tx: DataFrame, user_id: int | None = None) -> DataFrame:
     """Per-user total (2 dp), row count and most frequent category and country (ties lowest).
 
-    One aggregation: the two modes are computed alongside the sums, with map-side partial
-    aggregation, so a very large user is combined before the shuffle.
+    Rows are counted per user, category and country first, a plain hash aggregation that leaves a
+    bounded number of rows for each user however many transactions there are.
     """
     rows = tx if user_id is None else tx.where(F.col("user_id") == user_id)
-    return rows.groupBy("user_id").agg(
-        F.round(exact_sum(F.col("amount")), 2).cast("double").alias("total_amount"),
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.mode("category", deterministic=True).alias("top_category"),
-        F.mode("country_code", deterministic=True).alias("top_country"),
+    cells = rows.groupBy("user_id", "category", "country_code").agg(exact_sum(F.col("amount")).alias("amount"), F.count("*").alias("n"))
+
+    def most_frequent(column: str) -> DataFrame:
+        counts = cells.groupBy("user_id", column).agg(F.sum("n").alias("n"))
+        best = Window.partitionBy("user_id").orderBy(F.desc("n"), column)
+        return counts.withColumn("_place", F.row_number().over(best)).where("_place = 1").select("user_id", F.col(column).alias(f"top_{column}"))
+
+    totals = cells.groupBy("user_id").agg(F.when(F.count("amount") == F.count("*"), F.try_sum("amount")).alias("amount"), F.sum("n").alias("n"))
+    joined = totals.join(most_frequent("category"), "user_id").join(most_frequent("country_code"), "user_id")
+    return joined.select(
+        "user_id",
+        F.round("amount", 2).cast("double").alias("total_amount"),
+        F.col("n").alias("transaction_count"),
+        "top_category",
+        F.col("top_country_code").alias("top_country"),
+    )
+
+
+USER_FAILURE_SIGNALS_SQL = LIVE_CTE + """,
+rows AS (SELECT *, "timestamp" >= TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 30 DAY AS recent, status = 'failed' AS failed FROM live),
+failures AS (SELECT user_id, merchant_id, "timestamp" AS ts FROM rows WHERE recent AND failed),
+per_user AS (
+  SELECT user_id, count(*) FILTER (recent AND failed) AS recent_failed, count(*) FILTER (recent) AS recent_rows,
+         count(*) FILTER (NOT recent AND failed) AS earlier_failed, count(*) FILTER (NOT recent) AS earlier_rows
+  FROM rows GROUP BY user_id HAVING count(*) FILTER (recent AND failed) > 0),
+merchants AS (
+  SELECT user_id, merchant_id, count(*) AS n, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, merchant_id) AS r
+  FROM failures GROUP BY user_id, merchant_id),
+bursts AS (
+  SELECT user_id, max(n) AS max_burst
+  FROM (SELECT a.user_id, a.ts, (SELECT count(*) FROM failures b WHERE b.user_id = a.user_id AND b.ts BETWEEN a.ts AND a.ts + INTERVAL 24 HOUR) AS n
+        FROM failures a) GROUP BY user_id)
+SELECT user_id, recent_failed, recent_failed / recent_rows AS recent_rate,
+       CASE WHEN earlier_rows > 0 THEN earlier_failed / earlier_rows END AS normal_rate,
+       merchant_id AS top_merchant_id, n / recent_failed AS top_merchant_share, max_burst
+FROM per_user JOIN merchants USING (user_id) JOIN bursts USING (user_id) WHERE r = 1
+"""
+
+
+def user_failure_signals(tx: DataFrame, as_of: dt.datetime, window_days: int = 30, burst_hours: int = 24) -> DataFrame:
+    """Signs of fraud for every user with a failed payment since ``as_of - window_days``.
+
+    The share of failures since then and before, the merchant with most of the recent failures and
+    its share of them, and the largest number of recent failures within ``burst_hours``.
+    """
+    start = ntz_literal(as_of - dt.timedelta(days=window_days))
+    recent, failed = F.col("timestamp") >= start, F.col("status") == "failed"
+    counts = tx.groupBy("user_id").agg(
+        F.count_if(recent & failed).alias("recent_failed"),
+        F.count_if(recent).alias("recent_rows"),
+        F.count_if(~recent & failed).alias("earlier_failed"),
+        F.count_if(~recent).alias("earlier_rows"),
+    )
+    failures = tx.where(recent & failed).select("user_id", "merchant_id", F.timestamp_diff("MICROSECOND", start, F.col("timestamp")).alias("at"))
+    merchants = failures.groupBy("user_id", "merchant_id").agg(F.count("*").alias("n"))
+    most = merchants.groupBy("user_id").agg(F.max(F.struct("n", (-F.col("merchant_id")).alias("merchant"))).alias("most")).select("user_id", "most.n", (-F.col("most.merchant")).alias("top_merchant_id"))
+    # A burst lies in the period it starts in or the next one, so a failure is listed in its own
+    # period and, as a possible follower only, in the one before. That bounds what one task sorts
+    # of a user by the period, not by the user's history.
+    length = burst_hours * 3_600_000_000
+    period = F.floor(F.col("at") / length)
+    listed = failures.select("user_id", "at", F.explode(F.array(period, period - 1)).alias("period"))
+    following = Window.partitionBy("user_id", "period").orderBy("at").rangeBetween(0, length)
+    bursts = listed.withColumn("n", F.count("*").over(following)).where(F.col("period") == period)
+    bursts = bursts.groupBy("user_id").agg(F.max("n").alias("max_burst"))
+    return (
+        counts.where("recent_failed > 0")
+        .join(most, "user_id")
+        .join(bursts, "user_id")
+        .select(
+            "user_id",
+            "recent_failed",
+            (F.col("recent_failed") / F.col("recent_rows")).alias("recent_rate"),
+            F.try_divide("earlier_failed", "earlier_rows").alias("normal_rate"),
+            "top_merchant_id",
+            (F.col("n") / F.col("recent_failed")).alias("top_merchant_share"),
+            "max_burst",
+        )
     )
 
 

@@ -1,36 +1,44 @@
 """Batch ingestion: normalise -> validate -> quarantine -> idempotent load, with per-unit reports.
 
-A *unit* is what the source delivers and what the report counts: an uploaded CSV file or a
-JSON batch. Units are defined to be processed one after another in arrival order, each against
-the table the earlier ones left. Because a unit changes the table only by inserting the first
-valid arrival of ids not yet stored, that sequential definition equals one declarative pass:
+A *unit* is what the source delivers and what the report counts: an uploaded CSV file, a JSON
+batch or a batch-insert request. Units are defined to be processed one after another in arrival
+order, each against the table the earlier ones left. Because a unit changes the table only by
+inserting the first valid arrival of ids not yet stored, that sequential definition equals one
+declarative pass:
 
     a valid row is inserted  <=>  its id is not stored before the run, and it is the first
                                   valid row of that id in arrival order across all units.
 
-So a run costs a fixed handful of Spark jobs however many units it holds. Every row is tagged
-once and the tagged rows are materialised, then each output is derived from that one copy:
-the per-unit report, the quarantine (rejected rows, by UTC day of the unit's clock), the
-parse-error store, the live-table loads (one atomic publish per unit, in arrival order) and
-the run log. A replay of the same run tag ignores the run's own earlier loads, recomputes the
-same decisions and publishes only what is missing, so a restart never stores a row twice.
+So a run costs a fixed handful of Spark jobs however many units it holds. The checked rows are
+written once; which of them are inserted is kept beside them as a narrow table of row places.
+Each output comes from these two: the per-unit report, the quarantine (rejected rows, by UTC day
+of the unit's clock), the parse-error store, the load and the run log.
+
+A run publishes its rows as one load, named after the kind of run and its number. Only the load
+of exactly that name counts as the run's own: a replay leaves its ids out of account, recomputes
+the same decisions and finds the load published, so a restart never stores a row twice. The same
+name with other rows is an error.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake import storage
+from ledgerlake.functions.times import ntz_literal
 from ledgerlake.operators.loading import mark_inserted
 from ledgerlake.operators.quality import extract, typed_columns, validate
-from ledgerlake.schema import REJECTION_TYPES, TXN_COLUMNS
-from ledgerlake.sources import live
+from ledgerlake.operators.strict import checked_requests
+from ledgerlake.schema import REJECTION_TYPES, TXN_COLUMNS, TXN_SCHEMA
+from ledgerlake.sources import landing, live
+from ledgerlake.sources.feeds import batch_rows, request_items
 from ledgerlake.sources.uploads import file_structure, raw_rows
 
 JSON_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -50,6 +58,14 @@ class IngestOutputs:
         return cls(f"{root}/quarantine", f"{root}/parse_errors", f"{root}/run_log")
 
 
+@dataclass(frozen=True)
+class Run:
+    """One ingestion run: its number for people, and the name of its load and output partitions."""
+
+    number: int
+    name: str
+
+
 def check_rows(raw: DataFrame) -> DataFrame:
     """Extract and validate every raw row; adds typed columns, parse and rejection outcome.
 
@@ -72,47 +88,31 @@ def check_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def classify(checked: DataFrame, stored_ids: DataFrame, unit: str, seq: str) -> DataFrame:
-    """Add ``inserted`` to checked rows: valid, id not stored, first valid arrival of its id
-    by (``as_of``, ``unit``, ``seq``)."""
-    valid = checked.where(F.col("outcome") == "valid")
-    marked = mark_inserted(valid, stored_ids, ["as_of", unit, seq], key="t_transaction_id")
-    others = checked.where(F.col("outcome") != "valid").withColumn("inserted", F.lit(False))
-    return marked.unionByName(others)
+def first_arrivals(valid: DataFrame, stored_ids: DataFrame, place: list[str]) -> DataFrame:
+    """Places of the ``valid`` rows to insert: id not stored, first arrival of its id by ``place``."""
+    return mark_inserted(valid.select(*place, "transaction_id"), stored_ids, place).where("inserted").select(*place)
 
 
-def unit_counts(tagged: DataFrame, unit: str) -> DataFrame:
+def unit_counts(checked: DataFrame, inserted: DataFrame, unit: str) -> DataFrame:
     """Per-unit counters and ``by_error`` (map of each rejection type that occurs to its count)."""
-    agg = tagged.groupBy(unit).agg(
-        F.count(F.lit(1)).alias("_rows"),
+    agg = checked.groupBy(unit).agg(
         F.count_if(F.col("outcome") != "parse_error").alias("extracted"),
         F.count_if(F.col("outcome") == "parse_error").alias("parse_errors"),
         F.count_if(F.col("outcome") == "valid").alias("valid"),
         F.count_if(F.col("outcome") == "rejected").alias("rejected"),
-        F.count_if("inserted").alias("inserted"),
         *[F.count_if(F.col("rejection_type") == t).alias(f"_n_{t}") for t in REJECTION_TYPES],
     )
     pairs = []
     for t in REJECTION_TYPES:
         pairs += [F.lit(t), F.col(f"_n_{t}")]
     by_error = F.map_filter(F.create_map(*pairs), lambda k, v: v > 0)
-    return agg.select(
-        unit,
-        "_rows",
-        *RUN_COUNTERS[:5],
-        (F.col("valid") - F.col("inserted")).alias("duplicates"),
-        by_error.alias("by_error"),
-    )
+    new = agg.join(inserted.groupBy(unit).agg(F.count("*").alias("inserted")), unit, "left").withColumn("inserted", F.coalesce("inserted", F.lit(0)))
+    return new.select(unit, *RUN_COUNTERS[:5], (F.col("valid") - F.col("inserted")).alias("duplicates"), by_error.alias("by_error"))
 
 
-def _empty_map() -> F.Column:
-    return F.create_map().cast(T.MapType(T.StringType(), T.LongType()))
-
-
-def _counters_or_zero() -> list[F.Column]:
-    return [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in RUN_COUNTERS] + [
-        F.coalesce(F.col("by_error"), _empty_map()).alias("by_error")
-    ]
+def _counters_or_zero() -> list[Column]:
+    none = F.create_map().cast(T.MapType(T.StringType(), T.LongType()))
+    return [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in RUN_COUNTERS] + [F.coalesce("by_error", none).alias("by_error")]
 
 
 def check_identities(report: DataFrame, total: str) -> dict[str, int]:
@@ -135,38 +135,27 @@ def check_identities(report: DataFrame, total: str) -> dict[str, int]:
     return {c: int(sums[c]) for c in RUN_COUNTERS}
 
 
-def write_quarantine(rejected: DataFrame, folder: str, run_no: int, known_empty: bool | None = None) -> bool:
-    """Append rejected rows (normalised values, type and reason) as JSON Lines by quarantine day.
+def write_run_partition(rows: DataFrame, folder: str, run: Run, *by: str) -> None:
+    """Write ``rows`` as JSON Lines partitioned ``by`` columns and the run's name.
 
-    Rows land in ``quarantine_date=<day>/run_no=<n>``; a replay of the same run replaces its
-    own partitions (dynamic overwrite) and leaves other runs alone. Nothing is written when
-    there are no rows (``known_empty`` skips the probe when the caller has counted them).
-    Returns whether anything was written.
+    A replay of the same run replaces its own partitions (dynamic overwrite) and leaves other runs
+    alone. Nothing is written when there are no rows.
     """
-    if known_empty if known_empty is not None else rejected.isEmpty():
-        return False
     (
-        rejected.withColumn("run_no", F.lit(run_no).cast("int"))
+        rows.withColumns({"run_no": F.lit(run.number).cast("int"), "run": F.lit(run.name)})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
         .option("timestampNTZFormat", JSON_NTZ_FORMAT)
-        .partitionBy("quarantine_date", "run_no")
+        .partitionBy(*by, "run")
         .json(folder)
     )
-    return True
 
 
-def write_run_partition(rows: DataFrame, folder: str, run_no: int) -> None:
-    """Write ``rows`` as this run's JSON partition ``run_no=<n>``, replacing only that run's."""
-    (
-        rows.withColumn("run_no", F.lit(run_no).cast("int"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", "false")
-        .option("timestampNTZFormat", JSON_NTZ_FORMAT)
-        .partitionBy("run_no")
-        .json(folder)
+def rejected_rows(checked: DataFrame, unit: str, seq: str) -> DataFrame:
+    """The quarantine's rows: normalised values, rejection type and reason, and the UTC day."""
+    return checked.where(F.col("outcome") == "rejected").select(
+        F.to_date("as_of").alias("quarantine_date"), unit, seq, *typed_columns(), "rejection_type", "rejection_reason"
     )
 
 
@@ -174,58 +163,101 @@ def read_json_table(spark: SparkSession, folder: str, schema: T.StructType) -> D
     return spark.read.schema(schema).option("timestampNTZFormat", JSON_NTZ_FORMAT).json(folder)
 
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("line_no", T.IntegerType()),
-        *[T.StructField(f.name, f.dataType) for f in live.LIVE_SCHEMA.fields if f.name in TXN_COLUMNS],
-        T.StructField("rejection_type", T.StringType()),
-        T.StructField("rejection_reason", T.StringType()),
-        T.StructField("quarantine_date", T.DateType()),
-        T.StructField("run_no", T.IntegerType()),
-    ]
-)
-
-RUN_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("as_of", T.TimestampNTZType()),
-        T.StructField("accepted", T.BooleanType()),
-        T.StructField("rows_in_csv", T.LongType()),
-        *[T.StructField(c, T.LongType()) for c in RUN_COUNTERS],
-        T.StructField("elapsed_s", T.DoubleType()),
-        T.StructField("run_no", T.IntegerType()),
-    ]
-)
-
-
-def _drop_row_copies(spark: SparkSession, work: str, *names: str) -> None:
-    """Remove a run's row-level intermediate copies once every output derived from them is
-    written; only the small per-unit tables the run returns stay in its work folder."""
-    for name in names:
-        storage.remove_own(spark, f"{work}/{name}")
-
-
-def _own_loads_excluded(spark: SparkSession, table: str, run_tag: str) -> DataFrame:
-    rows = live.scan(spark, table, with_load_id=True)
-    return rows.where(~F.col(live.LOAD_COLUMN).startswith(f"{run_tag}-")).select("transaction_id")
-
-
-def publish_units(
-    spark: SparkSession,
-    tagged: DataFrame,
-    table: str,
-    unit: str,
-    run_tag: str,
-    order: list[str],
-    before_publish: Callable[[str], None] | None,
-) -> list[str]:
-    """Publish each unit's inserted rows as its own load ``<run_tag>-<unit id>``, in ``order``."""
-    rows = tagged.where("inserted").select(
-        *typed_columns(),
-        F.concat(F.lit(f"{run_tag}-"), F.col(unit).cast("string")).alias(live.LOAD_COLUMN),
+def _quarantine_schema(unit: str, seq: str) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField(unit, T.LongType()),
+            T.StructField(seq, T.IntegerType()),
+            *TXN_SCHEMA.fields,
+            T.StructField("rejection_type", T.StringType()),
+            T.StructField("rejection_reason", T.StringType()),
+            T.StructField("quarantine_date", T.DateType()),
+            T.StructField("run_no", T.IntegerType()),
+            T.StructField("run", T.StringType()),
+        ]
     )
-    return live.publish_loads(spark, rows, table, order=order, before_publish=before_publish)
+
+
+def _run_log_schema(unit: str, verdict: str, total: str) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField(unit, T.LongType()),
+            T.StructField("as_of", T.TimestampNTZType()),
+            T.StructField(verdict, T.BooleanType()),
+            T.StructField(total, T.LongType()),
+            *[T.StructField(c, T.LongType()) for c in RUN_COUNTERS],
+            T.StructField("elapsed_s", T.DoubleType()),
+            T.StructField("run_no", T.IntegerType()),
+            T.StructField("run", T.StringType()),
+        ]
+    )
+
+
+QUARANTINE_SCHEMA = _quarantine_schema("file_id", "line_no")
+FEED_QUARANTINE_SCHEMA = _quarantine_schema("batch_id", "position")
+RUN_LOG_SCHEMA = _run_log_schema("file_id", "accepted", "rows_in_csv")
+FEED_RUN_LOG_SCHEMA = _run_log_schema("batch_id", "refused", "received")
+
+
+class _Work:
+    """A run's intermediate tables, written under the shared checkpoint folder."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.folder = spark, storage.scratch_dir(spark, label)
+
+    def keep(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write ``rows`` once and read them back. The tables with a row per input row are removed
+        at the end of the run; the small per-unit ones stay, because the result reads them."""
+        rows.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
+
+    def __enter__(self) -> "_Work":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        storage.remove_own(self.spark, f"{self.folder}/rows")
+
+
+def _write_side_outputs(
+    checked: DataFrame, report: DataFrame, unit: str, seq: str, total: str, outputs: IngestOutputs, run: Run
+) -> None:
+    """Check the report's identities, then write the quarantine and the parse errors."""
+    totals = check_identities(report, total)
+    if totals["rejected"]:
+        write_run_partition(rejected_rows(checked, unit, seq), outputs.quarantine, run, "quarantine_date")
+    if totals["parse_errors"]:
+        raw = [c for c in (*TXN_COLUMNS, "timestamp_epoch") if c in checked.columns]
+        errors = checked.where(F.col("outcome") == "parse_error").select(unit, seq, "as_of", *raw, "failed_fields", "parse_error")
+        write_run_partition(errors, outputs.parse_errors, run)
+
+
+def _write_log(report: DataFrame, schema: T.StructType, clock: str, outputs: IngestOutputs, run: Run, started: float) -> None:
+    log = report.withColumns({"as_of": F.col(clock), "elapsed_s": F.lit(time.time() - started)})
+    write_run_partition(log.select(*schema.fieldNames()[:-2]), outputs.run_log, run)
+
+
+def _valid(checked: DataFrame, unit: str, seq: str) -> DataFrame:
+    """Valid rows with their place in arrival order and their typed columns."""
+    place = [F.col("as_of"), F.col(unit).alias("unit_id"), F.col(seq).cast("bigint").alias("seq")]
+    return checked.where(F.col("outcome") == "valid").select(*place, *typed_columns())
+
+
+PLACE = ["as_of", "unit_id", "seq"]
+
+
+def _upload_report(structure: DataFrame, checked: DataFrame, inserted: DataFrame) -> DataFrame:
+    counts = unit_counts(checked, inserted.withColumnRenamed("unit_id", "file_id"), "file_id")
+    rows_in_csv = F.when(F.col("accepted"), F.col("data_rows")).otherwise(F.lit(0)).cast("bigint").alias("rows_in_csv")
+    return structure.join(counts, "file_id", "left").select("file_id", "received_at", "accepted", "refusal", rows_in_csv, *_counters_or_zero())
+
+
+def _checked_uploads(work: _Work, files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Structure of the files, and the checked rows of the accepted ones."""
+    # Only the lines of the files in this run (the file list is the small side of the join).
+    lines = lines.join(files.select("file_id"), "file_id", "left_semi")
+    structure = work.keep(file_structure(files, lines), "structure")
+    raw = raw_rows(structure, lines).withColumnRenamed("received_at", "as_of")
+    return structure, work.keep(check_rows(raw), "rows/checked")
 
 
 def ingest_uploads(
@@ -235,109 +267,57 @@ def ingest_uploads(
     table: str,
     outputs: IngestOutputs,
     run_no: int,
-    run_tag: str | None = None,
+    run_name: str | None = None,
     before_publish: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Ingest uploaded CSV files into the live table; returns one report row per file.
 
     ``files``: ``file_id, received_at`` (the file's validation clock) and possibly more;
-    ``lines``: ``file_id, line_no, line``. Refused files change nothing and report zeros.
-    Side outputs go to ``outputs``; loads are named ``<run_tag>-<file_id>`` (default tag
-    ``r<run_no>``). ``before_publish`` sees each load id just before it is published.
+    ``lines``: ``file_id, line_no, line``. Refused files change nothing and report zeros. Side
+    outputs go to ``outputs``. ``run_name`` names the load, by default ``uploads-<run_no>``; it
+    must be new unless the same run is replayed. ``before_publish`` is called just before the load
+    becomes visible.
     """
-    started = time.time()
-    run_tag = run_tag or f"r{run_no}"
-    if not live.exists(spark, table):
-        raise live.MissingTableError(table)
-    work = storage.scratch_dir(spark, f"ingest-{run_tag}")
-    # Only the lines of the files in this run (the file list is the small side of the join).
-    lines = lines.join(files.select("file_id"), "file_id", "left_semi")
+    started, run = time.time(), Run(run_no, run_name or f"uploads-{run_no}")
+    stored = live.stored_ids(spark, table, but_load=run.name)
+    with _Work(spark, run.name) as work:
+        structure, checked = _checked_uploads(work, files, lines)
+        valid = _valid(checked, "file_id", "line_no")
+        inserted = work.keep(first_arrivals(valid, stored, PLACE), "rows/inserted")
+        report = work.keep(_upload_report(structure, checked, inserted), "report")
+        _write_side_outputs(checked, report, "file_id", "line_no", "rows_in_csv", outputs, run)
+        publish(spark, valid, inserted, PLACE, table, run.name, before_publish)
+        _write_log(report, RUN_LOG_SCHEMA, "received_at", outputs, run, started)
+    return report.select("file_id", "accepted", "refusal", "rows_in_csv", *RUN_COUNTERS, "by_error")
+
+
+def publish(
+    spark: SparkSession,
+    valid: DataFrame,
+    inserted: DataFrame,
+    place: list[str],
+    table: str,
+    load: str,
+    before_publish: Callable[[str], None] | None = None,
+) -> None:
+    """Publish the ``inserted`` ones of the ``valid`` rows as one load, if there are any."""
+    expected = inserted.count()
+    if not expected:
+        return
+    stored = live.publish_load(spark, valid.join(inserted, place, "left_semi"), table, load, before_publish)
+    if stored != expected:
+        raise AssertionError(f"load {load} holds {stored} rows, not the {expected} reported as inserted")
 
-    file_structure(files, lines).write.parquet(f"{work}/structure")
-    structure = spark.read.parquet(f"{work}/structure")
 
-    raw = raw_rows(structure, lines).withColumnRenamed("received_at", "as_of")
-    check_rows(raw).write.parquet(f"{work}/checked")
-    checked = spark.read.parquet(f"{work}/checked")
-    classify(checked, _own_loads_excluded(spark, table, run_tag), "file_id", "line_no").write.parquet(f"{work}/tagged")
-    tagged = spark.read.parquet(f"{work}/tagged")
-
-    report = (
-        structure.join(unit_counts(tagged, "file_id"), "file_id", "left")
-        .select(
-            "file_id",
-            "received_at",
-            "accepted",
-            "refusal",
-            F.when(F.col("accepted"), F.col("data_rows")).otherwise(F.lit(0)).cast("bigint").alias("rows_in_csv"),
-            *_counters_or_zero(),
-        )
-    )
-    report.write.parquet(f"{work}/report")
-    report = spark.read.parquet(f"{work}/report")
-    totals = check_identities(report, "rows_in_csv")
-
-    rejected = tagged.where(F.col("outcome") == "rejected").select(
-        F.to_date("as_of").alias("quarantine_date"),
-        "file_id",
-        "line_no",
-        *typed_columns(),
-        "rejection_type",
-        "rejection_reason",
-    )
-    write_quarantine(rejected, outputs.quarantine, run_no, known_empty=totals["rejected"] == 0)
-    parse_errors = tagged.where(F.col("outcome") == "parse_error").select(
-        "file_id", "line_no", "as_of", *TXN_COLUMNS, "failed_fields", "parse_error"
-    )
-    if totals["parse_errors"]:
-        write_run_partition(parse_errors, outputs.parse_errors, run_no)
-
-    order = [
-        f"{run_tag}-{r['file_id']}"
-        for r in report.where(F.col("inserted") > 0).orderBy("received_at", "file_id").select("file_id").collect()
-    ]
-    if order:
-        publish_units(spark, tagged, table, "file_id", run_tag, order, before_publish)
-
-    elapsed = time.time() - started
-    log = report.select(
-        "file_id",
-        F.col("received_at").alias("as_of"),
-        "accepted",
-        "rows_in_csv",
-        *RUN_COUNTERS,
-        F.lit(elapsed).alias("elapsed_s"),
-    )
-    write_run_partition(log, outputs.run_log, run_no)
-    _drop_row_copies(spark, work, "checked", "tagged")
-    return report.select(
-        "file_id", "accepted", "refusal", "rows_in_csv", *RUN_COUNTERS[:5], "duplicates", "by_error"
-    )
+def _checked_batches(work: _Work, batches: DataFrame) -> DataFrame:
+    """Checked records of JSON batches; a batch without any has one row that holds its verdict."""
+    return work.keep(check_rows(batch_rows(batches).withColumnRenamed("sent_at", "as_of")), "rows/checked-batches")
 
 
-FEED_QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("position", T.IntegerType()),
-        *[T.StructField(f.name, f.dataType) for f in live.LIVE_SCHEMA.fields if f.name in TXN_COLUMNS],
-        T.StructField("rejection_type", T.StringType()),
-        T.StructField("rejection_reason", T.StringType()),
-        T.StructField("quarantine_date", T.DateType()),
-        T.StructField("run_no", T.IntegerType()),
-    ]
-)
-
-FEED_RUN_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("as_of", T.TimestampNTZType()),
-        T.StructField("refused", T.BooleanType()),
-        T.StructField("received", T.LongType()),
-        *[T.StructField(c, T.LongType()) for c in RUN_COUNTERS],
-        T.StructField("elapsed_s", T.DoubleType()),
-        T.StructField("run_no", T.IntegerType()),
-    ]
-)
+def _feed_report(rows: DataFrame, inserted: DataFrame) -> DataFrame:
+    sizes = rows.groupBy("batch_id", F.col("as_of").alias("sent_at")).agg(F.bool_or("refused").alias("refused"), F.count("position").alias("received"))
+    counts = unit_counts(rows.where("position is not null"), inserted.withColumnRenamed("unit_id", "batch_id"), "batch_id")
+    return sizes.join(counts, "batch_id", "left").select("batch_id", "sent_at", "refused", "received", *_counters_or_zero())
 
 
 def ingest_feed_batches(
@@ -346,7 +326,7 @@ def ingest_feed_batches(
     table: str,
     outputs: IngestOutputs,
     run_no: int,
-    run_tag: str | None = None,
+    run_name: str | None = None,
     before_publish: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Run the batch ETL over JSON batch files; returns one report row per batch.
@@ -354,66 +334,34 @@ def ingest_feed_batches(
     ``batches``: ``batch_id, sent_at`` (the batch's validation clock), ``payload`` (one JSON
     array). A payload that is not an array is refused with all counts 0. Records go through the
     same extraction and rule chain as uploaded CSV rows; a numeric timestamp is epoch seconds.
+    ``run_name`` is by default ``feed-<run_no>``; see :func:`ingest_uploads`.
     """
-    from ledgerlake.sources.feeds import batch_records, batch_sizes
-
-    started = time.time()
-    run_tag = run_tag or f"r{run_no}"
-    if not live.exists(spark, table):
-        raise live.MissingTableError(table)
-    work = storage.scratch_dir(spark, f"feed-{run_tag}")
-
-    batch_sizes(batches).write.parquet(f"{work}/sizes")
-    sizes = spark.read.parquet(f"{work}/sizes")
-    records = batch_records(batches).withColumnRenamed("sent_at", "as_of")
-    check_rows(records).write.parquet(f"{work}/checked")
-    checked = spark.read.parquet(f"{work}/checked")
-    classify(checked, _own_loads_excluded(spark, table, run_tag), "batch_id", "position").write.parquet(f"{work}/tagged")
-    tagged = spark.read.parquet(f"{work}/tagged")
-
-    report = sizes.join(unit_counts(tagged, "batch_id"), "batch_id", "left").select(
-        "batch_id", "sent_at", "refused", "received", *_counters_or_zero()
-    )
-    report.write.parquet(f"{work}/report")
-    report = spark.read.parquet(f"{work}/report")
-    totals = check_identities(report, "received")
-
-    rejected = tagged.where(F.col("outcome") == "rejected").select(
-        F.to_date("as_of").alias("quarantine_date"),
-        "batch_id",
-        "position",
-        *typed_columns(),
-        "rejection_type",
-        "rejection_reason",
-    )
-    write_quarantine(rejected, outputs.quarantine, run_no, known_empty=totals["rejected"] == 0)
-    parse_errors = tagged.where(F.col("outcome") == "parse_error").select(
-        "batch_id", "position", "as_of", *TXN_COLUMNS, "timestamp_epoch", "failed_fields", "parse_error"
-    )
-    if totals["parse_errors"]:
-        write_run_partition(parse_errors, outputs.parse_errors, run_no)
-
-    order = [
-        f"{run_tag}-{r['batch_id']}"
-        for r in report.where(F.col("inserted") > 0).orderBy("sent_at", "batch_id").select("batch_id").collect()
-    ]
-    if order:
-        publish_units(spark, tagged, table, "batch_id", run_tag, order, before_publish)
-    elapsed = time.time() - started
-    log = report.select(
-        "batch_id", F.col("sent_at").alias("as_of"), "refused", "received", *RUN_COUNTERS, F.lit(elapsed).alias("elapsed_s")
-    )
-    write_run_partition(log, outputs.run_log, run_no)
-    _drop_row_copies(spark, work, "checked", "tagged")
+    started, run = time.time(), Run(run_no, run_name or f"feed-{run_no}")
+    stored = live.stored_ids(spark, table, but_load=run.name)
+    with _Work(spark, run.name) as work:
+        rows = _checked_batches(work, batches)
+        checked = rows.where("position is not null")
+        valid = _valid(checked, "batch_id", "position")
+        inserted = work.keep(first_arrivals(valid, stored, PLACE), "rows/inserted")
+        report = work.keep(_feed_report(rows, inserted), "report")
+        _write_side_outputs(checked, report, "batch_id", "position", "received", outputs, run)
+        publish(spark, valid, inserted, PLACE, table, run.name, before_publish)
+        _write_log(report, FEED_RUN_LOG_SCHEMA, "sent_at", outputs, run, started)
     return report.select("batch_id", "refused", "received", *RUN_COUNTERS, "by_error")
 
 
+def _accepted_items(items: DataFrame) -> DataFrame:
+    """Items of accepted requests with their place in arrival order."""
+    place = [F.col("received_at").alias("as_of"), F.col("request_id").alias("unit_id"), F.col("item").cast("bigint").alias("seq")]
+    return items.where("accepted").select(*place, *TXN_COLUMNS)
+
+
 def apply_batch_requests(
     spark: SparkSession,
     requests: DataFrame,
     table: str,
     service: str,
-    run_tag: str = "req",
+    run_no: int,
     before_publish: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Apply batch-insert requests of one service under its rule profile; one row per request.
@@ -421,50 +369,29 @@ def apply_batch_requests(
     A request is accepted when its body holds 1 to 500 items and every item passes the
     profile; a refused request stores nothing. Items of accepted requests are inserted when
     their id is not stored and no earlier item (by arrival, then request id, then position)
-    has it. Each request's rows are published as one load.
+    has it. The load is named ``<service>-<run_no>``, so each call needs a number of its own
+    unless it replays an earlier one.
     """
-    from ledgerlake.operators.strict import checked_requests
-    from ledgerlake.sources.feeds import request_items
-
-    if not live.exists(spark, table):
-        raise live.MissingTableError(table)
-    work = storage.scratch_dir(spark, f"requests-{service}-{run_tag}")
-    parsed = request_items(requests.where(F.col("service") == service))
-    parsed.select("request_id", "received_at", "received", "request_problem").write.parquet(f"{work}/requests")
-    checked_requests(parsed, service).write.parquet(f"{work}/checked")
-    checked = spark.read.parquet(f"{work}/checked")
-    accepted = checked.where("accepted")
-    marked = mark_inserted(accepted, _own_loads_excluded(spark, table, run_tag), ["received_at", "request_id", "item"])
-    marked.write.parquet(f"{work}/items")
-    items = spark.read.parquet(f"{work}/items")
-    per_request = items.groupBy("request_id").agg(F.count_if("inserted").alias("inserted"))
-    verdict = checked.select("request_id", "accepted").distinct()
-    report = (
-        spark.read.parquet(f"{work}/requests")
-        .join(verdict, "request_id", "left")
-        .join(per_request, "request_id", "left")
-        .select(
-            "request_id",
-            "received_at",
-            (F.col("request_problem").isNull() & F.coalesce("accepted", F.lit(False))).alias("accepted"),
-            "received",
-            F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
-        )
-        .withColumn("duplicates_skipped", F.when(F.col("accepted"), F.col("received") - F.col("inserted")).otherwise(F.lit(0)))
-    )
-    report.write.parquet(f"{work}/report")
-    report = spark.read.parquet(f"{work}/report")
-    order = [
-        f"{run_tag}-{r['request_id']}"
-        for r in report.where(F.col("inserted") > 0).orderBy("received_at", "request_id").select("request_id").collect()
-    ]
-    if order:
-        rows = items.where("inserted").select(
-            *TXN_COLUMNS, F.concat(F.lit(f"{run_tag}-"), F.col("request_id").cast("string")).alias(live.LOAD_COLUMN)
+    name = f"{service}-{run_no}"
+    stored = live.stored_ids(spark, table, but_load=name)
+    with _Work(spark, name) as work:
+        parsed = request_items(requests.where(F.col("service") == service))
+        listed = work.keep(parsed.select("request_id", "received_at", "received", "request_problem"), "requests")
+        items = work.keep(checked_requests(parsed, service), "rows/checked")
+        valid = _accepted_items(items)
+        inserted = work.keep(first_arrivals(valid, stored, PLACE), "rows/inserted")
+        verdict = items.groupBy("request_id").agg(F.bool_and("accepted").alias("accepted"))
+        new = inserted.groupBy(F.col("unit_id").alias("request_id")).agg(F.count("*").alias("inserted"))
+        accepted = F.col("request_problem").isNull() & F.coalesce("accepted", F.lit(False))
+        report = (
+            listed.join(verdict, "request_id", "left")
+            .join(new, "request_id", "left")
+            .select("request_id", accepted.alias("accepted"), "received", F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"))
+            .withColumn("duplicates_skipped", F.when(F.col("accepted"), F.col("received") - F.col("inserted")).otherwise(F.lit(0)))
         )
-        live.publish_loads(spark, rows, table, order=order, before_publish=before_publish)
-    _drop_row_copies(spark, work, "checked", "items")
-    return report.select("request_id", "accepted", "received", "inserted", "duplicates_skipped")
+        report = work.keep(report, "report")
+        publish(spark, valid, inserted, PLACE, table, name, before_publish)
+    return report
 
 
 def ingest_uploads_and_requests(
@@ -476,53 +403,95 @@ def ingest_uploads_and_requests(
     outputs: IngestOutputs,
     run_no: int,
     service: str = "api",
-) -> None:
+) -> DataFrame:
     """Feed one live table from uploaded files and batch-insert requests in arrival order.
 
     Arrivals are ordered by arrival time, then uploads before requests, then file or request
-    id; an id stored by either source counts as stored for both. Rejected upload rows go to
-    the quarantine. Each file's and each request's rows are published as their own load.
+    id; an id stored by either source counts as stored for both. Uploads are checked, reported,
+    quarantined and logged as in :func:`ingest_uploads`, whose report is returned. All rows are
+    published as one load, ``combined-<run_no>``.
     """
-    from ledgerlake.operators.strict import checked_requests
-    from ledgerlake.sources.feeds import request_items
-
-    run_tag = f"r{run_no}"
-    if not live.exists(spark, table):
-        raise live.MissingTableError(table)
-    work = storage.scratch_dir(spark, f"combined-{run_tag}")
-    file_structure(files, lines).write.parquet(f"{work}/structure")
-    structure = spark.read.parquet(f"{work}/structure")
-    raw = raw_rows(structure, lines).withColumnRenamed("received_at", "as_of")
-    check_rows(raw).write.parquet(f"{work}/checked")
-    checked = spark.read.parquet(f"{work}/checked")
-
-    upload_valid = checked.where(F.col("outcome") == "valid").select(
-        "as_of",
-        F.lit(0).alias("source_rank"),
-        F.col("file_id").alias("unit"),
-        F.col("line_no").cast("long").alias("seq"),
-        F.concat(F.lit(f"{run_tag}-f"), F.col("file_id").cast("string")).alias(live.LOAD_COLUMN),
-        *typed_columns(),
-    )
-    request_valid = checked_requests(request_items(requests.where(F.col("service") == service)), service).where("accepted").select(
-        F.col("received_at").alias("as_of"),
-        F.lit(1).alias("source_rank"),
-        F.col("request_id").alias("unit"),
-        F.col("item").cast("long").alias("seq"),
-        F.concat(F.lit(f"{run_tag}-q"), F.col("request_id").cast("string")).alias(live.LOAD_COLUMN),
-        *TXN_COLUMNS,
-    )
-    candidates = upload_valid.unionByName(request_valid)
-    stored = _own_loads_excluded(spark, table, run_tag)
-    mark_inserted(candidates, stored, ["as_of", "source_rank", "unit", "seq"]).write.parquet(f"{work}/candidates")
-    marked = spark.read.parquet(f"{work}/candidates")
+    started, run = time.time(), Run(run_no, f"combined-{run_no}")
+    stored = live.stored_ids(spark, table, but_load=run.name)
+    with _Work(spark, run.name) as work:
+        structure, checked = _checked_uploads(work, files, lines)
+        items = work.keep(checked_requests(request_items(requests.where(F.col("service") == service)), service), "rows/items")
+        uploaded = _valid(checked, "file_id", "line_no").withColumn("source_rank", F.lit(0))
+        valid = uploaded.unionByName(_accepted_items(items).withColumn("source_rank", F.lit(1)))
+        place = ["as_of", "source_rank", "unit_id", "seq"]
+        inserted = work.keep(first_arrivals(valid, stored, place), "rows/inserted")
+        report = work.keep(_upload_report(structure, checked, inserted.where("source_rank = 0")), "report")
+        _write_side_outputs(checked, report, "file_id", "line_no", "rows_in_csv", outputs, run)
+        publish(spark, valid, inserted, place, table, run.name)
+        _write_log(report, RUN_LOG_SCHEMA, "received_at", outputs, run, started)
+    return report.select("file_id", "accepted", "refusal", "rows_in_csv", *RUN_COUNTERS, "by_error")
+
+
+def ingest_landed(
+    spark: SparkSession,
+    landed: DataFrame,
+    table: str,
+    outputs: str,
+    run_no: int,
+    run_name: str | None = None,
+    before_publish: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """Ingest landed CSV and JSON files (``kind, source_id, arrived_at, text``) into one live table.
 
-    rejected = checked.where(F.col("outcome") == "rejected").select(
-        F.to_date("as_of").alias("quarantine_date"), "file_id", "line_no", *typed_columns(), "rejection_type", "rejection_reason"
-    )
-    write_quarantine(rejected, outputs.quarantine, run_no)
-    loads = marked.where("inserted").groupBy("as_of", "source_rank", "unit", live.LOAD_COLUMN).agg(F.count(F.lit(1)).alias("n"))
-    order = [r[live.LOAD_COLUMN] for r in loads.orderBy("as_of", "source_rank", "unit").select(live.LOAD_COLUMN).collect()]
-    if order:
-        live.publish_loads(spark, marked.where("inserted").select(*TXN_COLUMNS, live.LOAD_COLUMN), table, order=order)
-    _drop_row_copies(spark, work, "structure", "checked", "candidates")
+    Files count in order of arrival, then CSV before JSON, then id. CSV files are handled as in
+    :func:`ingest_uploads`, JSON files as in :func:`ingest_feed_batches`, with side outputs under
+    ``<outputs>/csv`` and ``<outputs>/json``. All rows are published as one load, by default
+    ``landed-<run_no>``. Returns a report row per file: ``kind, source_id, accepted, received`` and
+    the counters.
+    """
+    started, run = time.time(), Run(run_no, run_name or f"landed-{run_no}")
+    stored = live.stored_ids(spark, table, but_load=run.name)
+    with _Work(spark, run.name) as work:
+        landed = work.keep(landed, "rows/landed")
+        structure, checked = _checked_uploads(work, *landing.uploads(landed))
+        rows = _checked_batches(work, landing.batches(landed))
+        records = rows.where("position is not null")
+        uploaded = _valid(checked, "file_id", "line_no").withColumn("source_rank", F.lit(0))
+        valid = uploaded.unionByName(_valid(records, "batch_id", "position").withColumn("source_rank", F.lit(1)))
+        place = ["as_of", "source_rank", "unit_id", "seq"]
+        inserted = work.keep(first_arrivals(valid, stored, place), "rows/inserted")
+        csv = work.keep(_upload_report(structure, checked, inserted.where("source_rank = 0")), "csv-report")
+        json = work.keep(_feed_report(rows, inserted.where("source_rank = 1")), "json-report")
+        csv_outputs, json_outputs = IngestOutputs.under(f"{outputs}/csv"), IngestOutputs.under(f"{outputs}/json")
+        _write_side_outputs(checked, csv, "file_id", "line_no", "rows_in_csv", csv_outputs, run)
+        _write_side_outputs(records, json, "batch_id", "position", "received", json_outputs, run)
+        publish(spark, valid, inserted, place, table, run.name, before_publish)
+        _write_log(csv, RUN_LOG_SCHEMA, "received_at", csv_outputs, run, started)
+        _write_log(json, FEED_RUN_LOG_SCHEMA, "sent_at", json_outputs, run, started)
+    counters = [*RUN_COUNTERS, "by_error"]
+    files = csv.select(F.lit("csv").alias("kind"), F.col("file_id").alias("source_id"), "accepted", F.col("rows_in_csv").alias("received"), *counters)
+    return files.union(json.select(F.lit("json"), "batch_id", ~F.col("refused"), "received", *counters))
+
+
+def reprocess_quarantine(
+    spark: SparkSession, quarantine: str, files: DataFrame, table: str, as_of: dt.datetime, run_no: int
+) -> DataFrame:
+    """Validate quarantined upload rows again with the clock at ``as_of`` and load those that pass.
+
+    Returns a row per quarantined row: ``file_id, line_no``, the ``rejection_type`` it came with
+    and its ``outcome``: ``rejected`` again, ``inserted``, or ``duplicate`` when its id is stored
+    or an earlier passing row has it. The load is named ``reprocessed-<run_no>``.
+    """
+    name = f"reprocessed-{run_no}"
+    stored = live.stored_ids(spark, table, but_load=name)
+    if not storage.exists(spark, quarantine):
+        return spark.createDataFrame([], "file_id bigint, line_no int, rejection_type string, outcome string")
+    rows = read_json_table(spark, quarantine, QUARANTINE_SCHEMA).withColumnRenamed("rejection_type", "earlier_type").drop("rejection_reason")
+    rows = rows.join(files.select("file_id", F.col("received_at").alias("as_of")), "file_id")
+    again = validate(rows, ntz_literal(as_of), prefix="")
+    with _Work(spark, name) as work:
+        checked = work.keep(again, "rows/checked")
+        passing = F.col("rejection_type").isNull()
+        valid = checked.where(passing).select("as_of", F.col("file_id").alias("unit_id"), F.col("line_no").cast("bigint").alias("seq"), *TXN_COLUMNS)
+        inserted = work.keep(first_arrivals(valid, stored, PLACE), "rows/inserted")
+        new = inserted.select(F.col("unit_id").alias("file_id"), F.col("seq").cast("int").alias("line_no"), F.lit("inserted").alias("new"))
+        outcome = F.when(~passing, "rejected").otherwise(F.coalesce("new", F.lit("duplicate"))).alias("outcome")
+        report = checked.join(new, ["file_id", "line_no"], "left").select("file_id", "line_no", F.col("earlier_type").alias("rejection_type"), outcome)
+        report = work.keep(report, "report")
+        publish(spark, valid, inserted, PLACE, table, name)
+    return report

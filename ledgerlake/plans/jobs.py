@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a SparkSession and a warehouse folder and returns a DataFrame.
 
-A warehouse folder holds the input tables as ``<name>.parquet``. Jobs that need the live
-table seed a fresh one from ``txn_history`` under the session's checkpoint folder
+A warehouse folder holds the input tables as ``<name>.parquet``. Reports on the live table work on
+the rows a freshly seeded one would hold, computed from ``txn_history`` as part of the report.
+Jobs that change the live table seed a real one under the session's checkpoint folder
 (``spark.checkpoint.dir``), which must be shared by all executors on a cluster.
 """
 
@@ -27,8 +28,9 @@ def seeded_live_table(spark: SparkSession, tables_dir: str) -> str:
     return table
 
 
-def _live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live.scan(spark, seeded_live_table(spark, tables_dir))
+def live_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of a live table seeded from the history, without writing one."""
+    return live_table.first_stored_rows(read_history_ordered(spark, tables_dir)).select(*TXN_COLUMNS)
 
 
 # ---------------------------------------------------------------- history as stored
@@ -78,71 +80,85 @@ def select_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.summary_totals(_live(spark, tables_dir))
+    return analytics.summary_totals(live_rows(spark, tables_dir))
 
 
 def summary_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.summary_by_country(_live(spark, tables_dir))
+    return analytics.summary_by_country(live_rows(spark, tables_dir))
 
 
 def summary_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.summary_by_category(_live(spark, tables_dir))
+    return analytics.summary_by_category(live_rows(spark, tables_dir))
 
 
 def analytics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.analytics_summary(_live(spark, tables_dir))
+    return analytics.analytics_summary(live_rows(spark, tables_dir))
 
 
 def ingestion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.ingestion_summary(_live(spark, tables_dir))
+    return analytics.ingestion_summary(live_rows(spark, tables_dir))
 
 
 def top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.top_merchants(_live(spark, tables_dir), limit=10, country=None)
+    return analytics.top_merchants(live_rows(spark, tables_dir), limit=10, country=None)
 
 
 def top_merchants_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.top_merchants_per_country(_live(spark, tables_dir), 10)
+    return analytics.top_merchants_per_country(live_rows(spark, tables_dir), 10)
 
 
 def failed_payment_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.failed_payment_anomalies(_live(spark, tables_dir), dt.datetime(2026, 1, 1), 5, 30)
+    return analytics.failed_payment_anomalies(live_rows(spark, tables_dir), dt.datetime(2026, 1, 1), 5, 30)
 
 
 def latest_user_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.latest_user_transactions(_live(spark, tables_dir), 20)
+    return users.latest_user_transactions(live_rows(spark, tables_dir), 20)
 
 
 def user_transactions_between(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.user_transactions_between(
-        _live(spark, tables_dir), 31, dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 31, 23, 59, 59)
+        live_rows(spark, tables_dir), 31, dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 31, 23, 59, 59)
     )
 
 
 def user_spend_since(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.user_spend_since(_live(spark, tables_dir))
+    return users.user_spend_since(live_rows(spark, tables_dir))
 
 
 def active_users_in_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.active_users_in_country(_live(spark, tables_dir), "MX", 2)
+    return users.active_users_in_country(live_rows(spark, tables_dir), "MX", 2)
 
 
 def admin_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.admin_search(_live(spark, tables_dir), text="31 4a", status="failed", country="MX", page=1)
+    return users.admin_search(live_rows(spark, tables_dir), text="31 4a", status="failed", country="MX", page=1)
 
 
 def user_transactions_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.user_transactions_page(
-        _live(spark, tables_dir), 31, page=2, page_size=20, date_from="2025-06-01", date_to="2025-06-30"
+        live_rows(spark, tables_dir), 31, page=2, page_size=20, date_from="2025-06-01", date_to="2025-06-30"
     )
 
 
+def attach_group_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every live row beside the mean amount of its country and category."""
+    rows = live_rows(spark, tables_dir)
+    return analytics.attach_group_average(rows, rows, ["country_code", "category"]).select(*TXN_COLUMNS, "avg_amount")
+
+
+def merchant_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.merchant_failure_rates(live_rows(spark, tables_dir))
+
+
+def user_failure_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.user_failure_signals(live_rows(spark, tables_dir), dt.datetime(2026, 1, 1), 30, 24)
+
+
 def user_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.user_stats(_live(spark, tables_dir))
+    return users.user_stats(live_rows(spark, tables_dir))
 
 
 def user_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.user_exists(_live(spark, tables_dir), [31, 1, 50000, 999999])
+    return users.user_exists(live_rows(spark, tables_dir), [31, 1, 50000, 999999])
 
 
 # ---------------------------------------------------------------- seeding the live table
@@ -178,7 +194,7 @@ def live_table_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows offered by the history against rows in the seeded live table."""
     source = read_history(spark, tables_dir).agg(F.count(F.lit(1)).alias("source_rows"))
-    table_rows = _live(spark, tables_dir).select(F.count(F.lit(1))).scalar()
+    table_rows = live_rows(spark, tables_dir).select(F.count(F.lit(1))).scalar()
     return source.select("source_rows", table_rows.alias("table_rows")).select(
         "source_rows", "table_rows", (F.col("source_rows") == F.col("table_rows")).alias("integrity_ok")
     )
@@ -285,12 +301,12 @@ def dedupe_first_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored = live.stored_ids(spark, seeded_live_table(spark, tables_dir))
+    stored = live_rows(spark, tables_dir).select("transaction_id")
     return loading.existing_transactions(_upload_valid(spark, tables_dir), stored).select("file_id", "line_no", "transaction_id")
 
 
 def new_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored = live.stored_ids(spark, seeded_live_table(spark, tables_dir))
+    stored = live_rows(spark, tables_dir).select("transaction_id")
     return loading.new_transactions(_upload_valid(spark, tables_dir), stored).select("file_id", "line_no", "transaction_id")
 
 
@@ -319,10 +335,13 @@ def live_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, outputs, _ = run_upload_ingest(spark, tables_dir)
-    if not storage.exists(spark, outputs.quarantine):
-        return spark.createDataFrame([], ingest.QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
-    return ingest.read_json_table(spark, outputs.quarantine, ingest.QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
+    """Write the rejected upload rows to a new quarantine and read it back."""
+    folder = storage.scratch_dir(spark, "quarantine")
+    rejected = ingest.rejected_rows(_upload_checked(spark, tables_dir), "file_id", "line_no")
+    if rejected.isEmpty():
+        return rejected.select(*QUARANTINE_COLUMNS)
+    ingest.write_run_partition(rejected, folder, ingest.Run(1, "uploads-1"), "quarantine_date")
+    return ingest.read_json_table(spark, folder, ingest.QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
 
 QUARANTINE_COLUMNS = ("quarantine_date", "file_id", "line_no", *TXN_COLUMNS, "rejection_type", "rejection_reason")
@@ -348,6 +367,27 @@ def post_ingest_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- JSON feeds and batch requests
 
 
+def live_table_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed a live table, ingest all uploads and then all feed batches; what each unit added."""
+    table, outputs, _ = run_upload_ingest(spark, tables_dir)
+    ingest.ingest_feed_batches(spark, read_table(spark, tables_dir, "feed_batches"), table, outputs, run_no=2)
+    runs = F.create_map(*[F.lit(x) for name_run in (("history", 0), ("uploads-1", 1), ("feed-2", 2)) for x in name_run])
+    loads = audit.load_history(live.scan(spark, table, with_load=True))
+    return loads.select(runs[F.col(live.LOAD_COLUMN)].alias("run"), "unit_id", "rows", "earliest_ts", "latest_ts")
+
+
+def source_rejection_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = read_table(spark, tables_dir, "upload_files").select("file_id", "source")
+    return quality.rejection_trend(_upload_checked(spark, tables_dir), files)
+
+
+def quarantine_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the uploads, then check what was quarantined again as of the new year."""
+    table, outputs, _ = run_upload_ingest(spark, tables_dir)
+    files = read_table(spark, tables_dir, "upload_files")
+    return ingest.reprocess_quarantine(spark, outputs.quarantine, files, table, dt.datetime(2026, 1, 1), run_no=2)
+
+
 def json_batch_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = feeds.batch_records(read_table(spark, tables_dir, "feed_batches"))
     return records.select("batch_id", "position", *TXN_COLUMNS[:2], "timestamp_epoch", *TXN_COLUMNS[2:])
@@ -366,12 +406,12 @@ def strict_batch_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def api_batch_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = seeded_live_table(spark, tables_dir)
-    return ingest.apply_batch_requests(spark, read_table(spark, tables_dir, "api_requests"), table, "api")
+    return ingest.apply_batch_requests(spark, read_table(spark, tables_dir, "api_requests"), table, "api", run_no=1)
 
 
 def backoffice_batch_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = seeded_live_table(spark, tables_dir)
-    return ingest.apply_batch_requests(spark, read_table(spark, tables_dir, "api_requests"), table, "backoffice")
+    return ingest.apply_batch_requests(spark, read_table(spark, tables_dir, "api_requests"), table, "backoffice", run_no=1)
 
 
 def combined_live_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,7 +451,7 @@ def export_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clustered_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = storage.scratch_dir(spark, "clustered")
-    maintenance.write_clustered(_live(spark, tables_dir), path)
+    maintenance.write_clustered(live_rows(spark, tables_dir), path)
     return maintenance.read_clustered(spark, path)
 
 

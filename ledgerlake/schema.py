@@ -76,7 +76,7 @@ REJECTION_TYPES = (
 )
 
 # Lower- or upper-case UUID version 4: third group starts with 4, fourth with 8, 9, a or b.
-UUID4_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-4[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}$"
+UUID4_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-4[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}\z"
 
 # Rule profiles of the all-or-nothing batch-insert services.
 STRICT_PROFILES = {

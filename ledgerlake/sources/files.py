@@ -33,8 +33,14 @@ def double_text(c: Column) -> Column:
     """Shortest decimal text of a double that reads back to the same value, always with a
     point and never in exponent form (5000.0, 0.0001, 10000000.0)."""
     text = c.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(text.contains("E") & c.cast("decimal(38,18)").isNotNull(), plain).otherwise(text)
+    # Move the point of a text like -1.25E-7 by its exponent, filling up with zeros.
+    part = lambda i: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i)
+    digits, exponent = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3))), part(4).try_cast("int")
+    fraction = F.substr(digits, exponent + 2)
+    large = F.concat(F.rpad(digits, exponent + 1, F.lit("0")), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    moved = F.concat(part(1), F.when(exponent < 0, small).otherwise(large))
+    return F.when(text.contains("E"), moved).otherwise(text)
 
 
 def _as_csv_text(df: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """The live transactions table: history plus every committed load, served from one Parquet folder.
 
-Layout: ``<table>/load_id=<id>/part-*.parquet``. Every load (the bootstrap, one uploaded file,
-one accepted request) is written to a hidden staging folder first and then published with a
-single rename of its ``load_id=`` folder, so a load is visible either whole or not at all, and a
-crashed job leaves only unpublished staging output behind, which readers ignore (names starting
-with ``_`` or ``.`` are hidden from Spark's file index). One writer at a time is assumed.
+Layout: ``<table>/generation=<n>/load_id=<name>/part-*.parquet``. Readers use the newest
+generation; a rebuild writes the next one aside and publishes it with a single rename. A load is
+what one run adds (the bootstrap, an ingestion run, a stream's micro-batch); it too is staged and
+published with one rename, so it is visible either whole or not at all. Each row keeps the unit of
+the run that brought it (a file, batch or request). A crashed job leaves only unpublished staging
+output behind, which readers ignore (names starting with ``_`` or ``.`` are hidden from Spark's
+file index). One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,79 +22,99 @@ from ledgerlake import storage
 from ledgerlake.schema import TXN_COLUMNS, TXN_SCHEMA
 
 LOAD_COLUMN = "load_id"
-LIVE_SCHEMA = T.StructType(list(TXN_SCHEMA.fields) + [T.StructField(LOAD_COLUMN, T.StringType())])
-_STAGING = "_staging"
+UNIT_COLUMN = "unit_id"
+LIVE_SCHEMA = T.StructType([*TXN_SCHEMA.fields, T.StructField(UNIT_COLUMN, T.LongType()), T.StructField(LOAD_COLUMN, T.StringType())])
+_GENERATION = "generation="
 
 
 class MissingTableError(FileNotFoundError):
     """The live table a load targets does not exist."""
 
 
+class LoadNameTakenError(ValueError):
+    """A load of this name is published already and holds other rows."""
+
+
 def exists(spark: SparkSession, table: str) -> bool:
     return storage.exists(spark, table)
 
 
-def create_empty(spark: SparkSession, table: str) -> None:
-    """Create an empty live table (a folder with no loads)."""
-    storage.mkdirs(spark, table)
+def _generations(spark: SparkSession, table: str) -> list[int]:
+    """Published generations in order; none when the table does not exist."""
+    names = storage.list_names(spark, table, dirs_only=True)
+    return sorted(int(n.removeprefix(_GENERATION)) for n in names if n.startswith(_GENERATION))
 
 
-def scan(spark: SparkSession, table: str, with_load_id: bool = False) -> DataFrame:
-    """Read the live table: every published load, eight typed columns."""
+def _current(spark: SparkSession, table: str) -> str:
+    """Folder of the generation that readers use."""
     if not exists(spark, table):
         raise MissingTableError(table)
-    df = spark.read.schema(LIVE_SCHEMA).parquet(table)
-    return df if with_load_id else df.select(*TXN_COLUMNS)
+    return f"{table}/{_GENERATION}{_generations(spark, table)[-1]}"
+
+
+def create_empty(spark: SparkSession, table: str) -> None:
+    """Create an empty live table (a first generation with no loads)."""
+    storage.mkdirs(spark, f"{table}/{_GENERATION}0")
+
 
+def scan(spark: SparkSession, table: str, with_load: bool = False) -> DataFrame:
+    """Read the live table: every published load, eight typed columns; ``with_load`` adds the
+    load's name and the row's unit."""
+    df = spark.read.schema(LIVE_SCHEMA).parquet(_current(spark, table))
+    return df if with_load else df.select(*TXN_COLUMNS)
 
-def stored_ids(spark: SparkSession, table: str) -> DataFrame:
-    return scan(spark, table).select("transaction_id")
+
+def stored_ids(spark: SparkSession, table: str, but_load: str | None = None) -> DataFrame:
+    """Ids of all stored rows, without those of the load ``but_load``."""
+    rows = scan(spark, table, with_load=True)
+    return (rows if but_load is None else rows.where(F.col(LOAD_COLUMN) != but_load)).select("transaction_id")
 
 
 def load_ids(spark: SparkSession, table: str) -> list[str]:
     """Published loads, by name."""
     prefix = f"{LOAD_COLUMN}="
-    return [n[len(prefix):] for n in storage.list_names(spark, table, dirs_only=True) if n.startswith(prefix)]
+    names = storage.list_names(spark, _current(spark, table), dirs_only=True)
+    return [n.removeprefix(prefix) for n in names if n.startswith(prefix)]
+
 
+def _write(rows: DataFrame, folder: str) -> None:
+    """Write rows range-partitioned and sorted by id, so every file and row group covers a narrow
+    id range and Parquet statistics let an id filter skip the others."""
+    unit = F.col(UNIT_COLUMN).cast("bigint") if UNIT_COLUMN in rows.columns else F.lit(None).cast("bigint")
+    laid_out = rows.select(*TXN_COLUMNS, unit.alias(UNIT_COLUMN)).repartitionByRange("transaction_id")
+    laid_out.sortWithinPartitions("transaction_id").write.parquet(folder)
 
-def _id_sorted(rows: DataFrame) -> DataFrame:
-    """Sort each write task's rows by load and id, so every file's row groups cover narrow id
-    ranges and Parquet min/max statistics let an id filter skip the others."""
-    return rows.sortWithinPartitions(LOAD_COLUMN, "transaction_id")
 
+def _content(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Row count and an order-free fingerprint of a load's rows."""
+    rows = spark.read.parquet(folder)
+    row = rows.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64(*TXN_COLUMNS)), F.lit(0))).first()
+    return row[0], row[1]
 
-def publish_loads(
-    spark: SparkSession,
-    rows: DataFrame,
-    table: str,
-    order: Sequence[str] | None = None,
-    before_publish: Callable[[str], None] | None = None,
-) -> list[str]:
-    """Write ``rows`` (eight columns + ``load_id``) to staging, then publish each load atomically.
 
-    Loads are published in ``order`` (default: name order). A load whose folder already exists
-    is not published again, so replaying a job cannot store a load twice. ``before_publish`` is
-    called with each load id just before its rename (progress reporting, fault injection).
-    Returns the load ids published by this call.
+def publish_load(
+    spark: SparkSession, rows: DataFrame, table: str, load: str, before_publish: Callable[[str], None] | None = None
+) -> int:
+    """Publish ``rows`` (eight columns, possibly ``unit_id``) as the load ``load``; returns the
+    number of its rows.
+
+    The rows are staged and then published with one rename. Publishing the same rows under the
+    same name again changes nothing, so a job can be replayed; other rows under a name already
+    taken raise :class:`LoadNameTakenError`. ``before_publish`` is called just before the rename
+    (progress reporting, fault injection).
     """
-    if not exists(spark, table):
-        raise MissingTableError(table)
-    stage = f"{table}/{_STAGING}/{uuid.uuid4().hex}"
-    # Range-partition by (load, id) so each task writes few loads (not one file per task and
-    # load), while a very large load is still split across tasks by its ids.
-    laid_out = _id_sorted(rows.select(*TXN_COLUMNS, LOAD_COLUMN).repartitionByRange(LOAD_COLUMN, "transaction_id"))
-    laid_out.write.partitionBy(LOAD_COLUMN).parquet(stage)
-    staged = {n.split("=", 1)[1] for n in storage.list_names(spark, stage, dirs_only=True) if "=" in n}
-    ordered = [x for x in (order or sorted(staged)) if x in staged]
-    published = []
-    for load in ordered:
+    current = _current(spark, table)
+    stage, target = f"{current}/_staging/{uuid.uuid4().hex}", f"{current}/{LOAD_COLUMN}={load}"
+    try:
+        _write(rows, stage)
         if before_publish is not None:
             before_publish(load)
-        if storage.rename(spark, f"{stage}/{LOAD_COLUMN}={load}", f"{table}/{LOAD_COLUMN}={load}"):
-            published.append(load)
-    # What is left in this call's staging folder are loads already published before.
-    storage.remove_own(spark, stage)
-    return published
+        staged = _content(spark, stage)
+        if not storage.rename(spark, stage, target) and _content(spark, target) != staged:
+            raise LoadNameTakenError(f"{load} is already published in {table} with other rows")
+        return staged[0]
+    finally:
+        storage.remove_own(spark, stage)
 
 
 def create_from(spark: SparkSession, rows: DataFrame, table: str, load: str) -> bool:
@@ -101,17 +123,18 @@ def create_from(spark: SparkSession, rows: DataFrame, table: str, load: str) ->
         return False
     parent, name = table.rstrip("/").rsplit("/", 1)
     stage = f"{parent}/.{name}.{uuid.uuid4().hex}.creating"
-    _id_sorted(rows.select(*TXN_COLUMNS).withColumn(LOAD_COLUMN, F.lit(load))).write.partitionBy(LOAD_COLUMN).parquet(stage)
-    if not storage.exists(spark, f"{stage}/{LOAD_COLUMN}={load}"):
-        storage.mkdirs(spark, stage)
+    _write(rows, f"{stage}/{_GENERATION}0/{LOAD_COLUMN}={load}")
     return storage.rename(spark, stage, table)
 
 
 def replace_contents(spark: SparkSession, rows: DataFrame, table: str, load: str) -> None:
-    """Replace everything the table holds with ``rows`` as one overwrite job."""
-    (
-        _id_sorted(rows.select(*TXN_COLUMNS).withColumn(LOAD_COLUMN, F.lit(load)))
-        .write.mode("overwrite")
-        .partitionBy(LOAD_COLUMN)
-        .parquet(table)
-    )
+    """Replace everything the table holds with ``rows`` in one step, or create it.
+
+    The rows become the next generation, which a single rename makes the current one. A crash
+    before it leaves the table as it was. Earlier generations stay for readers that have begun.
+    """
+    following = max(_generations(spark, table), default=-1) + 1
+    stage = f"{table}/_staging/{uuid.uuid4().hex}"
+    _write(rows, f"{stage}/{LOAD_COLUMN}={load}")
+    if not storage.rename(spark, stage, f"{table}/{_GENERATION}{following}"):
+        raise RuntimeError(f"{table} was rebuilt by another writer")

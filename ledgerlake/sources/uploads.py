@@ -20,13 +20,12 @@ def _required() -> F.Column:
     return F.array(*[F.lit(c) for c in TXN_COLUMNS])
 
 
-def file_structure(files: DataFrame, lines: DataFrame, max_rows: int | None = None) -> DataFrame:
+def file_structure(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per file: ``file_id, received_at, accepted, refusal, data_rows, header``.
 
     Refusals, checked in order: ``empty_file`` (no lines, or only blank ones),
-    ``missing_columns`` (the stripped header names lack a transaction column),
-    ``no_data_rows`` (no non-empty line after the header) and, when ``max_rows`` is given,
-    ``too_many_rows``. ``header`` holds the stripped names. The per-file aggregation combines
+    ``missing_columns`` (the stripped header names lack a transaction column) and
+    ``no_data_rows`` (no non-empty line after the header). ``header`` holds the stripped names. The per-file aggregation combines
     map-side, so one very large file costs one row per task.
     """
     per_file = lines.groupBy("file_id").agg(
@@ -42,7 +41,6 @@ def file_structure(files: DataFrame, lines: DataFrame, max_rows: int | None = No
         F.when(empty, F.lit("empty_file"))
         .when(F.size(F.array_except(_required(), F.col("header"))) > 0, F.lit("missing_columns"))
         .when(F.col("_data_rows") == 0, F.lit("no_data_rows"))
-        .when(F.lit(max_rows is not None) & (F.col("_data_rows") > F.lit(max_rows or 0)), F.lit("too_many_rows"))
     )
     return (
         files.select("file_id", "received_at")

@@ -8,6 +8,8 @@ replace the rename.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -75,13 +77,21 @@ def data_bytes(spark: SparkSession, path: str) -> int:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    A session that runs in one process may do without: it gets a temporary folder of its own. On a
+    cluster that folder would be another one on each machine, so there a missing setting is an error.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach."
-        )
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(
+                "No checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+                "to a folder every executor can reach."
+            )
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -7,10 +7,10 @@ by earlier micro-batches, and writes its report under ``epoch=<id>``.
 
 Exactly once: the stream's checkpoint records which arrival files each micro-batch owns, so a
 restart resumes after the last committed batch. A micro-batch that failed part-way is replayed
-with the same epoch id; its loads are tagged ``s<epoch>-<file_id>``, the replay ignores them
-when deciding what is new, recomputes the same decisions, publishes only the loads still
-missing and overwrites its own report, quarantine and run-log partitions. No row is lost or
-stored twice, and every file is reported exactly once.
+with the same epoch id. Its load is named after the stream's own id, which the checkpoint keeps,
+and the epoch, so the replay recognises it, recomputes the same decisions, publishes the load if it
+is missing and overwrites its own report, quarantine and run-log partitions. No row is lost or
+stored twice, every file is reported exactly once, and another stream never meets these names.
 
 Ids are unique for all time and late rows are legal, so no watermark is used: the state that
 deduplicates is the live table itself.
@@ -36,6 +36,12 @@ ARRIVAL_SCHEMA = T.StructType(
 )
 
 
+def run_name(spark: SparkSession, checkpoint_dir: str, epoch_id: int) -> str:
+    """Name of a micro-batch's run: the stream's id, which its checkpoint keeps, and the epoch."""
+    stream = spark.read.schema("id string").json(f"{checkpoint_dir}/metadata").first()["id"]
+    return f"stream-{stream}-{epoch_id}"
+
+
 def start_upload_stream(
     spark: SparkSession,
     arrivals_dir: str,
@@ -55,9 +61,8 @@ def start_upload_stream(
     arrivals = reader.parquet(arrivals_dir)
 
     def run_batch(batch: DataFrame, epoch_id: int) -> None:
-        report = ingest_uploads(
-            spark, batch, lines, table, outputs, run_no=int(epoch_id), run_tag=f"s{epoch_id}", before_publish=before_publish
-        )
+        name = run_name(spark, checkpoint_dir, epoch_id)
+        report = ingest_uploads(spark, batch, lines, table, outputs, int(epoch_id), run_name=name, before_publish=before_publish)
         report.write.mode("overwrite").parquet(f"{reports_dir}/epoch={epoch_id}")
 
     writer = arrivals.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,30 +112,58 @@ def test_replay_stores_nothing_new(spark, warehouse):
     assert sorted(log.groupBy("run_no").count().collect()) == [(1, 6), (2, 6)]
 
 
-def test_restart_after_stop_equals_one_run(spark, warehouse):
-    whole, _, _ = jobs.run_upload_ingest(spark, warehouse)
-    expected = sorted(live.scan(spark, whole).collect())
+class Stop(Exception):
+    pass
+
+
+def _stop(load):
+    raise Stop(load)
 
-    class Stop(Exception):
-        pass
 
-    def stop_at_second(load_id, seen=[]):
-        seen.append(load_id)
-        if len(seen) == 2:
-            raise Stop(load_id)
+def _uploads(spark, warehouse):
+    return read_table(spark, warehouse, "upload_files"), read_table(spark, warehouse, "upload_lines")
 
+
+def test_restart_after_stop_equals_one_run(spark, warehouse):
+    whole, _, _ = jobs.run_upload_ingest(spark, warehouse)
+    expected = sorted(live.scan(spark, whole).collect())
     table = jobs.seeded_live_table(spark, warehouse)
     outputs = ingest.IngestOutputs.under(table + "-out")
-    files, lines = read_table(spark, warehouse, "upload_files"), read_table(spark, warehouse, "upload_lines")
+    files, lines = _uploads(spark, warehouse)
     with pytest.raises(Stop):
-        ingest.ingest_uploads(spark, files, lines, table, outputs, run_no=1, before_publish=stop_at_second)
-    assert live.scan(spark, table).count() == 2 + 4  # only the first published file (file 6)
-    report = _report(ingest.ingest_uploads(spark, files, lines, table, outputs, run_no=2).collect())
-    assert report[6]["inserted"] == 0 and report[6]["duplicates"] == report[6]["valid"]
-    assert report[1]["inserted"] == 4
+        ingest.ingest_uploads(spark, files, lines, table, outputs, run_no=1, before_publish=_stop)
+    assert live.scan(spark, table).count() == 2  # nothing of the stopped run is visible
+    ingest.ingest_uploads(spark, files, lines, table, outputs, run_no=1)
     assert sorted(live.scan(spark, table).collect()) == expected
 
 
+def test_loads_of_different_runs_never_hide_each_other(spark, warehouse):
+    """Upload run 1 and feed run 1 write to one table, then a request repeats one of their ids."""
+    table = jobs.seeded_live_table(spark, warehouse)
+    outputs = ingest.IngestOutputs.under(table + "-out")
+    inserted = sum(r["inserted"] for r in ingest.ingest_uploads(spark, *_uploads(spark, warehouse), table, outputs, run_no=1).collect())
+    item = {"transaction_id": uid(900), "timestamp": "2025-12-01T10:00:00", "user_id": 5, "merchant_id": 6, "amount": 7.5,
+            "category": "Food", "country_code": "MX", "status": "completed"}
+    batches = spark.createDataFrame([(1, "ledger", ts("2025-12-02"), json.dumps([item]))], "batch_id bigint, source string, sent_at timestamp_ntz, payload string")
+    assert [r["inserted"] for r in ingest.ingest_feed_batches(spark, batches, table, outputs, run_no=1).collect()] == [1]
+    schema = "request_id bigint, service string, received_at timestamp_ntz, body string"
+    new = item | {"transaction_id": uid(901)}
+    for run_no, items, counts in ((1, [item, new], 1), (2, [new], 0)):
+        requests = spark.createDataFrame([(run_no, "api", ts("2025-12-03"), json.dumps({"transactions": items}))], schema)
+        assert [r["inserted"] for r in ingest.apply_batch_requests(spark, requests, table, "api", run_no).collect()] == [counts]
+    rows = live.scan(spark, table)
+    assert rows.count() == rows.select("transaction_id").distinct().count() == 2 + inserted + 2
+    assert len(live.load_ids(spark, table)) == 4  # history and one load for each run that added rows
+
+
+def test_one_load_holds_all_units_of_a_run(spark, warehouse):
+    table, _, (report,) = jobs.run_upload_ingest(spark, warehouse)
+    assert sorted(live.load_ids(spark, table)) == ["history", "uploads-1"]
+    added = {r["file_id"]: r["inserted"] for r in report.collect() if r["inserted"]}
+    rows = live.scan(spark, table, with_load=True).where("load_id = 'uploads-1'")
+    assert {r["unit_id"]: r["count"] for r in rows.groupBy("unit_id").count().collect()} == added
+
+
 def test_same_run_replayed_is_idempotent(spark, warehouse):
     table = jobs.seeded_live_table(spark, warehouse)
     outputs = ingest.IngestOutputs.under(table + "-out")
@@ -164,14 +193,6 @@ def test_raw_rows_shapes(spark, warehouse):
     assert 15 not in rows  # the trailing empty line is not a data row
 
 
-def test_row_cap_refuses_large_files(spark, warehouse):
-    from ledgerlake.sources.uploads import file_structure
-
-    files, lines = read_table(spark, warehouse, "upload_files"), read_table(spark, warehouse, "upload_lines")
-    got = {r["file_id"]: r["refusal"] for r in file_structure(files, lines, max_rows=5).collect()}
-    assert got[6] == "too_many_rows" and got[1] is None
-
-
 def test_quarantine_and_run_summaries(spark, warehouse):
     summary = jobs.quarantine_daily_summary(spark, warehouse).collect()
     assert sum(r["rejected_rows"] for r in summary) == 2 * 6

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import types as T
 
+from ledgerlake import storage
 from ledgerlake.operators.loading import load
 from ledgerlake.plans import live_table
 from ledgerlake.schema import TXN_SCHEMA
@@ -77,20 +78,45 @@ def test_bootstrap_merge_rebuild(spark, scratch):
     assert set(r) == {uid(1), uid(3)} and r[uid(3)]["amount"] == 2.67
 
 
-def test_published_loads_are_id_sorted_and_leave_no_staging(spark, scratch):
-    from ledgerlake import storage
+def test_rebuild_is_one_step(spark, scratch, monkeypatch):
+    """A rebuild that stops before its rename leaves the table as it was."""
+    table = scratch + "/live"
+    live.create_empty(spark, table)
+    load(spark, _batch(spark, [ROW]), table, ["seq"], "l1")
+    new = spark.createDataFrame([(uid(7), *ROW[1:])], TXN_SCHEMA)
+
+    def crash(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "rename", crash)
+        with pytest.raises(KeyboardInterrupt):
+            live.replace_contents(spark, new, table, "rebuilt")
+    assert [r["transaction_id"] for r in live.scan(spark, table).collect()] == [uid(1)]
+    live.replace_contents(spark, new, table, "rebuilt")
+    assert [r["transaction_id"] for r in live.scan(spark, table).collect()] == [uid(7)]
+
 
+def test_a_load_name_is_used_once(spark, scratch):
+    table = scratch + "/live"
+    live.create_empty(spark, table)
+    load(spark, _batch(spark, [ROW]), table, ["seq"], "l1")
+    with pytest.raises(live.LoadNameTakenError):
+        load(spark, _batch(spark, [(uid(8), *ROW[1:])]), table, ["seq"], "l1")
+    assert live.scan(spark, table).count() == 1
+    rows = live.scan(spark, table)
+    assert live.publish_load(spark, rows, table, "l1") == 1  # the same rows again change nothing
+    assert live.scan(spark, table).count() == 1
+
+
+def test_published_loads_are_id_sorted_and_leave_no_staging(spark, scratch):
     table = scratch + "/live"
     live.create_empty(spark, table)
     rows = [(uid(i), *ROW[1:]) for i in (5, 3, 9, 1, 7)]
     load(spark, _batch(spark, rows), table, ["seq"], "l1")
-    assert live.load_ids(spark, table) == ["l1"]
-    assert storage.list_names(spark, f"{table}/_staging") == []
-    parts = [n for n in storage.list_names(spark, f"{table}/load_id=l1") if n.endswith(".parquet")]
-    assert parts
-    seen = []
-    for name in parts:
-        ids = [r[0] for r in spark.read.parquet(f"{table}/load_id=l1/{name}").select("transaction_id").collect()]
-        assert ids == sorted(ids)
-        seen += ids
-    assert sorted(seen) == sorted(r[0] for r in rows)
+    folder = f"{table}/generation=0"
+    assert storage.list_names(spark, f"{folder}/_staging") == []
+    parts = [n for n in storage.list_names(spark, f"{folder}/load_id=l1") if n.endswith(".parquet")]
+    ids = [[r[0] for r in spark.read.parquet(f"{folder}/load_id=l1/{n}").select("transaction_id").collect()] for n in parts]
+    assert all(own == sorted(own) for own in ids)
+    assert sorted(sum(ids, [])) == sorted(r[0] for r in rows)

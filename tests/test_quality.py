@@ -6,55 +6,45 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerlake.operators.quality import rejection
+from ledgerlake.operators.quality import rejection, rejections_by_type
 from ledgerlake.operators.strict import checked_requests, strict_violations
 from ledgerlake.schema import TXN_SCHEMA
 from ledgerlake.sources.feeds import request_items
 from tests.warehouse import ts, uid
 
-AS_OF = ts("2024-01-01 12:00:00")
-# A made-up valid row; each case changes one or two values.
-BASE = dict(transaction_id="550e8400-e29b-41d4-a716-446655440000", timestamp=ts("2024-01-01 12:00:00"), user_id=1234,
-            merchant_id=567, amount=99.99, category="Food", country_code="MX", status="completed")
-
-
-def _type(spark, **changes):
-    row = {**BASE, **changes}
-    df = spark.createDataFrame([tuple(row[f.name] for f in TXN_SCHEMA.fields)], TXN_SCHEMA)
-    r = df.select(rejection(F.lit(AS_OF).cast("timestamp_ntz")).alias("r")).first()["r"]
-    return None if r is None else r["type"]
-
-
-@pytest.mark.parametrize(
-    "changes, expected",
-    [
-        ({}, None),
-        ({"amount": -50.0}, "amount_out_of_range"),
-        ({"amount": 5001.0}, "amount_out_of_range"),
-        ({"amount": 5000.0}, None),
-        ({"amount": 0.01}, None),
-        ({"amount": float("nan")}, "amount_out_of_range"),
-        ({"amount": float("inf")}, "amount_out_of_range"),
-        ({"category": "Gambling"}, "invalid_category"),
-        ({"category": "food"}, "invalid_category"),
-        ({"country_code": "ZZ"}, "invalid_country"),
-        ({"timestamp": ts("2024-01-01 15:00:00")}, "future_timestamp"),
-        ({"timestamp": ts("2024-01-01 12:30:00")}, None),
-        ({"timestamp": ts("2024-01-01 13:00:00")}, None),
-        ({"timestamp": ts("2024-01-01 13:00:01")}, "future_timestamp"),
-        ({"user_id": None}, "null_field"),
-        ({"transaction_id": "not-a-uuid"}, "invalid_transaction_id"),
-        ({"transaction_id": "timestamp"}, "invalid_transaction_id"),
-        ({"transaction_id": "550E8400-E29B-41D4-A716-446655440000"}, None),
-        ({"transaction_id": "550e8400-e29b-31d4-a716-446655440000"}, "invalid_transaction_id"),
-        ({"transaction_id": "bad", "amount": -1.0}, "invalid_transaction_id"),
-        ({"status": "refunded"}, None),
-        ({"status": None, "amount": -1.0}, "null_field"),
-    ],
-)
-def test_rule_chain(spark, changes, expected):
-    assert _type(spark, **changes) == expected
+CLOCK = ts("2025-12-10 18:45:00")
+# A valid row; each case breaks what its name says.
+VALID = {"transaction_id": "0b9d3c52-7e1f-4c6a-9d08-5f2e61a7b3c4", "timestamp": ts("2025-12-10 08:15:30"), "user_id": 41_000,
+         "merchant_id": 77, "amount": 18.4, "category": "Transport", "country_code": "UY", "status": "pending"}
+_ID = VALID["transaction_id"]
+
+RULES = {
+    "null_field": [{c: None} for c in VALID] + [{"status": None, "category": "Trips", "amount": -3.0}],
+    "invalid_transaction_id": [
+        {"transaction_id": v} for v in ("", _ID[:-1], _ID + "0", _ID.replace("-", ""), _ID.replace("-4c6a", "-1c6a"), _ID.replace("-9d08", "-7d08"), _ID.replace("0b", "0g"), _ID + "\n")
+    ] + [{"transaction_id": "x", "country_code": "QQ"}],
+    "amount_out_of_range": [{"amount": v} for v in (0.0, 0.009, 5000.01, -18.4, float("nan"), float("inf"), float("-inf"))] + [{"amount": 0.0, "category": "Trips"}],
+    "invalid_category": [{"category": v} for v in ("", "Trips", "TRANSPORT", "Transport ")] + [{"category": "Trips", "country_code": "QQ"}],
+    "invalid_country": [{"country_code": v} for v in ("QQ", "uy", "URY")] + [{"country_code": "QQ", "timestamp": ts("2027-01-01")}],
+    "future_timestamp": [{"timestamp": ts("2025-12-10 19:45:01")}, {"timestamp": ts("2027-01-01")}],
+    None: [{}, {"transaction_id": _ID.upper()}, {"amount": 0.01}, {"amount": 5000.0}, {"timestamp": ts("2025-12-10 19:45:00")},
+           {"timestamp": ts("1999-01-01")}, {"status": "anything"}, {"user_id": -1, "merchant_id": 10**6}],
+}
+
+
+def test_first_broken_rule_names_the_rejection(spark):
+    cases = [(kind or "valid", {**VALID, **change}) for kind, changes in RULES.items() for change in changes]
+    schema = T.StructType([T.StructField("expected", T.StringType()), *TXN_SCHEMA.fields])
+    rows = spark.createDataFrame([(kind, *(row[f.name] for f in TXN_SCHEMA.fields)) for kind, row in cases], schema)
+    found = F.coalesce(rejection(F.lit(CLOCK).cast("timestamp_ntz"))["type"], F.lit("valid"))
+    assert rows.withColumn("found", found).where("found <> expected").collect() == []
+
+
+def test_rejections_by_type_counts_only_what_occurs(spark):
+    rows = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "rejection_type string")
+    assert sorted(map(tuple, rejections_by_type(rows).collect())) == [("a", 2), ("b", 1)]
 
 
 def _requests(spark, bodies, service="api"):

@@ -36,6 +36,8 @@ REFERENCE_SQL = {
     "admin_search": users.ADMIN_SEARCH_SQL,
     "user_transactions_page": users.USER_TRANSACTIONS_PAGE_SQL,
     "user_stats": users.USER_STATS_SQL,
+    "user_failure_signals": users.USER_FAILURE_SIGNALS_SQL,
+    "merchant_failure_rates": analytics.MERCHANT_FAILURE_RATES_SQL,
 }
 # Reports whose row order is part of the result.
 ORDERED = {

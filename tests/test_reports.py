@@ -1,127 +1,186 @@
-"""Reports on small made-up tables: planted anomalies, ties, empty tables, parameters."""
+"""Reports against plain Python over a random table, and their edge cases."""
 
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from ledgerlake.operators import analytics, users
-from ledgerlake.schema import CATEGORIES, COUNTRIES, TXN_SCHEMA
-from tests.warehouse import ts
+from ledgerlake.operators import analytics, audit, users
+from ledgerlake.schema import CATEGORIES, COUNTRIES, STATUSES, TXN_SCHEMA
+from tests.warehouse import ts, uid
 
-AS_OF = dt.datetime(2025, 6, 30, 12, 0, 0)
+NEW_YEAR = dt.datetime(2026, 1, 1)
 
 
-@pytest.fixture(scope="module")
-def planted(spark):
-    # Made up: 200 history rows, one per day, plus 16 recent failures for users 7, 42 and 99.
+def _random_rows():
+    """A few users and merchants with many rows each; about a third of the payments fail."""
+    rng = random.Random(20)
     rows = []
-    for i in range(200):
-        rows.append((f"txn-{i:08d}", dt.datetime(2024, 1, 1) + dt.timedelta(days=i), 1 + i % 100, 1 + i % 50,
-                     round(10 + i * 1.5, 2), CATEGORIES[i % 10], COUNTRIES[i % 15], "completed"))
-    for user, n, step, merchant, amount, cat, country in [(7, 8, 3, 100, 99.99, "Retail", "MX"), (42, 6, 4, 200, 150.0, "Travel", "CO"), (99, 2, 5, 300, 50.0, "Food", "BR")]:
-        for k in range(n):
-            rows.append((f"fail-{user}-{k}", AS_OF - dt.timedelta(days=k * step), user, merchant, amount, cat, country, "failed"))
-    return spark.createDataFrame(rows, TXN_SCHEMA)
+    for n in range(900):
+        when = dt.datetime(2025, 10, 1) + dt.timedelta(seconds=rng.randrange(92 * 86_400))
+        amount = round(rng.uniform(0.01, 300), rng.choice([0, 2, 4]))
+        status = rng.choices(STATUSES, weights=[3 if s == "failed" else 4 for s in STATUSES])[0]
+        rows.append((uid(n), when, rng.choice([3, 3, 3, 8, 15, 20]), rng.randint(1, 6), amount, rng.choice(CATEGORIES[:3]), rng.choice(COUNTRIES[:4]), status))
+    return rows
 
 
-def test_summary_counts(planted):
-    s = analytics.analytics_summary(planted).first()
-    assert s["total_transactions"] == 216 and len(s["by_country"]) == 15 and len(s["by_category"]) == 10
-    counts = [c["total_transactions"] for c in s["by_country"]]
-    assert counts == sorted(counts, reverse=True)
+ROWS = _random_rows()
 
 
-@pytest.mark.parametrize("threshold, flagged", [(5, [7, 42]), (7, [7]), (10, [])])
-def test_anomaly_thresholds(planted, threshold, flagged):
-    got = analytics.failed_payment_anomalies(planted, AS_OF, threshold, 30).collect()
-    assert [r["user_id"] for r in got] == flagged
+@pytest.fixture(scope="module")
+def table(spark):
+    return spark.createDataFrame(ROWS, TXN_SCHEMA)
 
 
-def test_exact_threshold_not_flagged(planted):
-    assert [r["user_id"] for r in analytics.failed_payment_anomalies(planted, AS_OF, 6, 30).collect()] == [7]
+def _cents(amounts):
+    return float(sum(Decimal(repr(a)) for a in amounts).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
-def test_anomaly_arguments_checked(planted):
-    with pytest.raises(ValueError):
-        analytics.failed_payment_anomalies(planted, AS_OF, -1, 30)
-    with pytest.raises(ValueError):
-        analytics.failed_payment_anomalies(planted, AS_OF, 5, 366)
+def _commonest(values):
+    return min(Counter(values).items(), key=lambda item: (-item[1], item[0]))[0]
 
 
-def test_user_page_and_existence(planted):
-    assert users.user_transactions_page(planted, 7, 1, 20, date_from=AS_OF - dt.timedelta(days=30)).count() == 8
-    assert users.user_transactions_page(planted, 7, 5, 20).count() == 0
-    assert users.user_transactions_page(planted, 999999, 1, 20).count() == 0
-    got = {r["user_id"]: r["exists"] for r in users.user_exists(planted, [7, 999999, 7]).collect()}
-    assert got == {7: True, 999999: False}
-    with pytest.raises(ValueError):
-        users.user_transactions_page(planted, 7, 0, 20)
-    with pytest.raises(ValueError):
-        users.user_transactions_page(planted, 7, 1, 101)
+def test_summary_has_every_group_with_its_total(table):
+    got = analytics.analytics_summary(table).first()
+    assert (got["total_transactions"], got["total_amount"]) == (len(ROWS), _cents(r[4] for r in ROWS))
+    for key, place in (("by_country", 6), ("by_category", 5)):
+        assert [g["total_transactions"] for g in got[key]] == sorted(Counter(r[place] for r in ROWS).values(), reverse=True)
 
 
-def test_bare_date_to_includes_the_day(spark):
-    row = ("a" * 36, ts("2024-05-10 12:00:00"), 1, 1, 5.0, "Food", "MX", "completed")
-    df = spark.createDataFrame([row], TXN_SCHEMA)
-    assert users.user_transactions_page(df, 1, 1, 20, date_from="2024-05-10", date_to="2024-05-10").count() == 1
+def test_user_stats(table):
+    own = defaultdict(list)
+    for r in ROWS:
+        own[r[2]].append(r)
+    want = {u: (_cents(r[4] for r in rs), len(rs), _commonest(r[5] for r in rs), _commonest(r[6] for r in rs)) for u, rs in own.items()}
+    assert {r["user_id"]: tuple(r)[1:] for r in users.user_stats(table).collect()} == want
+    assert users.user_stats(table, 8).count() == 1
 
 
-def test_ties_resolve_to_lowest(spark):
-    # Made up: five rows of user 42 with the same timestamp, alternating status.
-    rows = [(f"id-{i}", ts("2024-01-01 10:00:00"), 42, 1, 100.0 + i, ["Food", "Travel"][i % 2], ["MX", "CO"][i % 2], ["completed", "failed"][i % 2]) for i in range(4)]
-    df = spark.createDataFrame(rows, TXN_SCHEMA)
-    s = users.user_stats(df).first()
-    assert (s["top_category"], s["top_country"], s["total_amount"], s["transaction_count"]) == ("Food", "CO", 406.0, 4)
-    latest = users.latest_user_transactions(df, 20).orderBy("rank").collect()
-    assert [r["transaction_id"] for r in latest] == ["id-0", "id-1", "id-2", "id-3"]
-
-
-def test_empty_table(spark):
-    empty = spark.createDataFrame([], TXN_SCHEMA)
-    s = analytics.analytics_summary(empty).first()
-    assert (s["total_transactions"], s["total_amount"], s["avg_amount"], s["by_country"], s["by_category"]) == (0, None, None, [], [])
-    t = analytics.summary_totals(empty).first()
-    assert (t["total_transactions"], t["total_amount"], t["avg_amount"]) == (0, None, None)
-    hours = analytics.failed_by_hour(empty).collect()
-    assert [r["hour"] for r in hours] == list(range(24)) and all(r["failed_count"] == 0 for r in hours)
+def test_user_stats_ties_go_to_the_lowest(spark):
+    rows = [(uid(i), ts("2025-05-05"), 1, 1, 1.0, c, k, "pending") for i, (c, k) in enumerate([("Travel", "PE"), ("Health", "UY"), ("Travel", "UY"), ("Health", "PE")])]
+    got = users.user_stats(spark.createDataFrame(rows, TXN_SCHEMA)).first()
+    assert (got["top_category"], got["top_country"]) == ("Health", "PE")
 
 
-def test_exact_sums_round_half_away(spark):
-    rows = [(f"id-{i}", ts("2024-01-01 10:00:00"), 1, 1, v, "Food", "MX", "completed") for i, v in enumerate([0.005, 0.0, 1.0])]
-    t = analytics.summary_totals(spark.createDataFrame(rows, TXN_SCHEMA)).first()
-    assert t["total_amount"] == 1.01 and t["avg_amount"] == 0.3350
+@pytest.mark.parametrize("days, threshold", [(30, 5), (7, 0), (92, 60)])
+def test_users_with_many_recent_failures(table, days, threshold):
+    counts = Counter(r[2] for r in ROWS if r[7] == "failed" and r[1] >= NEW_YEAR - dt.timedelta(days=days))
+    want = sorted(((-n, u) for u, n in counts.items() if n > threshold))
+    assert [(-r["failed_count"], r["user_id"]) for r in analytics.failed_payment_anomalies(table, NEW_YEAR, threshold, days).collect()] == want
 
 
-def test_top_merchants_arguments(planted):
+@pytest.mark.parametrize("threshold, days", [(-1, 30), (5, 0), (5, 366), (2.5, 30)])
+def test_anomaly_arguments_are_checked(table, threshold, days):
     with pytest.raises(ValueError):
-        analytics.top_merchants(planted, limit=0)
-    with pytest.raises(ValueError):
-        analytics.top_merchants(planted, limit=101)
-    mx = analytics.top_merchants(planted, limit=100, country=" mx ").collect()
-    assert [r["rank"] for r in mx] == list(range(1, len(mx) + 1))
-    assert analytics.top_merchants(planted, limit=100, country="").count() == 53
-
-
-def test_attach_group_average(planted):
-    winners = analytics.top_category_per_country(planted).select("country_code", "category")
-    joined = {(r["country_code"], r["category"]): r["avg_amount"] for r in analytics.attach_group_average(winners, planted, ["country_code", "category"]).collect()}
-    direct = {(r["country_code"], r["category"]): r["avg_amount"] for r in analytics.top_category_per_country(planted).collect()}
-    assert joined == direct
-
-
-def test_lookup_by_list_matches_lookup_by_table(spark, planted):
-    ids = ["txn-00000003", "fail-7-2", "txn-00000003", "TXN-00000003", "missing", "txn-00000199"]
-    by_list = sorted(users.lookup_transactions(planted, ids).collect())
-    table = spark.createDataFrame([(i,) for i in ids], "transaction_id string")
-    by_table = sorted(users.lookup_transactions(planted, table).collect())
-    assert by_list == by_table
-    assert [r["transaction_id"] for r in by_list] == ["fail-7-2", "txn-00000003", "txn-00000199"]
-    assert users.lookup_transactions(planted, []).count() == 0
-
-
-def test_long_id_list_takes_the_join(spark, planted, monkeypatch):
-    monkeypatch.setattr(users, "INLINE_ID_LIMIT", 2)
-    got = users.lookup_transactions(planted, ["txn-00000001", "txn-00000002", "nope", "txn-00000001"])
-    assert sorted(r["transaction_id"] for r in got.collect()) == ["txn-00000001", "txn-00000002"]
+        analytics.failed_payment_anomalies(table, NEW_YEAR, threshold, days)
+
+
+def test_merchant_failure_rates(table):
+    pairs = defaultdict(list)
+    for r in ROWS:
+        pairs[r[3], r[6]].append(r[7] == "failed")
+    got = {(r[0], r[1]): tuple(r)[2:] for r in analytics.merchant_failure_rates(table).collect()}
+    assert got == {k: (len(v), sum(v), sum(v) / len(v)) for k, v in pairs.items()}
+
+
+def test_user_failure_signals(table):
+    start, want = NEW_YEAR - dt.timedelta(days=30), {}
+    for user in {r[2] for r in ROWS}:
+        own = [r for r in ROWS if r[2] == user]
+        recent, earlier = [r for r in own if r[1] >= start], [r for r in own if r[1] < start]
+        failed = [r for r in recent if r[7] == "failed"]
+        top = _commonest(r[3] for r in failed)
+        burst = max(sum(a[1] <= b[1] <= a[1] + dt.timedelta(hours=24) for b in failed) for a in failed)
+        normal = sum(r[7] == "failed" for r in earlier) / len(earlier)
+        want[user] = (len(failed), len(failed) / len(recent), normal, top, sum(r[3] == top for r in failed) / len(failed), burst)
+    assert {r["user_id"]: tuple(r)[1:] for r in users.user_failure_signals(table, NEW_YEAR).collect()} == want
+
+
+def test_every_row_beside_its_group_average(table):
+    groups = defaultdict(list)
+    for r in ROWS:
+        groups[r[6], r[5]].append(r[4])
+    got = analytics.attach_group_average(table, table, ["country_code", "category"]).collect()
+    assert len(got) == len(ROWS)
+    for r in got:
+        own = groups[r["country_code"], r["category"]]
+        assert r["avg_amount"] == pytest.approx(sum(own) / len(own))
+
+
+def test_pages_of_one_user(table):
+    own = sorted((r for r in ROWS if r[2] == 15), key=lambda r: (-r[1].timestamp(), r[0]))
+    page = users.user_transactions_page(table, 15, 2, 25)
+    assert sorted(r["transaction_id"] for r in page.collect()) == sorted(r[0] for r in own[25:50])
+    assert users.user_transactions_page(table, 15, 1000, 25).count() == users.user_transactions_page(table, 4, 1, 25).count() == 0
+    for number, size in ((0, 20), (1, 0), (1, 101)):
+        with pytest.raises(ValueError):
+            users.user_transactions_page(table, 15, number, size)
+
+
+def test_a_bare_end_date_includes_its_day(spark):
+    rows = [(uid(i), ts(f"2025-07-0{i} 23:59:59"), 1, 1, 5.0, "Food", "CL", "completed") for i in (1, 2, 3)]
+    page = users.user_transactions_page(spark.createDataFrame(rows, TXN_SCHEMA), 1, 1, 20, date_from="2025-07-02", date_to="2025-07-02")
+    assert [r["transaction_id"] for r in page.collect()] == [uid(2)]
+
+
+def test_lookups_by_id_list_and_table_agree(spark, table):
+    ids = [uid(4), uid(700), uid(4), uid(4).upper().replace("0", "O"), "unknown"]
+    by_table = users.lookup_transactions(table, spark.createDataFrame([(i,) for i in ids], "transaction_id string"))
+    by_list = users.lookup_transactions(table, ids)
+    one_by_one = [r for i in dict.fromkeys(ids) for r in users.lookup_transactions(table, i).collect()]
+    assert sorted(by_list.collect()) == sorted(by_table.collect()) == sorted(one_by_one)
+    assert [r["transaction_id"] for r in one_by_one] == [uid(4), uid(700)]
+    assert users.lookup_transactions(table, []).count() == 0
+    assert {r["user_id"]: r["exists"] for r in users.user_exists(table, [8, 9, 8]).collect()} == {8: True, 9: False}
+
+
+def test_top_merchants(table):
+    totals = defaultdict(list)
+    for r in ROWS:
+        if r[6] == COUNTRIES[1]:
+            totals[r[3]].append(r[4])
+    want = sorted(((-_cents(v), m) for m, v in totals.items()))[:4]
+    got = analytics.top_merchants(table, limit=4, country=f" {COUNTRIES[1].lower()} ").collect()
+    assert [(-r["total_amount"], r["merchant_id"]) for r in got] == want
+    for limit in (0, 101):
+        with pytest.raises(ValueError):
+            analytics.top_merchants(table, limit=limit)
+
+
+def test_an_empty_table(spark):
+    empty = spark.createDataFrame([], TXN_SCHEMA)
+    s = analytics.analytics_summary(empty).first()
+    assert (s["total_transactions"], s["total_amount"], s["avg_amount"], s["by_country"], s["by_category"]) == (0, None, None, [], [])
+    assert tuple(analytics.summary_totals(empty).first())[:3] == (0, None, None)
+    assert [(r["hour"], r["failed_count"]) for r in analytics.failed_by_hour(empty).collect()] == [(h, 0) for h in range(24)]
+    assert users.user_stats(empty).count() == users.user_failure_signals(empty, NEW_YEAR).count() == 0
+
+
+def test_audit_names_each_broken_expectation(spark):
+    good = [(uid(i), ts("2025-02-02"), 1 + i, 1, 5.0, "Food", "MX", "failed" if i < 10 else "pending" if i < 15 else "completed") for i in range(100)]
+
+    def broken(rows):
+        return {r["check"] for r in audit.data_audit(spark.createDataFrame(rows, TXN_SCHEMA)).collect() if not r["passed"]}
+
+    assert broken(good) == set()
+    assert broken([*good, good[-1]]) == {"row_count", "unique_ids"}
+    changes = {2: (50_001, "user_id_range"), 3: (0, "merchant_id_range"), 4: (5000.01, "amount_range"), 5: ("food", "category_domain"), 6: (None, "country_domain"), 7: ("Failed", "status_domain")}
+    for place, (value, check) in changes.items():
+        odd = list(good[-1])
+        odd[place] = value
+        assert broken([*good[:-1], tuple(odd)]) == {check}
+    assert broken([(*r[:7], "completed") for r in good]) == {"completed_share", "failed_share", "pending_share"}
+
+
+def test_comparison_counts_planted_differences(spark):
+    schema = "k string, n bigint, x double"
+    a = spark.createDataFrame([("a", 1, 1.0), ("b", 2, 2.0), ("c", None, float("nan")), (None, 4, 4.0), ("only a", 5, 5.0)], schema)
+    b = spark.createDataFrame([("a", 1, 1.0 + 1e-7), ("b", 3, 2.5), ("c", None, float("nan")), (None, 4, None), ("only b", 5, 5.0), ("b2", 1, 1.0)], schema)
+    got = {r["column_name"]: tuple(r)[1:] for r in audit.compare_tables(a, b, ["k"]).collect()}
+    assert got == {"k": (1, 2, 0, None), "n": (1, 2, 1, None), "x": (1, 2, 2, 0.5)}
+    without = {r["column_name"]: r["mismatches"] for r in audit.compare_tables(a, b.drop("n"), ["k"]).collect()}
+    assert without == {"k": 0, "n": None, "x": 2}
