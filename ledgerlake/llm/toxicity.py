@@ -118,31 +118,41 @@ def _fit(signs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def train(labelled: DataFrame, per_label: int = TRAINING_TEXTS) -> dict:
-    """A model from ``text`` and ``toxic`` (0 or 1) columns: both dictionaries' material, and the
-    weights that turn the number of windows at each saving into a score.
+def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[pd.DataFrame, dict[int, float]]:
+    """Texts with their labels, and the share of each label's rows that was taken.
 
-    It learns from about ``per_label`` texts of either kind, chosen by a hash of the text and never
-    more than twice as many in all. The scores keep the input's share of toxic texts.
+    Labels are drawn first, by a hash of the id and never more than four times ``per_label``, so the
+    texts are picked without moving the others.
     """
-    rows = labelled.select("text", "toxic").filter("text is not null and toxic in (0, 1)")
-    counts = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    share = {k: min(1.0, per_label / n) for k, n in counts.items()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
-    chosen = rows.filter(draw < F.when(F.col("toxic") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0)))
-    sample = chosen.select(F.substring("text", 1, TRAINING_CHARS).alias("text"), "toxic", draw.alias("draw")).limit(4 * per_label).toPandas()
-    sample = sample.sort_values(["draw", "text", "toxic"])
-    texts, labels = sample["text"].tolist(), sample["toxic"].tolist()
+    known = labels.select("doc_id", "toxic").filter("doc_id is not null and toxic in (0, 1)")
+    share = {r.toxic: min(1.0, per_label / r["count"]) for r in known.groupBy("toxic").count().collect()}
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    taken = F.when(F.col("toxic") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0))
+    drawn = known.withColumn("draw", draw).filter(F.col("draw") < taken).limit(4 * per_label)
+    texts = docs.select("doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text")).filter("text is not null")
+    found = texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic", "draw").limit(4 * per_label).toPandas()
+    return found.sort_values(["draw", "text", "toxic"]), share
+
+
+def train(docs: DataFrame, labels: DataFrame, per_label: int = TRAINING_TEXTS) -> dict:
+    """A model from the texts that ``labels`` marks (``toxic`` 0 or 1): both dictionaries' material,
+    and the weights that turn the number of windows at each saving into a score.
+
+    It learns from about ``per_label`` texts of either kind. Scores keep the share of toxic texts
+    that the labels have.
+    """
+    sample, share = _sample(docs, labels, per_label)
+    texts, toxic = sample["text"].tolist(), sample["toxic"].tolist()
     # Two thirds make the dictionaries, the rest calibrates them.
     material = [i for i in range(len(texts)) if i % 3]
     model = {
-        "ordinary": _ordinary_dictionary([texts[i] for i in material if not labels[i]]),
-        "toxic": _toxic_wording([texts[i] for i in material], [labels[i] for i in material]),
+        "ordinary": _ordinary_dictionary([texts[i] for i in material if not toxic[i]]),
+        "toxic": _toxic_wording([texts[i] for i in material], [toxic[i] for i in material]),
         "weights": [-5.0] + [0.0] * len(SAVINGS),
     }
-    if len(counts) == 2 and len(texts) >= 6:
+    if len(set(toxic[::3])) == 2:
         classifier = _classifier(model["ordinary"], model["toxic"])
-        weights = _fit(np.array([classifier.signs(t) for t in texts[::3]]), np.array(labels[::3]))
+        weights = _fit(np.array([classifier.signs(t) for t in texts[::3]]), np.array(toxic[::3]))
         # The sample may hold a larger share of the toxic texts than of the others.
         weights[0] += np.log(share[0] / share[1])
         model["weights"] = weights.tolist()
@@ -180,7 +190,7 @@ def score(docs: DataFrame, labels: DataFrame, per_label: int = TRAINING_TEXTS) -
     the text alone. Without labels of both kinds every score is low.
     """
     known = labels.select("doc_id", "toxic").filter(~held_out(labels["doc_id"]))
-    model = train(docs.select("doc_id", "text").join(known, "doc_id"), per_label)
+    model = train(docs, known, per_label)
     rows = docs.select("doc_id", held_out(docs["doc_id"]).alias("held_out"), toxicity(docs["text"], model).alias("score"))
     return rows.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
