@@ -150,7 +150,8 @@ def _sort_pass(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     Of ranges with equal bytes one goes on, to be compared with others that share some bytes.
     """
     spark = ranges.sparkSession
-    shared = ranges.groupBy("shared").agg(F.count("*").alias("n")).filter("n > 1").select("shared")
+    # Both sides of these joins are written tables, so Spark can split the rows of a frequent string.
+    shared = stage(spark, ranges.groupBy("shared").agg(F.count("*").alias("n")).filter("n > 1").select("shared"), "shared-bytes")
     ranges = stage(spark, ranges.join(shared, "shared", "left_semi"), "shared-ranges")
     same = stage(spark, ranges.groupBy("shared", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*DOCUMENT, *RANGE)).alias("one")), "equal-ranges")
     repeated = ranges.join(same.filter("n > 1").select("shared", "whole"), ["shared", "whole"], "left_semi")
@@ -181,7 +182,7 @@ def repeated_windows(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
         parts = pieces.join(part, inside).select(*DOCUMENT, F.col("from").alias("start"), F.col("many").alias("windows"), "anchor", data.alias("data"))
         single = stage(spark, _smaller(parts, length, 1), "windows")
         twice = single.groupBy("shared", "whole").agg(F.count("*").alias("n")).filter("n > 1").select("shared", "whole")
-        found.append(single.join(twice, ["shared", "whole"], "left_semi").select(*DOCUMENT, *RANGE))
+        found.append(single.join(stage(spark, twice, "repeated-bytes"), ["shared", "whole"], "left_semi").select(*DOCUMENT, *RANGE))
     return stage(spark, found[0].unionByName(found[1]).unionByName(found[-1]).drop("anchor"), "repeated-windows")
 
 
