@@ -178,8 +178,8 @@ def identified_documents(docs: DataFrame, least_score: float = 0.5) -> DataFrame
     ``least_score``, such as texts of several languages or of none that was learned.
     """
     network = train(docs.filter(~held_out(docs["doc_id"])))
-    found = docs.withColumn("_language", predicted(docs["text"], network))
-    return found.filter((F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= least_score)).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), predicted(docs["text"], network).alias("language"))
+    return found.filter((F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.score") >= least_score)).select("doc.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,9 +32,9 @@ def pick_rows(docs: DataFrame, picked: DataFrame) -> DataFrame:
     ``picked`` has columns ``doc_id``, ``row_key`` (see :func:`row_key`) and ``copies``; rows of it
     with the same id and key add up, and repeated rows of ``docs`` count as one.
     """
-    keys = [F.coalesce("doc_id", F.lit(0)).alias("_picked_id"), F.col("row_key").alias("_picked_key")]
-    picked = picked.groupBy(*keys).agg(F.sum("copies").cast("int").alias("_copies")).filter("_copies > 0")
-    keyed = docs.withColumns({"_id": F.coalesce(docs["doc_id"], F.lit(0)), "_key": row_key(docs)})
-    found = keyed.join(picked, (F.col("_id") == F.col("_picked_id")) & (F.col("_key") == F.col("_picked_key")))
-    one = found.dropDuplicates(["_id", "_key"])
-    return one.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    keys = [F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("row_key").alias("key")]
+    picked = picked.groupBy(*keys).agg(F.sum("copies").cast("int").alias("copies")).filter("copies > 0")
+    # The document travels as one column, so that its own columns may have any names.
+    keyed = docs.select(F.struct("*").alias("doc"), F.coalesce("doc_id", F.lit(0)).alias("id"), row_key(docs).alias("key"))
+    one = keyed.join(picked, ["id", "key"]).dropDuplicates(["id", "key"])
+    return one.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
