@@ -69,6 +69,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        # A reader that allows line breaks in fields takes each file in one task.
+        .option("maxRecordsPerFile", 1_000_000)
         .csv(path)
     )
 

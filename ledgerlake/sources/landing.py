@@ -1,8 +1,9 @@
 """Files that land in a folder: uploaded CSV files and JSON batches, read whole with their arrival.
 
 A file's place names its kind, the microsecond it arrived and its id:
-``<folder>/kind=csv/arrived_us=1764583200000000/source_id=17/<any name>``. Each file is one record,
-so a file without lines is seen too; it must fit a task's memory, as uploads and batches do.
+``<folder>/kind=csv/arrived_us=1764583200000000/source_id=17/<any name>``. Each file is one record and
+must fit a task's memory, as uploads and batches do. Spark passes over files of no bytes at all, so
+whoever lands an upload without lines writes a line feed.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FORMAT = "binaryFile"
+# Spark's source of whole files; the folders' names are read from the path, not as partitions.
+FORMAT, OPTIONS = "binaryFile", {"recursiveFileLookup": "true"}
+SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PLACE = r"/kind=(csv|json)/arrived_us=([0-9]+)/source_id=([0-9]+)/[^/]+$"
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in the folder, see :func:`landed_files`."""
-    return landed_files(spark.read.format(FORMAT).load(folder))
+    return landed_files(spark.read.format(FORMAT).options(**OPTIONS).load(folder))
 
 
 def landed_files(found: DataFrame) -> DataFrame:

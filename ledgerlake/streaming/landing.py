@@ -34,5 +34,5 @@ def start_landing_stream(
         report = ingest_landed(spark, landing.landed_files(found), table, outputs, int(epoch), name, before_publish)
         report.write.mode("overwrite").parquet(f"{reports}/epoch={epoch}")
 
-    files = spark.readStream.format(landing.FORMAT).load(folder)
+    files = spark.readStream.format(landing.FORMAT).schema(landing.SCHEMA).options(**landing.OPTIONS).load(folder)
     return files.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
