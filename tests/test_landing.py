@@ -55,7 +55,11 @@ def test_stream_of_files_survives_a_stop(spark, scratch, tmp_path):
     live.create_empty(spark, table)
 
     def run(stop=None):
-        start_landing_stream(spark, str(tmp_path), table, scratch + "/out", scratch + "/reports", scratch + "/checkpoint", stop).awaitTermination()
+        query = start_landing_stream(spark, str(tmp_path), table, scratch + "/out", scratch + "/reports", scratch + "/checkpoint", stop)
+        try:
+            assert query.awaitTermination(120)
+        finally:
+            query.stop()
 
     def stop(load):
         raise RuntimeError("stopped")
