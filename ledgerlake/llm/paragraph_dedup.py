@@ -6,9 +6,9 @@ Equal paragraphs form one group. Groups that share a band of MinHash values are
 exact Jaccard similarity of their word shingles, and linked groups are clustered by connected
 components. Of each cluster one occurrence stays.
 
-A band may be shared by any number of variants of a passage. Each is compared with two of them, the
-most frequent one and the one with the smallest hash, not with all others; with several bands, that
-makes a handful of partners for each, and a passage's variants meet in its most frequent form.
+A band may be shared by any number of variants of a passage. Each is compared first with two of
+them, the most frequent one and the one with the smallest hash. Variants that this leaves in
+different clusters are then compared with each other.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_digest, xxh64_intdigest
@@ -38,7 +38,7 @@ LEAST_WORDS = 25
 GAP = 60
 _BREAK = re.compile(r"\s*\n\s*|(?<=[.!?]) +")
 PLACE = ("doc_id", "row_key", "start", "end")
-PARAGRAPHS = "doc_id bigint, row_key bigint, start int, end int, words int, node bigint, bands array<bigint>"
+PARAGRAPHS = "doc_id bigint, row_key bigint, start int, end int, words int, node bigint, shingles int, sketch bigint, bands array<bigint>"
 _FACTORS = np.random.default_rng(3).integers(1, 1 << 62, (2, BANDS * BAND_VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -57,9 +57,18 @@ def _shingles(words: list[str]) -> set[bytes]:
     return {xxh64_digest(" ".join(words[i : i + SHINGLE_WORDS]).encode()) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))}
 
 
-def band_keys(words: list[str]) -> np.ndarray:
-    """One number for each band of MinHash values of the words' shingles."""
-    hashes = np.frombuffer(b"".join(_shingles(words)), np.uint64)[:, None]
+def sketch(shingles: set[bytes]) -> int:
+    """A bit for each of 64 classes of shingles, set if their number is odd. Sets that differ in some
+    shingles differ in so many bits at most."""
+    bits = 0
+    for shingle in shingles:
+        bits ^= 1 << (shingle[0] & 63)
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def band_keys(shingles: set[bytes]) -> np.ndarray:
+    """One number for each band of the shingles' MinHash values."""
+    hashes = np.frombuffer(b"".join(shingles), np.uint64)[:, None]
     mixed = hashes * _FACTORS[0]
     least = ((mixed ^ (mixed >> np.uint64(29))) * _FACTORS[1]).min(axis=0).reshape(BANDS, BAND_VALUES)
     return (least * _FACTORS[0][:BAND_VALUES] + np.arange(BANDS, dtype=np.uint64)[:, None]).sum(axis=1, dtype=np.uint64).view(np.int64)
@@ -75,7 +84,7 @@ def _paragraphs(docs: DataFrame, similarity: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, starts, ends, sizes, nodes, bands = [], [], [], [], [], []
+            rows, starts, ends, sizes, nodes, counts, sketches, bands = [], [], [], [], [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 for start, end in cut(text):
                     words = text[start:end].lower().split()
@@ -85,21 +94,23 @@ def _paragraphs(docs: DataFrame, similarity: float) -> DataFrame:
                         ends.append(end)
                         sizes.append(len(words))
                         nodes.append(xxh64_intdigest(" ".join(words).encode()))
-                        bands.append(band_keys(words) if len(words) >= fewest else None)
+                        shingles = _shingles(words) if len(words) >= fewest else set()
+                        counts.append(len(shingles))
+                        sketches.append(sketch(shingles))
+                        bands.append(band_keys(shingles) if shingles else None)
             ids = [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "row_key")]
             numbers = [pa.array(x, pa.int32()) for x in (starts, ends, sizes)]
             node = pa.array(np.array(nodes, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([*ids, *numbers, node, pa.array(bands, pa.list_(pa.int64()))], names=[*PLACE, "words", "node", "bands"])
+            marks = [pa.array(counts, pa.int32()), pa.array(sketches, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*ids, *numbers, node, *marks], names=[*PLACE, "words", "node", "shingles", "sketch", "bands"])
 
     return docs.select("doc_id", row_key(docs).alias("row_key"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, PARAGRAPHS)
 
 
-def _candidates(groups: DataFrame) -> DataFrame:
-    """Pairs of groups that share a band, each with the band's most frequent and its least one."""
-    banded = groups.filter("bands is not null").select("node", "n", F.explode("bands").alias("band"))
-    centres = banded.groupBy("band").agg(F.max(F.struct("n", "node"))["node"].alias("often"), F.min("node").alias("least"), F.max("node").alias("most"))
-    pairs = banded.join(centres.filter("least < most"), "band").select("node", F.explode(F.array("often", "least")).alias("centre"))
-    return pairs.filter("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+def _near(a: str, b: str, similarity: float) -> Column:
+    """Whether the sketches of two different groups allow the ``similarity``."""
+    most = (F.col(f"{a}.shingles") + F.col(f"{b}.shingles")) * ((1 - similarity) / (1 + similarity)) + 1e-9
+    return (F.col(f"{a}.node") != F.col(f"{b}.node")) & (F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch"))) <= most)
 
 
 @F.pandas_udf(T.DoubleType())
@@ -109,10 +120,10 @@ def _jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([len(x & y) / len(x | y) for x, y in sets], dtype=float)
 
 
-def _similar(docs: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """The candidate pairs that have at least the ``similarity``."""
+def _similar(docs: DataFrame, groups: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` that have at least the ``similarity``."""
     spark = docs.sparkSession
-    pairs = stage(spark, _candidates(groups), "paragraph-pairs")
+    pairs = stage(spark, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "paragraph-pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     places = groups.join(nodes, "node", "left_semi").select("node", "first.*")
     wanted = places.groupBy(F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("row_key").alias("key")).agg(F.collect_list(F.struct("node", "start", "end")).alias("parts"))
@@ -123,7 +134,26 @@ def _similar(docs: DataFrame, groups: DataFrame, similarity: float) -> DataFrame
     paragraph = F.substring("text", F.col("p.start") + 1, F.col("p.end") - F.col("p.start"))
     paragraphs = stage(spark, found.select("p.node", paragraph.alias("paragraph")), "paragraph-texts")
     both = pairs.join(paragraphs.toDF("a", "text_a"), "a").join(paragraphs.toDF("b", "text_b"), "b")
-    return both.filter(_jaccard("text_a", "text_b") >= similarity).select("a", "b")
+    return stage(spark, both.filter(_jaccard("text_a", "text_b") >= similarity).select("a", "b"), "similar-paragraphs")
+
+
+def _linked(docs: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Every group that is linked to others, with the root of its component."""
+    spark = docs.sparkSession
+    member = F.struct("node", "shingles", "sketch")
+    banded = groups.filter("bands is not null").select("n", member.alias("x"), F.explode("bands").alias("band"))
+    centres = banded.groupBy("band").agg(F.max(F.struct("n", "x"))["x"].alias("often"), F.min("x").alias("least"), F.max("x").alias("most"))
+    centres = centres.filter("least.node < most.node").select("band", "often", "least")
+    shared = stage(spark, banded.join(centres, "band").select("band", "x", "often", "least"), "shared-bands")
+    stars = shared.select("x", F.explode(F.array("often", "least")).alias("y")).filter(_near("x", "y", similarity))
+    ends = F.col("x.node").alias("a"), F.col("y.node").alias("b")
+    links = _similar(docs, groups, stars.select(*ends), similarity)
+    roots = components(links)
+    rooted = shared.select("band", "x.*").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = stage(spark, rooted, "rooted-bands")
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root")) & _near("x", "y", similarity)
+    rest = rooted.alias("x").join(rooted.alias("y"), apart).select(*ends)
+    return components(links.union(_similar(docs, groups, rest, similarity)))
 
 
 def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -137,8 +167,8 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, least_wor
     spark = docs.sparkSession
     paragraphs = stage(spark, _paragraphs(docs, similarity), "paragraphs")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *PLACE)).alias("first")
-    groups = stage(spark, paragraphs.groupBy("node").agg(F.count("*").alias("n"), first, F.any_value("bands").alias("bands")), "paragraph-groups")
-    roots = components(_similar(docs, groups, similarity))
+    groups = stage(spark, paragraphs.groupBy("node").agg(F.count("*").alias("n"), first, *(F.any_value(c).alias(c) for c in ("shingles", "sketch", "bands"))), "paragraph-groups")
+    roots = _linked(docs, groups, similarity)
     linked = groups.select("node", "n", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = linked.groupBy("root").agg(F.min("first").alias("stays"), F.sum("n").alias("n")).filter("n > 1").select("root", "stays")
     clusters = stage(spark, linked.select("node", "root").join(several, "root").select("node", "stays"), "paragraph-clusters")

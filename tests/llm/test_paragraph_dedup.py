@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ledgerlake.llm import paragraph_dedup
 
@@ -42,9 +43,27 @@ def test_similar_paragraphs_share_a_band():
         other = [*words[:50], "new", "newer", *words[52:]]
         similarity = len(paragraph_dedup._shingles(words) & paragraph_dedup._shingles(other)) / len(paragraph_dedup._shingles(words) | paragraph_dedup._shingles(other))
         assert 0.85 < similarity < 0.95
-        met += bool(set(paragraph_dedup.band_keys(words)) & set(paragraph_dedup.band_keys(other)))
+        met += bool(set(paragraph_dedup.band_keys(paragraph_dedup._shingles(words))) & set(paragraph_dedup.band_keys(paragraph_dedup._shingles(other))))
     assert met > 295
 
 
+def test_variants_far_from_the_most_frequent_one_are_linked(spark, documents):
+    keys = lambda words: set(paragraph_dedup.band_keys(paragraph_dedup._shingles(words)).tolist())
+    number = lambda words: xxh64_intdigest(" ".join(words).encode()) ^ 1 << 63
+    rows = []
+    for family in range(400):
+        base = [f"f{family}w{i}" for i in range(120)]
+        # Three changed words make two variants too different from the base, but not from each other.
+        far = [f"{w}x" if i % 40 == 20 else w for i, w in enumerate(base)]
+        other = [*far[:40], "other", *far[41:]]
+        # Only families whose variants share no band without the base, which is its centre in both ways.
+        if keys(far) & keys(other) and keys(far) & keys(other) <= keys(base) and number(base) < min(number(far), number(other)):
+            rows += [" ".join(words) for words in (base, base, base, far, other)]
+    assert len(rows) > 20
+    docs = documents(list(enumerate(rows)))
+    gone = {r.doc_id for r in paragraph_dedup.repeated_passages(docs).filter("removed").collect()}
+    assert gone == {i for i in range(len(rows)) if i % 5 in (1, 2, 4)}
+
+
 def test_empty_table(spark, documents):
     assert paragraph_dedup.passages_by_document(documents([])).count() == 0
