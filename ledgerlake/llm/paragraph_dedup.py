@@ -2,6 +2,8 @@
 
 Texts are cut at line breaks, and long lines also at some of their sentence ends. Which ones
 depends on the characters just before them, so a passage is cut alike whatever text surrounds it.
+Every sentence of such a paragraph is also looked up on its own: paragraphs find long passages with
+small changes, sentences find short ones inside other text.
 Equal paragraphs form one group. Groups that share a band of MinHash values are compared by the
 exact Jaccard similarity of their word shingles, and linked groups are clustered by connected
 components. Of each cluster one occurrence stays.
@@ -34,23 +36,37 @@ SHINGLE_WORDS = 5
 BANDS, BAND_VALUES = 6, 2
 # A removed stretch of text has at least so many words; shorter repeats are common phrases.
 LEAST_WORDS = 25
-# Characters that may lie between two repeated paragraphs of one stretch.
+# Characters that may lie between two repeated sentences of one stretch.
 GAP = 60
 _BREAK = re.compile(r"\s*\n\s*|(?<=[.!?]) +")
 PLACE = ("doc_id", "row_key", "start", "end")
-PARAGRAPHS = "doc_id bigint, row_key bigint, start int, end int, words int, node bigint, shingles int, sketch bigint, bands array<bigint>"
+PARAGRAPHS = "doc_id bigint, row_key bigint, start int, end int, words int, node bigint, shingles int, sketch bigint, bands array<bigint>, parts array<struct<start: int, end: int, words: int>>"
+PARTS = pa.list_(pa.struct([(c, pa.int32()) for c in ("start", "end", "words")]))
 _FACTORS = np.random.default_rng(3).integers(1, 1 << 62, (2, BANDS * BAND_VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def cut(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each paragraph."""
-    start = 0
+def cut(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Start and end of each sentence, by paragraph."""
+    sentences, start = [], 0
     for found in _BREAK.finditer(text):
         at = found.start()
+        sentences.append((start, at))
+        start = found.end()
         if "\n" in found.group() or xxh64_intdigest(text[max(0, at - 12) : at].encode()) % 2:
-            yield start, at
-            start = found.end()
-    yield start, len(text)
+            yield sentences
+            sentences = []
+    yield [*sentences, (start, len(text))]
+
+
+def _passages(text: str) -> Iterator[tuple[int, int, list[str], list[tuple[int, int, int]] | None]]:
+    """Start, end and words of each paragraph and of its sentences, if it has several. A paragraph
+    comes with its sentences' starts, ends and numbers of words."""
+    for sentences in cut(text):
+        own = [(start, end, words) for start, end in sentences if (words := text[start:end].lower().split())]
+        if len(own) > 1:
+            yield own[0][0], own[-1][1], [w for _, _, words in own for w in words], [(start, end, len(words)) for start, end, words in own]
+        for sentence in own:
+            yield *sentence, None
 
 
 def _shingles(words: list[str]) -> set[bytes]:
@@ -75,7 +91,7 @@ def band_keys(shingles: set[bytes]) -> np.ndarray:
 
 
 def _paragraphs(docs: DataFrame, similarity: float) -> DataFrame:
-    """Every paragraph of SHINGLE_WORDS words or more, with its hash and its bands.
+    """Every paragraph and sentence of SHINGLE_WORDS words or more, with its hash and its bands.
 
     Another text has another last or first shingle at least; a paragraph so short that this alone
     makes it too different has no bands.
@@ -84,10 +100,9 @@ def _paragraphs(docs: DataFrame, similarity: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, starts, ends, sizes, nodes, counts, sketches, bands = [], [], [], [], [], [], [], []
+            rows, starts, ends, sizes, nodes, counts, sketches, bands, parts = [], [], [], [], [], [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                for start, end in cut(text):
-                    words = text[start:end].lower().split()
+                for start, end, words, sentences in _passages(text):
                     if len(words) >= SHINGLE_WORDS:
                         rows.append(i)
                         starts.append(start)
@@ -95,14 +110,15 @@ def _paragraphs(docs: DataFrame, similarity: float) -> DataFrame:
                         sizes.append(len(words))
                         nodes.append(xxh64_intdigest(" ".join(words).encode()))
                         shingles = _shingles(words) if len(words) >= fewest else set()
+                        parts.append(sentences and [dict(zip(("start", "end", "words"), x)) for x in sentences])
                         counts.append(len(shingles))
                         sketches.append(sketch(shingles))
                         bands.append(band_keys(shingles) if shingles else None)
             ids = [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "row_key")]
             numbers = [pa.array(x, pa.int32()) for x in (starts, ends, sizes)]
             node = pa.array(np.array(nodes, np.uint64).view(np.int64))
-            marks = [pa.array(counts, pa.int32()), pa.array(sketches, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([*ids, *numbers, node, *marks], names=[*PLACE, "words", "node", "shingles", "sketch", "bands"])
+            marks = [pa.array(counts, pa.int32()), pa.array(sketches, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(parts, PARTS)]
+            yield pa.RecordBatch.from_arrays([*ids, *numbers, node, *marks], names=[*PLACE, "words", "node", "shingles", "sketch", "bands", "parts"])
 
     return docs.select("doc_id", row_key(docs).alias("row_key"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, PARAGRAPHS)
 
@@ -156,6 +172,13 @@ def _linked(docs: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     return components(links.union(_similar(docs, groups, rest, similarity)))
 
 
+def _overlap(a: str, b: str) -> Column:
+    """Whether two places share text, as a paragraph and its own sentence do."""
+    at = lambda place, c: F.col(f"{place}.{c}" if place else c)
+    same = at(a, "doc_id").eqNullSafe(at(b, "doc_id")) & (at(a, "row_key") == at(b, "row_key"))
+    return same & (at(a, "start") < at(b, "end")) & (at(a, "end") > at(b, "start"))
+
+
 def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
     """Stretches of text that occur elsewhere too, whole or nearly so.
 
@@ -166,23 +189,28 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, least_wor
     """
     spark = docs.sparkSession
     paragraphs = stage(spark, _paragraphs(docs, similarity), "paragraphs")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *PLACE)).alias("first")
-    groups = stage(spark, paragraphs.groupBy("node").agg(F.count("*").alias("n"), first, *(F.any_value(c).alias(c) for c in ("shingles", "sketch", "bands"))), "paragraph-groups")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), *PLACE)
+    first = F.min(place).alias("first")
+    groups = stage(spark, paragraphs.groupBy("node").agg(F.count("*").alias("n"), first, F.max(place).alias("last"), *(F.any_value(c).alias(c) for c in ("shingles", "sketch", "bands"))), "paragraph-groups")
     roots = _linked(docs, groups, similarity)
-    linked = groups.select("node", "n", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    several = linked.groupBy("root").agg(F.min("first").alias("stays"), F.sum("n").alias("n")).filter("n > 1").select("root", "stays")
+    linked = groups.select("node", "n", "first", "last").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    spans = linked.groupBy("root").agg(F.min("first").alias("stays"), F.max("last").alias("last"), F.max("n").alias("n"))
+    # A paragraph that resembles nothing but its own longest sentence does not repeat.
+    several = spans.filter((F.col("n") > 1) | ~_overlap("stays", "last")).select("root", "stays")
     clusters = stage(spark, linked.select("node", "root").join(several, "root").select("node", "stays"), "paragraph-clusters")
-    repeated = paragraphs.select(*PLACE, "words", "node").join(clusters, "node")
-    earlier = F.lit(False)
-    for c in PLACE:
-        earlier |= ~F.col(c).eqNullSafe(F.col(f"stays.{c}"))
-    # Repeated paragraphs that follow each other, and agree in whether they go, form one stretch.
+    repeated = paragraphs.select(*PLACE, "words", "node", "parts").join(clusters, "node")
+    whole = F.array(F.struct("start", "end", "words"))
+    found = repeated.select("doc_id", "row_key", (~_overlap("", "stays")).alias("removed"), F.col("stays.doc_id").alias("keep_id"), F.explode(F.coalesce("parts", whole)).alias("part"))
+    # A sentence goes if it repeats an earlier one, or stands in a paragraph that does.
+    ids = [F.collect_set(F.when(F.col("removed") == gone, F.col("keep_id"))) for gone in (True, False)]
+    marked = found.select("doc_id", "row_key", "part.*", "removed", "keep_id").groupBy(*PLACE, "words").agg(F.max("removed").alias("goes"), ids[0].alias("gone_ids"), ids[1].alias("own_ids"))
+    marked = marked.select(*PLACE, "words", F.col("goes").alias("removed"), F.when(F.col("goes"), F.col("gone_ids")).otherwise(F.col("own_ids")).alias("keep_ids"))
+    # Repeated sentences that follow each other, and agree in whether they go, form one stretch.
     own = Window.partitionBy("doc_id", "row_key").orderBy("start", "end")
-    marked = repeated.select(*PLACE, "words", earlier.alias("removed"), F.col("stays.doc_id").alias("keep_id")).distinct()
     fresh = F.coalesce((F.col("start") > F.lag("end").over(own) + GAP) | (F.col("removed") != F.lag("removed").over(own)), F.lit(True))
     numbered = marked.withColumn("fresh", fresh.cast("int")).withColumn("stretch", F.sum("fresh").over(own))
     stretches = numbered.groupBy("doc_id", "row_key", "stretch", "removed").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.collect_set("keep_id").alias("same_as")
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.array_distinct(F.flatten(F.collect_list("keep_ids"))).alias("same_as")
     )
     return stretches.filter(F.col("words") >= least_words).drop("stretch")
 

@@ -65,5 +65,16 @@ def test_variants_far_from_the_most_frequent_one_are_linked(spark, documents):
     assert gone == {i for i in range(len(rows)) if i % 5 in (1, 2, 4)}
 
 
+def test_short_passages_inside_lines_are_found_whole(spark, documents):
+    rng, rows, passages = random.Random(9), [], []
+    for _ in range(40):
+        passages.append(_sentences(rng, 6))  # 54 words
+        rows += [f"{_sentences(rng, 3)} {passages[-1]} {_sentences(rng, 3)}" for _ in range(2)]
+    # A paragraph is not a repeat of the sentence that makes up most of it.
+    rows.append(f"{_sentences(rng, 9).replace('.', '')}. Yes.")
+    found = paragraph_dedup.repeated_passages(documents(list(enumerate(rows)))).collect()
+    assert {(r.doc_id, r.removed, rows[r.doc_id][r.start : r.end]) for r in found} == {(i, i % 2 == 1, passages[i // 2]) for i in range(80)}
+
+
 def test_empty_table(spark, documents):
     assert paragraph_dedup.passages_by_document(documents([])).count() == 0
