@@ -93,10 +93,10 @@ def band_keys(shingles: set[bytes]) -> np.ndarray:
 def _paragraphs(docs: DataFrame, similarity: float) -> DataFrame:
     """Every paragraph and sentence of SHINGLE_WORDS words or more, with its hash and its bands.
 
-    Another text has another last or first shingle at least; a paragraph so short that this alone
-    makes it too different has no bands.
+    Another text has at least one shingle more or less, if a word is added at an edge; a paragraph so
+    short that this alone makes it too different has no bands.
     """
-    fewest = SHINGLE_WORDS - 1 + (1 + similarity) / (1 - similarity) - 1e-9
+    fewest = SHINGLE_WORDS - 1 + similarity / (1 - similarity) - 1e-9
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -76,5 +76,12 @@ def test_short_passages_inside_lines_are_found_whole(spark, documents):
     assert {(r.doc_id, r.removed, rows[r.doc_id][r.start : r.end]) for r in found} == {(i, i % 2 == 1, passages[i // 2]) for i in range(80)}
 
 
+def test_short_lines_with_a_word_more_are_linked(spark, documents):
+    lines = [[f"l{i}w{j}" for j in range(12)] for i in range(3)]
+    rows = ["\n".join(" ".join([*line, *more]) for line in lines) for more in ([], ["more"])]
+    found = paragraph_dedup.repeated_passages(documents(list(enumerate(rows)))).collect()
+    assert {(r.doc_id, r.removed, r.words) for r in found} == {(0, False, 36), (1, True, 39)}
+
+
 def test_empty_table(spark, documents):
     assert paragraph_dedup.passages_by_document(documents([])).count() == 0
