@@ -95,14 +95,18 @@ class LoadResult:
         return self.batch_rows - self.inserted
 
 
-def load(spark: SparkSession, valid: DataFrame, table: str, order: Sequence[str], load_id: str) -> LoadResult:
+def load(
+    spark: SparkSession, valid: DataFrame, table: str, order: Sequence[str], load_id: str, whole_table: bool = False
+) -> LoadResult:
     """Idempotent, all-or-nothing insert of ``valid`` rows into the live table.
 
     New ids only, first arrival by ``order`` wins, stored rows never change; the new rows are
     published as one load, whose name must be new. Empty input gives (0, 0); a missing table
-    raises MissingTableError.
+    raises MissingTableError. Stored ids are read only from the buckets that the batch touches; a
+    batch known to touch the ``whole_table`` is spared the pass that finds this out.
     """
-    marked = mark_inserted(valid, live.stored_ids(spark, table), order).select(*TXN_COLUMNS, "inserted")
+    stored = live.stored_ids(spark, table, batch=None if whole_table else valid)
+    marked = mark_inserted(valid, stored, order).select(*TXN_COLUMNS, "inserted")
     # Materialise the decision once, so the counts and the published rows come from the same data.
     scratch = storage.scratch_dir(spark, "load")
     try:

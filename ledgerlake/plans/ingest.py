@@ -279,10 +279,10 @@ def ingest_uploads(
     becomes visible.
     """
     started, run = time.time(), Run(run_no, run_name or f"uploads-{run_no}")
-    stored = live.stored_ids(spark, table, but_load=run.name)
     with _Work(spark, run.name) as work:
         structure, checked = _checked_uploads(work, files, lines)
         valid = _valid(checked, "file_id", "line_no")
+        stored = live.stored_ids(spark, table, but_load=run.name, batch=valid)
         inserted = work.keep(first_arrivals(valid, stored, PLACE), "rows/inserted")
         report = work.keep(_upload_report(structure, checked, inserted), "report")
         _write_side_outputs(checked, report, "file_id", "line_no", "rows_in_csv", outputs, run)
@@ -337,11 +337,11 @@ def ingest_feed_batches(
     ``run_name`` is by default ``feed-<run_no>``; see :func:`ingest_uploads`.
     """
     started, run = time.time(), Run(run_no, run_name or f"feed-{run_no}")
-    stored = live.stored_ids(spark, table, but_load=run.name)
     with _Work(spark, run.name) as work:
         rows = _checked_batches(work, batches)
         checked = rows.where("position is not null")
         valid = _valid(checked, "batch_id", "position")
+        stored = live.stored_ids(spark, table, but_load=run.name, batch=valid)
         inserted = work.keep(first_arrivals(valid, stored, PLACE), "rows/inserted")
         report = work.keep(_feed_report(rows, inserted), "report")
         _write_side_outputs(checked, report, "batch_id", "position", "received", outputs, run)
@@ -373,12 +373,12 @@ def apply_batch_requests(
     unless it replays an earlier one.
     """
     name = f"{service}-{run_no}"
-    stored = live.stored_ids(spark, table, but_load=name)
     with _Work(spark, name) as work:
         parsed = request_items(requests.where(F.col("service") == service))
         listed = work.keep(parsed.select("request_id", "received_at", "received", "request_problem"), "requests")
         items = work.keep(checked_requests(parsed, service), "rows/checked")
         valid = _accepted_items(items)
+        stored = live.stored_ids(spark, table, but_load=name, batch=valid)
         inserted = work.keep(first_arrivals(valid, stored, PLACE), "rows/inserted")
         verdict = items.groupBy("request_id").agg(F.bool_and("accepted").alias("accepted"))
         new = inserted.groupBy(F.col("unit_id").alias("request_id")).agg(F.count("*").alias("inserted"))
@@ -412,13 +412,13 @@ def ingest_uploads_and_requests(
     published as one load, ``combined-<run_no>``.
     """
     started, run = time.time(), Run(run_no, f"combined-{run_no}")
-    stored = live.stored_ids(spark, table, but_load=run.name)
     with _Work(spark, run.name) as work:
         structure, checked = _checked_uploads(work, files, lines)
         items = work.keep(checked_requests(request_items(requests.where(F.col("service") == service)), service), "rows/items")
         uploaded = _valid(checked, "file_id", "line_no").withColumn("source_rank", F.lit(0))
         valid = uploaded.unionByName(_accepted_items(items).withColumn("source_rank", F.lit(1)))
         place = ["as_of", "source_rank", "unit_id", "seq"]
+        stored = live.stored_ids(spark, table, but_load=run.name, batch=valid)
         inserted = work.keep(first_arrivals(valid, stored, place), "rows/inserted")
         report = work.keep(_upload_report(structure, checked, inserted.where("source_rank = 0")), "report")
         _write_side_outputs(checked, report, "file_id", "line_no", "rows_in_csv", outputs, run)
@@ -445,7 +445,6 @@ def ingest_landed(
     the counters.
     """
     started, run = time.time(), Run(run_no, run_name or f"landed-{run_no}")
-    stored = live.stored_ids(spark, table, but_load=run.name)
     with _Work(spark, run.name) as work:
         landed = work.keep(landed, "rows/landed")
         structure, checked = _checked_uploads(work, *landing.uploads(landed))
@@ -454,6 +453,7 @@ def ingest_landed(
         uploaded = _valid(checked, "file_id", "line_no").withColumn("source_rank", F.lit(0))
         valid = uploaded.unionByName(_valid(records, "batch_id", "position").withColumn("source_rank", F.lit(1)))
         place = ["as_of", "source_rank", "unit_id", "seq"]
+        stored = live.stored_ids(spark, table, but_load=run.name, batch=valid)
         inserted = work.keep(first_arrivals(valid, stored, place), "rows/inserted")
         csv = work.keep(_upload_report(structure, checked, inserted.where("source_rank = 0")), "csv-report")
         json = work.keep(_feed_report(rows, inserted.where("source_rank = 1")), "json-report")
@@ -478,7 +478,6 @@ def reprocess_quarantine(
     or an earlier passing row has it. The load is named ``reprocessed-<run_no>``.
     """
     name = f"reprocessed-{run_no}"
-    stored = live.stored_ids(spark, table, but_load=name)
     if not storage.exists(spark, quarantine):
         return spark.createDataFrame([], "file_id bigint, line_no int, rejection_type string, outcome string")
     rows = read_json_table(spark, quarantine, QUARANTINE_SCHEMA).withColumnRenamed("rejection_type", "earlier_type").drop("rejection_reason")
@@ -488,6 +487,7 @@ def reprocess_quarantine(
         checked = work.keep(again, "rows/checked")
         passing = F.col("rejection_type").isNull()
         valid = checked.where(passing).select("as_of", F.col("file_id").alias("unit_id"), F.col("line_no").cast("bigint").alias("seq"), *TXN_COLUMNS)
+        stored = live.stored_ids(spark, table, but_load=name, batch=valid)
         inserted = work.keep(first_arrivals(valid, stored, PLACE), "rows/inserted")
         new = inserted.select(F.col("unit_id").alias("file_id"), F.col("seq").cast("int").alias("line_no"), F.lit("inserted").alias("new"))
         outcome = F.when(~passing, "rejected").otherwise(F.coalesce("new", F.lit("duplicate"))).alias("outcome")

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import storage
 from ledgerlake.operators import analytics, audit, loading, quality, strict, users
-from ledgerlake.plans import ingest, live_table, maintenance
+from ledgerlake.plans import daily_totals, ingest, live_table, maintenance
 from ledgerlake.schema import TXN_COLUMNS
 from ledgerlake.sources import feeds, files, live, uploads
 from ledgerlake.sources.tables import read_history, read_history_ordered, read_table
@@ -229,18 +229,25 @@ def _upload_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.where(F.col("outcome") == "valid").select("file_id", "line_no", "as_of", *quality.typed_columns())
 
 
-def run_upload_ingest(
-    spark: SparkSession, tables_dir: str, runs: int = 1, before_publish=None
-) -> tuple[str, ingest.IngestOutputs, list[DataFrame]]:
-    """Seed a live table, ingest every uploaded file ``runs`` times; returns table, outputs, reports."""
-    table = seeded_live_table(spark, tables_dir)
+def ingest_all_uploads(
+    spark: SparkSession, tables_dir: str, table: str, runs: int = 1, before_publish=None
+) -> tuple[ingest.IngestOutputs, list[DataFrame]]:
+    """Ingest every uploaded file ``runs`` times into a live table; returns outputs and reports."""
     outputs = ingest.IngestOutputs.under(storage.scratch_dir(spark, "ingest-out"))
     files, lines = _uploads(spark, tables_dir)
     reports = [
         ingest.ingest_uploads(spark, files, lines, table, outputs, run_no=n, before_publish=before_publish)
         for n in range(1, runs + 1)
     ]
-    return table, outputs, reports
+    return outputs, reports
+
+
+def run_upload_ingest(
+    spark: SparkSession, tables_dir: str, runs: int = 1, before_publish=None
+) -> tuple[str, ingest.IngestOutputs, list[DataFrame]]:
+    """Seed a live table, ingest every uploaded file ``runs`` times; returns table, outputs, reports."""
+    table = seeded_live_table(spark, tables_dir)
+    return table, *ingest_all_uploads(spark, tables_dir, table, runs, before_publish)
 
 
 def raw_csv_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,13 +374,39 @@ def post_ingest_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- JSON feeds and batch requests
 
 
-def live_table_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seed a live table, ingest all uploads and then all feed batches; what each unit added."""
+def filled_live_table(spark: SparkSession, tables_dir: str) -> str:
+    """Seed a live table, ingest all uploads and then all feed batches; returns its path."""
     table, outputs, _ = run_upload_ingest(spark, tables_dir)
     ingest.ingest_feed_batches(spark, read_table(spark, tables_dir, "feed_batches"), table, outputs, run_no=2)
-    runs = F.create_map(*[F.lit(x) for name_run in (("history", 0), ("uploads-1", 1), ("feed-2", 2)) for x in name_run])
-    loads = audit.load_history(live.scan(spark, table, with_load=True))
-    return loads.select(runs[F.col(live.LOAD_COLUMN)].alias("run"), "unit_id", "rows", "earliest_ts", "latest_ts")
+    return table
+
+
+def run_number() -> Column:
+    """The run that brought a row of :func:`filled_live_table`, from the name of its load."""
+    runs = {"history": 0, "uploads-1": 1, "feed-2": 2}
+    return F.create_map(*[F.lit(x) for run in runs.items() for x in run])[F.col(live.LOAD_COLUMN)].alias("run")
+
+
+def live_table_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each unit of each ingestion run added to the live table."""
+    loads = audit.load_history(live.scan(spark, filled_live_table(spark, tables_dir), with_load=True))
+    return loads.select(run_number(), "unit_id", "rows", "earliest_ts", "latest_ts")
+
+
+def compact_live_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the loads of a live table that several runs filled into few files; its rows afterwards."""
+    table = filled_live_table(spark, tables_dir)
+    live.compact(spark, table)
+    return live.scan(spark, table, with_load=True).select(*TXN_COLUMNS, run_number(), live.UNIT_COLUMN)
+
+
+def daily_totals_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep daily totals of a live table from before the uploads, and add what these bring."""
+    table, totals = seeded_live_table(spark, tables_dir), storage.scratch_dir(spark, "daily-totals")
+    daily_totals.refresh(spark, table, totals)
+    ingest_all_uploads(spark, tables_dir, table)
+    daily_totals.refresh(spark, table, totals)
+    return daily_totals.read(spark, totals)
 
 
 def source_rejection_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

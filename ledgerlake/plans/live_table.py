@@ -62,7 +62,7 @@ def merge_missing(spark: SparkSession, history_ordered: DataFrame, table: str) -
     Skipped counts every complete history row not added (repeated ids and ids already stored).
     """
     candidates = cleaned(drop_incomplete(history_ordered))
-    result = load(spark, candidates, table, STORED_ORDER, f"merge-{uuid.uuid4().hex[:12]}")
+    result = load(spark, candidates, table, STORED_ORDER, f"merge-{uuid.uuid4().hex[:12]}", whole_table=True)
     return MergeResult(added=result.inserted, skipped=result.duplicates)
 
 

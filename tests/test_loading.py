@@ -114,9 +114,9 @@ def test_published_loads_are_id_sorted_and_leave_no_staging(spark, scratch):
     live.create_empty(spark, table)
     rows = [(uid(i), *ROW[1:]) for i in (5, 3, 9, 1, 7)]
     load(spark, _batch(spark, rows), table, ["seq"], "l1")
-    folder = f"{table}/generation=0"
+    folder, _ = live._current(spark, table)
     assert storage.list_names(spark, f"{folder}/_staging") == []
-    parts = [n for n in storage.list_names(spark, f"{folder}/load_id=l1") if n.endswith(".parquet")]
-    ids = [[r[0] for r in spark.read.parquet(f"{folder}/load_id=l1/{n}").select("transaction_id").collect()] for n in parts]
+    files = [r[0] for r in live.scan(spark, table).select("_metadata.file_path").distinct().collect()]
+    ids = [[r[0] for r in spark.read.parquet(f).select("transaction_id").collect()] for f in files]
     assert all(own == sorted(own) for own in ids)
     assert sorted(sum(ids, [])) == sorted(r[0] for r in rows)
