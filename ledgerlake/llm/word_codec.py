@@ -34,6 +34,11 @@ ID = np.dtype("<u4")
 LAST = 0x1000
 # Text between ASCII white space. No rule of the model looks across such space.
 chunks_of = re.compile(r"[^\x20\x09-\x0D]+").findall
+# Printable ASCII text without apostrophes and angle brackets has no contractions or special tokens.
+# The model's letters are the characters themselves there, and its rules come down to these.
+is_plain = re.compile(r"[!-&(-;=?-~]+").fullmatch
+plain_words = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+").findall
+PLAIN_PROBE = "".join(c + "Ab12" for c in map(chr, range(33, 127)) if is_plain(c)) + "..."
 # Characters of text whose ids a worker remembers, texts it encodes at a time, and pairs of tokens.
 REMEMBERED_CHARS = 8_000_000
 CHARS_AT_A_TIME = 4_000_000
@@ -50,6 +55,8 @@ class WordCodec:
         if model["type"] != "BPE" or not self.suffix or model["continuing_subword_prefix"] or model["ignore_merges"]:
             raise ValueError("only BPE models with word ends and without prefixes are supported")
         self.library = Tokenizer.from_file(model_file)
+        if self._library_words(PLAIN_PROBE) != plain_words(PLAIN_PROBE.lower()):
+            raise ValueError("only models that lower-case text and split it into letters, digits and signs are supported")
         self.tokens = {i: token for token, i in self.library.get_vocab().items()}
         special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
         self.special = {content: np.array([i], ID).tobytes() for content, i in special.items()}
@@ -58,13 +65,21 @@ class WordCodec:
         self.ids = {self._letters(token): i for token, i in model["vocab"].items()}
         self.letters = {i: token for token, i in self.ids.items()}
         self.ranks = {tuple(self._pair(*(m.split(" ") if isinstance(m, str) else m))): rank for rank, m in enumerate(model["merges"])}
-        sizes: dict[str, set[int]] = {}
-        for token in self.ids:
-            sizes.setdefault(token[-1], set()).add(len(token))
-        self.sizes = {letter: sorted(found, reverse=True) for letter, found in sizes.items()}
+        self.sizes = {i: len(token) for token, i in self.ids.items()}
+        self.longest = max(self.sizes.values())
+        self.packed = {i: np.array([i], ID).tobytes() for i in self.letters}
+        self.automaton = ahocorasick.Automaton()
+        for token, i in self.ids.items():
+            self.automaton.add_word(token, (1 - len(token), i))
+        self.automaton.make_automaton()
         self.compatible = Memo(self._compatible, REMEMBERED_PAIRS)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start afresh with the ids of chunks and of their words. No word holds a whole special
+        token: the model's pattern would have split it."""
         self.known: dict[str, bytes] = {}
-        self.known_chars = 0
+        self.words, self.known_chars = dict(self.special), 0
 
     def _letters(self, token: str) -> str:
         """A token with its word end folded into its last letter."""
@@ -95,50 +110,51 @@ class WordCodec:
         for word in words:
             trie.add_word(word[:-1] + chr(ord(word[-1]) + LAST))
         # last[k] is the last token of the current path's first k letters.
-        found, path, last = {}, "", [None]
+        found, path, last, compatible, sizes, packed = {}, "", [None], self.compatible, self.sizes, self.packed
         for word in trie.keys():
             shared = len(os.path.commonprefix((path, word)))
             del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                last.append(self._last_token(word, end, last))
+            # Tokens that end beyond the shared letters; exactly one of those at each place fits.
+            done = shared - 1
+            for end, (before, token) in self.automaton.iter(word, max(0, shared - self.longest)):
+                if end > done and compatible[last[end + before], token]:
+                    last.append(token)
+                    done = end
             path, ids, at = word, [], len(word)
             while at:
-                ids.append(last[at])
-                at -= len(self.letters[last[at]])
-            found[word[:-1] + chr(ord(word[-1]) - LAST)] = np.array(ids[::-1], ID).tobytes()
+                ids.append(packed[last[at]])
+                at -= sizes[last[at]]
+            found[word[:-1] + chr(ord(word[-1]) - LAST)] = b"".join(reversed(ids))
         return found
 
-    def _last_token(self, word: str, end: int, last: list[int | None]) -> int:
-        for size in self.sizes[word[end - 1]]:
-            if size <= end and (token := self.ids.get(word[end - size : end])) is not None and self.compatible[last[end - size], token]:
-                return token
-        raise ValueError(f"the model has no token for {word[end - 1]!r}")
+    def _library_words(self, text: str) -> list[str]:
+        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))]
 
-    def _parts(self, chunk: str) -> list[tuple[bool, str]]:
-        """A chunk's special tokens (marked) and words, in the model's letters."""
+    def _parts(self, chunk: str) -> list[str]:
+        """A chunk's words in the model's letters, and its special tokens as they are."""
+        if is_plain(chunk):
+            return plain_words(chunk.lower())
         parts = []
         for place, text in enumerate(self.split_special(chunk)):
             if place % 2:
-                parts.append((True, text))
+                parts.append(text)
             elif text:
-                text = self.library.normalizer.normalize_str(text)
-                parts += [(False, word) for word, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
+                parts += self._library_words(text)
         return parts
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of whole texts, without begin and end tokens."""
         split = [chunks_of(text) for text in texts]
-        new = {chunk: self._parts(chunk) for chunk in set().union(*split) - self.known.keys()}
-        if new:
-            if self.known_chars > REMEMBERED_CHARS:
-                self.known, self.known_chars = {}, 0
-                return self.encode(texts)
-            words = self.special | self.encode_words({part for parts in new.values() for special, part in parts if not special})
-            for chunk, parts in new.items():
-                self.known[chunk] = b"".join([words[part] for _, part in parts])
-                self.known_chars += len(chunk)
-        known = self.known
-        return [b"".join([known[chunk] for chunk in chunks]) for chunks in split]
+        if self.known_chars > REMEMBERED_CHARS:
+            self._forget()
+        new = [(chunk, self._parts(chunk)) for chunk in set().union(*split).difference(self.known)]
+        words = self.words
+        words |= self.encode_words({part for _, parts in new for part in parts}.difference(words))
+        for chunk, parts in new:
+            self.known[chunk] = words[parts[0]] if len(parts) == 1 else b"".join([words[part] for part in parts])
+            self.known_chars += len(chunk)
+        known = self.known.__getitem__
+        return [b"".join(map(known, chunks)) for chunks in split]
 
     def decode(self, ids: bytes) -> str:
         """The ids' tokens with a space between them; the model has no other rule for decoding."""

@@ -310,8 +310,12 @@ def publish(
 
 
 def _checked_batches(work: _Work, batches: DataFrame) -> DataFrame:
-    """Checked records of JSON batches; a batch without any has one row that holds its verdict."""
-    return work.keep(check_rows(batch_rows(batches).withColumnRenamed("sent_at", "as_of")), "rows/checked-batches")
+    """Checked records of JSON batches; a batch without any has one row that holds its verdict.
+
+    The records are written before they are checked: parsing and checking in one stage would need
+    more generated code than a Java method can hold, and then run interpreted."""
+    records = work.keep(batch_rows(batches).withColumnRenamed("sent_at", "as_of"), "rows/records")
+    return work.keep(check_rows(records), "rows/checked-batches")
 
 
 def _feed_report(rows: DataFrame, inserted: DataFrame) -> DataFrame:

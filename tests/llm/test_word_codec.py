@@ -48,12 +48,21 @@ def test_random_texts_equal_the_library_whatever_is_remembered(library, monkeypa
         assert [np.frombuffer(i, "<u4").tolist() for i in codec.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
-def test_shared_prefixes_are_encoded_once(monkeypatch):
-    codec, seen = word_codec.WordCodec(word_codec.default_model_file()), []
-    plain = codec._last_token
-    monkeypatch.setattr(codec, "_last_token", lambda word, end, last: seen.append(word[:end]) or plain(word, end, last))
+def test_shared_prefixes_are_encoded_once():
+    """Every place where a token is accepted is one node of the trie."""
+    codec, accepted = word_codec.WordCodec(word_codec.default_model_file()), []
+
+    class Counted(dict):
+        def __missing__(self, pair):
+            return codec._compatible(pair)
+
+        def __getitem__(self, pair):
+            accepted.append(fits := super().__getitem__(pair))
+            return fits
+
+    codec.compatible = Counted()
     codec.encode_words({"there", "therefore", "thereby", "them"})
-    assert len(seen) == len(set(seen)) == len({w[:k] for w in ("therE", "thereforE", "therebY", "theM") for k in range(1, len(w) + 1)})
+    assert sum(accepted) == len({w[:k] for w in ("therE", "thereforE", "therebY", "theM") for k in range(1, len(w) + 1)})
 
 
 def test_empty_table(spark, documents):
