@@ -13,7 +13,7 @@ import datetime as dt
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,14 +109,50 @@ def active_users_in_country(tx: DataFrame, country: str = "MX", min_tx: int = 2)
     )
 
 
-def _page(rows: DataFrame, order, page: int, page_size: int) -> DataFrame:
-    """Positions ``(page-1)*size+1 .. page*size`` of ``rows`` in ``order``, with ``position``.
+# Rows that a task may hold to find a page; a page further down is looked for in ranges first.
+HELD_ROWS = 10_000
+
+
+def _newest_first() -> list[Column]:
+    """Newest first, and by id among equal times."""
+    return [F.desc("timestamp"), F.asc("transaction_id")]
+
+
+def _page(rows: DataFrame, page: int, page_size: int) -> DataFrame:
+    """Positions ``(page-1)*size+1 .. page*size`` of ``rows``, newest first, with ``position``.
 
     Planned as one bounded top-k; the numbering window then runs over at most ``page_size`` rows.
     """
     skip = (page - 1) * page_size
-    window = rows.orderBy(*order).offset(skip).limit(page_size)
-    return window.select((F.row_number().over(Window.orderBy(*order)) + F.lit(skip)).cast("int").alias("position"), "*")
+    rows, before = _range_of_page(rows, skip, page_size)
+    window = rows.orderBy(*_newest_first()).offset(skip - before).limit(page_size)
+    return window.select((F.row_number().over(Window.orderBy(*_newest_first())) + F.lit(skip)).cast("int").alias("position"), "*")
+
+
+def _range_of_page(rows: DataFrame, skip: int, size: int) -> tuple[DataFrame, int]:
+    """The rows of a range that holds the page, and how many come before that range.
+
+    A top-k keeps all rows up to the end of the page in each task. For a page far down, rows are
+    counted by day instead, then by second in the days that the page touches, then by time and the
+    first letters of the id, until few enough rows lie before the page. Each count has as many rows as
+    there are ranges, and later ones read only the range that the last one found.
+    """
+    age = F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.lit("9999-12-31").cast("timestamp_ntz"))
+    ranges = [F.struct(F.floor(age / unit)) for unit in (86_400_000_000, 1_000_000)]
+    ranges += [F.struct(age, F.substring("transaction_id", 1, letters)) for letters in (4, 8)]
+    before = 0
+    for key in ranges:
+        if skip - before + size <= HELD_ROWS:
+            break
+        counts = rows.groupBy(key.alias("key")).agg(F.count("*").alias("n"))
+        ends = counts.withColumn("end", F.sum("n").over(Window.orderBy("key")) + F.lit(before))
+        touched = ends.where((F.col("end") > skip) & (F.col("end") - F.col("n") < skip + size))
+        first, last, start = touched.agg(F.min("key"), F.max("key"), F.min(F.col("end") - F.col("n"))).first()
+        if first is None:
+            return rows.limit(0), skip
+        bounds = [F.struct(*map(F.lit, bound)) for bound in (first, last)]
+        rows, before = rows.where(key.between(*bounds)), start
+    return rows, before
 
 
 ADMIN_SEARCH_SQL = LIVE_CTE + """
@@ -150,8 +186,7 @@ def admin_search(
     for term in (text or "").split():
         t = F.lit(term.lower())
         rows = rows.where(F.contains(F.lower("transaction_id"), t) | F.contains(F.col("user_id").cast("string"), t))
-    order = [F.desc("timestamp"), F.asc("transaction_id")]
-    paged = _page(rows.select("transaction_id", "timestamp", "user_id", "amount", "status", "country_code"), order, page, page_size)
+    paged = _page(rows.select("transaction_id", "timestamp", "user_id", "amount", "status", "country_code"), page, page_size)
     return paged.select(
         "position",
         F.concat(F.substring("transaction_id", 1, 12), F.lit("...")).alias("short_id"),
@@ -206,8 +241,7 @@ def user_transactions_page(
         rows = rows.where(F.col("timestamp") >= lo)
     if hi is not None:
         rows = rows.where(F.col("timestamp") < hi if op == "<" else F.col("timestamp") <= hi)
-    order = [F.desc("timestamp"), F.asc("transaction_id")]
-    paged = _page(rows.select(*_ROW_COLUMNS, "merchant_id"), order, page, page_size)
+    paged = _page(rows.select(*_ROW_COLUMNS, "merchant_id"), page, page_size)
     return paged.select("position", *_ROW_COLUMNS, "merchant_id")
 
 
