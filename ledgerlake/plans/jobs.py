@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import storage
 from ledgerlake.operators import analytics, audit, loading, quality, strict, users
-from ledgerlake.plans import daily_totals, ingest, live_table, maintenance
+from ledgerlake.plans import arrivals, daily_totals, growth, ingest, live_table, maintenance
 from ledgerlake.schema import TXN_COLUMNS
 from ledgerlake.sources import feeds, files, live, uploads
 from ledgerlake.sources.tables import read_history, read_history_ordered, read_table
@@ -409,6 +409,35 @@ def daily_totals_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_totals.read(spark, totals)
 
 
+def _delivered_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and batches that :func:`filled_live_table` ingests, with their source and arrival."""
+    unit = lambda load, key, at: [F.lit(load).alias("load_id"), F.col(key).alias("unit_id"), "source", F.col(at).alias("arrived_at")]
+    files = read_table(spark, tables_dir, "upload_files").select(*unit("uploads-1", "file_id", "received_at"))
+    return files.union(read_table(spark, tables_dir, "feed_batches").select(*unit("feed-2", "batch_id", "sent_at")))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per run and source that reached the live table days after they happened."""
+    rows = live.scan(spark, filled_live_table(spark, tables_dir), with_load=True)
+    found = arrivals.store_late_rows(rows, _delivered_units(spark, tables_dir), storage.scratch_dir(spark, "late-rows"))
+    return found.select(run_number(), "source", "loaded_rows", "late_rows", "late_share")
+
+
+def live_table_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live table's profile after each file and batch that added to it."""
+    table, profiles = filled_live_table(spark, tables_dir), storage.scratch_dir(spark, "growth")
+    units = _delivered_units(spark, tables_dir)
+    for load in ("history", "uploads-1", "feed-2"):
+        growth.record(spark, table, profiles, load, None if load == "history" else units.where(F.col("load_id") == load))
+    return growth.read(spark, profiles).select(run_number(), *GROWTH_COLUMNS)
+
+
+GROWTH_COLUMNS = (
+    "unit_id", "arrived_at", "total_rows", "unique_users", "unique_merchants", "unique_countries", "earliest_ts", "latest_ts",
+    "total_amount", "avg_amount", "completed_count", "failed_count", "pending_count",
+)
+
+
 def source_rejection_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "upload_files").select("file_id", "source")
     return quality.rejection_trend(_upload_checked(spark, tables_dir), files)
