@@ -106,25 +106,25 @@ class WordCodec:
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Packed ids of words given in the model's letters, each found on one walk of their trie."""
-        trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        trie = ahocorasick.Automaton()
         for word in words:
-            trie.add_word(word[:-1] + chr(ord(word[-1]) + LAST))
+            trie.add_word(word[:-1] + chr(ord(word[-1]) + LAST), word)
         # last[k] is the last token of the current path's first k letters.
         found, path, last, compatible, sizes, packed = {}, "", [None], self.compatible, self.sizes, self.packed
-        for word in trie.keys():
-            shared = len(os.path.commonprefix((path, word)))
+        for letters, word in trie.items():
+            shared = len(os.path.commonprefix((path, letters)))
             del last[shared + 1 :]
             # Tokens that end beyond the shared letters; exactly one of those at each place fits.
             done = shared - 1
-            for end, (before, token) in self.automaton.iter(word, max(0, shared - self.longest)):
+            for end, (before, token) in self.automaton.iter(letters, max(0, shared - self.longest)):
                 if end > done and compatible[last[end + before], token]:
                     last.append(token)
                     done = end
-            path, ids, at = word, [], len(word)
+            path, ids, at = letters, [], len(letters)
             while at:
                 ids.append(packed[last[at]])
                 at -= sizes[last[at]]
-            found[word[:-1] + chr(ord(word[-1]) - LAST)] = b"".join(reversed(ids))
+            found[word] = b"".join(reversed(ids))
         return found
 
     def _library_words(self, text: str) -> list[str]:
@@ -133,7 +133,9 @@ class WordCodec:
     def _parts(self, chunk: str) -> list[str]:
         """A chunk's words in the model's letters, and its special tokens as they are."""
         if is_plain(chunk):
-            return plain_words(chunk.lower())
+            words = plain_words(chunk.lower())
+            # Most chunks are a word as they stand; one string then serves both memories.
+            return [chunk] if words == [chunk] else words
         parts = []
         for place, text in enumerate(self.split_special(chunk)):
             if place % 2:
