@@ -171,15 +171,15 @@ def identify(docs: DataFrame, per_language: int = TRAINING_TEXTS) -> DataFrame:
     return rows.select("doc_id", "held_out", "p.lang_pred", "p.score")
 
 
-def identified_documents(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, that are in one known language.
+def identified_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, that have a known language.
 
-    Texts without letters go, and those whose best language has a mean probability below
-    ``least_score``, such as texts of several languages or of none that was learned.
+    Only texts without letters go. Texts of several languages stay, and so do those whose prediction
+    is unsure.
     """
     network = train(docs.filter(~held_out(docs["doc_id"])))
     found = docs.select(F.struct("*").alias("doc"), predicted(docs["text"], network).alias("language"))
-    return found.filter((F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.score") >= least_score)).select("doc.*")
+    return found.filter(F.col("language.lang_pred") != UNDETERMINED).select("doc.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

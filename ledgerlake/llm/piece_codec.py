@@ -28,7 +28,9 @@ SPACE = "▁"
 # Packed token ids: little-endian unsigned 32-bit integers, the layout training shards use.
 ID = np.dtype("<u4")
 # Entries a worker remembers before it starts afresh: pieces of text, and pairs of tokens.
-MEMO_ENTRIES = 1_000_000
+MEMO_ENTRIES = 690_000
+# Longer words hardly repeat and are not remembered, so that memory has a bound in bytes too.
+LONGEST_REMEMBERED = 40
 
 
 class PieceCodec:
@@ -54,7 +56,8 @@ class PieceCodec:
         # character; words are then encoded on their own, and repeated words once.
         crossing = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.split = (lambda text: [text]) if crossing else re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
-        self.begin, self.end = (np.array([i], ID).tobytes() for i in (model.bos_id(), model.eos_id()))
+        self.packed = [np.array([i], ID).tobytes() for i in range(model.get_piece_size())]
+        self.begin, self.end = self.packed[model.bos_id()], self.packed[model.eos_id()]
         self.compatible = Memo(self._compatible, MEMO_ENTRIES)
         self.words = Memo(self._encode_word, MEMO_ENTRIES)
 
@@ -81,15 +84,15 @@ class PieceCodec:
         for end, (before, piece) in self.automaton.iter(word):
             if end != done and compatible[last[end + before], piece]:
                 last[end + 1], done = piece, end
-        ids, at, sizes = [], len(word), self.sizes
+        ids, at, sizes, packed = [], len(word), self.sizes, self.packed
         while at:
             if (piece := last[at]) is not None:
-                ids.append(piece)
+                ids.append(packed[piece])
                 at -= sizes[piece]
             else:
                 at -= 1
-                ids.extend(reversed(self._unknown(word[at])))
-        return np.array(ids[::-1], ID).tobytes()
+                ids.extend(packed[i] for i in reversed(self._unknown(word[at])))
+        return b"".join(reversed(ids))
 
     def _unknown(self, char: str) -> list[int]:
         """Byte pieces of a character outside the vocabulary, or the unknown id without them."""
@@ -98,8 +101,9 @@ class PieceCodec:
 
     def encode(self, text: str) -> bytes:
         """Packed token ids of a whole text between the begin and end ids."""
-        words = self.words
-        return b"".join([self.begin, *[words[w] for w in self.split(self.model.normalize(text))], self.end])
+        words, encode = self.words, self._encode_word
+        ids = [words[w] if len(w) <= LONGEST_REMEMBERED else encode(w) for w in self.split(self.model.normalize(text))]
+        return b"".join([self.begin, *ids, self.end])
 
     def decode(self, ids: bytes) -> str:
         return self.model.decode(np.frombuffer(ids, ID).tolist())
