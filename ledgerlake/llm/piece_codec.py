@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.memo import Memo
+from ledgerlake.llm.portions import portions
 from ledgerlake.sources.tables import read_table
 
 SPACE = "▁"
@@ -123,8 +124,9 @@ def encoded(text: Column, model_file: str) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(model_file)
         for texts in batches:
-            ids = [own.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]})
+            for portion in portions(texts):
+                ids = [own.encode(t) for t in portion]
+                yield pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]})
 
     return run(F.coalesce(text, F.lit("")))
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlake.llm.memo import Memo
+from ledgerlake.llm.portions import portions
 from ledgerlake.sources.tables import read_table
 
 # Packed token ids: little-endian unsigned 32-bit integers, the layout training shards use.
@@ -39,9 +40,8 @@ chunks_of = re.compile(r"[^\x20\x09-\x0D]+").findall
 is_plain = re.compile(r"[!-&(-;=?-~]+").fullmatch
 plain_words = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+").findall
 PLAIN_PROBE = "".join(c + "Ab12" for c in map(chr, range(33, 127)) if is_plain(c)) + "..."
-# Characters of text whose ids a worker remembers, texts it encodes at a time, and pairs of tokens.
+# Characters of text whose ids a worker remembers, and pairs of tokens.
 REMEMBERED_CHARS = 8_000_000
-CHARS_AT_A_TIME = 4_000_000
 REMEMBERED_PAIRS = 1_000_000
 
 
@@ -169,19 +169,6 @@ def codec(model_file: str) -> WordCodec:
     return WordCodec(model_file)
 
 
-def _portions(texts: pd.Series) -> Iterator[list[str]]:
-    """The texts in order, a bounded number of characters at a time or a single longer text."""
-    portion, chars = [], 0
-    for text in texts:
-        if portion and chars + len(text) > CHARS_AT_A_TIME:
-            yield portion
-            portion, chars = [], 0
-        portion.append(text)
-        chars += len(text)
-    if portion:
-        yield portion
-
-
 def encoded(text: Column, model_file: str) -> Column:
     """Struct of ``ids`` (packed token ids) and ``decoded`` (the text those ids give back).
     Null counts as empty."""
@@ -190,7 +177,7 @@ def encoded(text: Column, model_file: str) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(model_file)
         for texts in batches:
-            for portion in _portions(texts):
+            for portion in portions(texts):
                 ids = own.encode(portion)
                 yield pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]})
 
