@@ -1,19 +1,21 @@
 """Toxicity scores from compression distances.
 
-Two zstandard dictionaries are made: one trained on ordinary text, and one that puts toxic wording
-in front of the same material. A window of text that compresses shorter with the second is toxic
-in its wording, since that is all in which the two differ. By how much a window must shrink, and
-what the number of such windows says about a text, is calibrated on labelled texts that had no
-part in the dictionaries.
-
-Windows are single words, so that one insult in a long ordinary text stands out. Each is followed by
-a marker that both dictionaries hold, because zstandard stores an input as it is, and tells nothing
+Two zstandard dictionaries are trained, one on windows of ordinary text and one on windows of toxic
+text. Much of what toxic texts say is ordinary, so the toxic dictionary keeps only pieces that toxic
+texts use far more often, and holds the ordinary dictionary behind them. A window that compresses
+shorter with the toxic dictionary is then toxic in its wording, since that is all in which the two
+differ. By how much a window must shrink, and what the number of such windows says about a text, is
+calibrated on labelled texts that had no part in the dictionaries.
+
+Windows are a few words long, so that one insult in a long ordinary text stands out. Each is followed
+by a marker that both dictionaries hold, because zstandard stores an input as it is, and tells nothing
 about it, unless it shrinks by some bytes altogether.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,84 +25,111 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerlake.llm.memo import Memo
+from ledgerlake.llm.staging import stage
 from ledgerlake.sources.tables import read_table
 
-# Labelled texts of either kind that training takes at most, and characters of each.
+# Labelled texts of either kind that training takes at most, and windows of these for a dictionary.
 TRAINING_TEXTS = 4_000
-TRAINING_CHARS = 20_000
-DICTIONARY_BYTES = 8_192
-# A word is toxic if so many toxic texts speak for it, and if its share among toxic texts is so many
+TRAINING_WINDOWS = 250_000
+DICTIONARY_BYTES = 32_768
+WINDOW_WORDS, WINDOW_BYTES = 4, 256
+# A piece is toxic if so many toxic texts speak for it, and if its share among toxic texts is so many
 # times that among ordinary ones.
 LEAST_VOTES, LEAST_RATIO = 4, 8
 MARKER = bytes(range(1, 25))
-MEMO_ENTRIES = 500_000
 # Savings in bytes that calibration tries as threshold.
-SAVINGS = range(1, 7)
+SAVINGS = range(1, 9)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     """A compressor without frame headers, so that lengths differ by content alone."""
     data = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     bare = {"format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": 0, "write_checksum": 0, "write_dict_id": 0}
-    parameters = zstandard.ZstdCompressionParameters.from_level(5, source_size=64, dict_size=len(dictionary), min_match=3, **bare)
+    parameters = zstandard.ZstdCompressionParameters.from_level(5, source_size=128, dict_size=len(dictionary), min_match=3, **bare)
     data.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=data, compression_params=parameters)
 
 
-def _window(word: str) -> bytes:
-    return b" " + word.encode("utf-8", "replace") + b" "
+def _words(text: str) -> list[bytes]:
+    return text.lower().encode("utf-8", "replace").split()
+
+
+def _windows(text: str) -> Iterator[bytes]:
+    """A whole text in windows of a few words. Very long words are cut."""
+    words = _words(text)
+    for i in range(0, len(words), WINDOW_WORDS):
+        window = b" " + b" ".join(words[i : i + WINDOW_WORDS]) + b" "
+        for start in range(0, len(window), WINDOW_BYTES):
+            yield window[start : start + WINDOW_BYTES]
 
 
 class CompressionClassifier:
     """Scores texts by how many of their windows shrink with the toxic dictionary."""
 
     def __init__(self, ordinary: bytes, toxic: bytes):
-        plain, marked = _compressor(ordinary + MARKER), _compressor(toxic + ordinary + MARKER)
-
-        def saving(word: str) -> int:
-            window = _window(word) + MARKER
-            return len(plain.compress(window)) - len(marked.compress(window))
-
-        self.savings = Memo(saving, MEMO_ENTRIES)
+        self.plain, self.marked = _compressor(ordinary + MARKER), _compressor(toxic + ordinary + MARKER)
 
-    def signs(self, text: str) -> np.ndarray:
+    def signs(self, text: str) -> list[int]:
         """For each saving in SAVINGS, the number of a text's windows that save as much."""
-        found = np.bincount([min(max(self.savings[w], 0), SAVINGS[-1]) for w in text.lower().split()], minlength=SAVINGS[-1] + 1)
-        return found[::-1].cumsum()[::-1][1:]
+        plain, marked, top = self.plain.compress, self.marked.compress, SAVINGS[-1]
+        found = [0] * (top + 1)
+        for window in _windows(text):
+            window += MARKER
+            found[min(max(len(plain(window)) - len(marked(window)), 0), top)] += 1
+        return np.cumsum(found[::-1])[::-1][1:].tolist()
 
 
-def _ordinary_dictionary(texts: list[str]) -> bytes:
-    """Material that zstandard picks from the texts' lines as the most useful."""
-    lines = [line.encode("utf-8", "replace") for t in texts for line in t.lower().split("\n") if line]
+def _dictionary(windows: list[bytes]) -> bytes:
+    """Material that zstandard picks from windows as the most useful."""
     try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, lines).as_bytes()
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, windows).as_bytes()
     except zstandard.ZstdError:  # too little text to choose from
-        return b"\n".join(lines)[:DICTIONARY_BYTES]
-    return trained[-DICTIONARY_BYTES * 9 // 10 :]
+        return b"".join(windows)[:DICTIONARY_BYTES]
+    # Statistics stand in front of the material.
+    return trained[-DICTIONARY_BYTES * 31 // 32 :]
+
+
+def _training_windows(texts: DataFrame) -> tuple[list[bytes], list[bytes]]:
+    """Windows of ordinary and of toxic texts, drawn evenly from the whole texts."""
+
+    @F.pandas_udf("array<binary>")
+    def cut(column: pd.Series) -> pd.Series:
+        return column.map(lambda text: list(_windows(text)))
 
+    windows = texts.select("toxic", "text_key", F.posexplode(cut("text")).alias("place", "window"))
+    total = {r.toxic: r["count"] for r in windows.groupBy("toxic").count().collect()}
+    chance = F.when(F.col("toxic") == 1, TRAINING_WINDOWS / total.get(1, 1)).otherwise(TRAINING_WINDOWS / total.get(0, 1))
+    # Drawn by place, not by content, so that a frequent window stays as frequent.
+    draw = F.pmod(F.xxhash64("text_key", "place"), F.lit(1 << 40)) / float(1 << 40)
+    drawn = windows.filter(draw < chance).select("toxic", "window").limit(4 * TRAINING_WINDOWS).toPandas()
+    return tuple(sorted(map(bytes, drawn["window"][drawn["toxic"] == label])) for label in (0, 1))
 
-def _toxic_wording(texts: list[str], labels: list[int]) -> bytes:
-    """Words that stand in toxic texts far more often than in ordinary ones.
+
+def _toxic_pieces(dictionary: bytes, texts: DataFrame) -> bytes:
+    """The words of a dictionary that stand in toxic texts far more often than in ordinary ones.
 
     Of texts that share most of their words one counts, or copies would make their words common.
     """
-    distinct = {}
-    for text, label in zip(texts, labels):
-        if words := set(text.lower().split()):
-            distinct.setdefault((label, min(xxh64_intdigest(w.encode("utf-8", "replace")) for w in words)), words)
-    counts, sizes = (Counter(), Counter()), [0, 0]
-    for (label, _), words in distinct.items():
-        counts[label].update(words)
-        sizes[label] += 1
-    unusual = {w for w, n in counts[1].items() if n >= LEAST_VOTES and n * sizes[0] > LEAST_RATIO * (counts[0][w] + 1) * sizes[1]}
+    pieces = {word: i for i, word in enumerate(dict.fromkeys(dictionary.split()))}
+
+    @F.pandas_udf("struct<sketch: bigint, held: array<int>>")
+    def look_up(column: pd.Series) -> pd.DataFrame:
+        words = [set(_words(text)) for text in column]
+        sketches = [min(map(xxh64_intdigest, w), default=0) >> 1 for w in words]
+        return pd.DataFrame({"sketch": sketches, "held": [sorted(pieces[x] for x in w & pieces.keys()) for w in words]})
+
+    found = texts.select("toxic", look_up("text").alias("found")).groupBy("toxic", "found.sketch").agg(F.max("found.held").alias("held"))
+    distinct = stage(texts.sparkSession, found, "dictionary-pieces")
+    texts_of = {r.toxic: r["count"] for r in distinct.groupBy("toxic").count().collect()}
+    counts = Counter({(r.toxic, r.piece): r["count"] for r in distinct.select("toxic", F.explode("held").alias("piece")).groupBy("toxic", "piece").count().collect()})
+    least = LEAST_RATIO * texts_of.get(1, 0) / max(texts_of.get(0, 0), 1)
+    unusual = [i for i in pieces.values() if counts[1, i] >= LEAST_VOTES and counts[1, i] > least * (counts[0, i] + 1)]
     # Each toxic text has one vote, shared by its unusual words: a text in a rare kind of language
     # has many of them, an insulting one a few.
-    votes = Counter()
-    for (label, _), words in distinct.items():
-        if label and (named := words & unusual):
-            votes.update(dict.fromkeys(named, 1 / len(named)))
-    return b"".join(_window(w) for w in sorted(votes) if votes[w] >= LEAST_VOTES)
+    named = distinct.filter("toxic = 1").select(F.array_intersect("held", F.lit(unusual).cast("array<int>")).alias("named"))
+    votes = named.select(F.explode("named").alias("piece"), (1 / F.size("named")).alias("vote")).groupBy("piece").agg(F.sum("vote").alias("votes"))
+    kept = {r.piece for r in votes.filter(F.col("votes") >= LEAST_VOTES).collect()}
+    return b"".join(b" " + word + b" " for word, i in pieces.items() if i in kept)
 
 
 def _features(signs: np.ndarray) -> np.ndarray:
@@ -118,8 +147,8 @@ def _fit(signs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[pd.DataFrame, dict[int, float]]:
-    """Texts with their labels, and the share of each label's rows that was taken.
+def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[DataFrame, dict[int, float]]:
+    """Whole texts with their labels, and the share of each label's rows that was taken.
 
     Labels are drawn first, by a hash of the id and never more than four times ``per_label``, so the
     texts are picked without moving the others.
@@ -128,31 +157,27 @@ def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[pd.Data
     share = {r.toxic: min(1.0, per_label / r["count"]) for r in known.groupBy("toxic").count().collect()}
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
     taken = F.when(F.col("toxic") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0))
-    drawn = known.withColumn("draw", draw).filter(F.col("draw") < taken).limit(4 * per_label)
-    texts = docs.select("doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text")).filter("text is not null")
-    found = texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic", "draw").limit(4 * per_label).toPandas()
-    return found.sort_values(["draw", "text", "toxic"]), share
+    drawn = known.filter(draw < taken).limit(4 * per_label)
+    texts = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(drawn), "doc_id")
+    return stage(docs.sparkSession, texts.select("text", "toxic", F.xxhash64("text").alias("text_key")), "labelled-texts"), share
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = TRAINING_TEXTS) -> dict:
     """A model from the texts that ``labels`` marks (``toxic`` 0 or 1): both dictionaries' material,
     and the weights that turn the number of windows at each saving into a score.
 
-    It learns from about ``per_label`` texts of either kind. Scores keep the share of toxic texts
-    that the labels have.
+    It learns from about ``per_label`` whole texts of either kind. Scores keep the share of toxic texts
+    that the labels have. The driver receives windows, piece counts and window counts, no texts.
     """
     sample, share = _sample(docs, labels, per_label)
-    texts, toxic = sample["text"].tolist(), sample["toxic"].tolist()
-    # Two thirds make the dictionaries, the rest calibrates them.
-    material = [i for i in range(len(texts)) if i % 3]
-    model = {
-        "ordinary": _ordinary_dictionary([texts[i] for i in material if not toxic[i]]),
-        "toxic": _toxic_wording([texts[i] for i in material], [toxic[i] for i in material]),
-        "weights": [-5.0] + [0.0] * len(SAVINGS),
-    }
-    if len(set(toxic[::3])) == 2:
-        classifier = _classifier(model["ordinary"], model["toxic"])
-        weights = _fit(np.array([classifier.signs(t) for t in texts[::3]]), np.array(toxic[::3]))
+    # Two thirds make the dictionaries, the rest calibrates them. Copies fall on the same side.
+    calibrates = F.pmod("text_key", F.lit(3)) == 0
+    material = sample.filter(~calibrates)
+    ordinary, toxic = map(_dictionary, _training_windows(material))
+    model = {"ordinary": ordinary, "toxic": _toxic_pieces(toxic, material), "weights": [-5.0] + [0.0] * len(SAVINGS)}
+    counted = sample.filter(calibrates).select("toxic", _signs(F.col("text"), model).alias("signs")).toPandas()
+    if counted["toxic"].nunique() == 2:
+        weights = _fit(np.array(counted["signs"].tolist()), counted["toxic"].to_numpy())
         # The sample may hold a larger share of the toxic texts than of the others.
         weights[0] += np.log(share[0] / share[1])
         model["weights"] = weights.tolist()
@@ -165,6 +190,17 @@ def _classifier(ordinary: bytes, toxic: bytes) -> CompressionClassifier:
     return CompressionClassifier(ordinary, toxic)
 
 
+def _signs(text: Column, model: dict) -> Column:
+    """Of a whole text, the number of windows at each saving."""
+    ordinary, toxic = model["ordinary"], model["toxic"]
+
+    @F.pandas_udf("array<bigint>")
+    def run(texts: pd.Series) -> pd.Series:
+        return texts.map(_classifier(ordinary, toxic).signs)
+
+    return run(text)
+
+
 def toxicity(text: Column, model: dict) -> Column:
     """Score of a whole text from 0 to 1; null counts as empty."""
 
