@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import storage
-from ledgerlake.operators import analytics, audit, loading, quality, strict, users
-from ledgerlake.plans import arrivals, daily_totals, growth, ingest, live_table, maintenance
+from ledgerlake.operators import analytics, audit, charges, loading, quality, strict, users
+from ledgerlake.plans import arrivals, daily_totals, drift, growth, ingest, live_table, maintenance
 from ledgerlake.schema import TXN_COLUMNS
 from ledgerlake.sources import feeds, files, live, uploads
 from ledgerlake.sources.tables import read_history, read_history_ordered, read_table
@@ -438,6 +438,43 @@ GROWTH_COLUMNS = (
 )
 
 
+def double_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments charged again within ten minutes, over a live table that several runs filled."""
+    return charges.double_charges(live.scan(spark, filled_live_table(spark, tables_dir)), minutes=10)
+
+
+def _feed_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = storage.scratch_dir(spark, "feed-records")
+    feeds.batch_rows(read_table(spark, tables_dir, "feed_batches")).withColumnRenamed("sent_at", "as_of").write.parquet(path)
+    checked = ingest.check_rows(spark.read.parquet(path)).where("position is not null and outcome = 'valid'")
+    return checked.select("batch_id", "position", *quality.typed_columns())
+
+
+def conflicting_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the history, uploads and feeds that were skipped as duplicates of a differing transaction."""
+    place = lambda run, unit, position: [F.lit(run).alias("run"), unit.cast("bigint").alias("unit_id"), position.cast("int").alias("position")]
+    history = loading.drop_incomplete(read_history(spark, tables_dir)).select(*place(0, F.lit(None), F.lit(None)), *TXN_COLUMNS)
+    uploaded = _upload_valid(spark, tables_dir).select(*place(1, F.col("file_id"), F.col("line_no")), *TXN_COLUMNS)
+    fed = _feed_valid(spark, tables_dir).select(*place(2, F.col("batch_id"), F.col("position")), *TXN_COLUMNS)
+    stored = live.scan(spark, filled_live_table(spark, tables_dir))
+    found = drift.conflicting_duplicates(live_table.cleaned(history.union(uploaded).union(fed)), live_table.cleaned(stored))
+    return found.select("run", "unit_id", "position", "transaction_id", "changed", "stored_amount", "offered_amount", "stored_status", "offered_status")
+
+
+def service_tables_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the live tables of the two services differ, each fed with its own requests.
+
+    One is seeded with the history as stored, the other with cleaned rows.
+    """
+    requests, history = read_table(spark, tables_dir, "api_requests"), read_history_ordered(spark, tables_dir)
+    api, backoffice = seeded_live_table(spark, tables_dir), storage.scratch_dir(spark, "live")
+    live.create_empty(spark, backoffice)
+    live_table.merge_missing(spark, history, backoffice)
+    ingest.apply_batch_requests(spark, requests, api, "api", run_no=1)
+    ingest.apply_batch_requests(spark, requests, backoffice, "backoffice", run_no=1)
+    return drift.differing_rows(spark, live.scan(spark, api), live.scan(spark, backoffice), ("api", "backoffice"))
+
+
 def source_rejection_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "upload_files").select("file_id", "source")
     return quality.rejection_trend(_upload_checked(spark, tables_dir), files)
