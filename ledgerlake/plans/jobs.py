@@ -444,10 +444,12 @@ def double_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _feed_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = storage.scratch_dir(spark, "feed-records")
-    feeds.batch_rows(read_table(spark, tables_dir, "feed_batches")).withColumnRenamed("sent_at", "as_of").write.parquet(path)
-    checked = ingest.check_rows(spark.read.parquet(path)).where("position is not null and outcome = 'valid'")
-    return checked.select("batch_id", "position", *quality.typed_columns())
+    """Valid feed records. Records and checked rows are written, so that no stage parses and checks at once."""
+    records, checked = (storage.scratch_dir(spark, name) for name in ("feed-records", "checked-feeds"))
+    feeds.batch_rows(read_table(spark, tables_dir, "feed_batches")).withColumnRenamed("sent_at", "as_of").write.parquet(records)
+    ingest.check_rows(spark.read.parquet(records)).write.parquet(checked)
+    valid = spark.read.parquet(checked).where("position is not null and outcome = 'valid'")
+    return valid.select("batch_id", "position", *quality.typed_columns())
 
 
 def conflicting_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
