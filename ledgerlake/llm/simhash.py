@@ -81,7 +81,8 @@ def links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
         near &= F.bit_count(differ.bitwiseAND(in_chain)) < length
     near &= F.bit_count(differ) <= max_distance
     same = (F.col("x.at") == F.col("y.at")) & (F.col("x.bits") == F.col("y.bits"))
-    return keyed.withColumnRenamed("fingerprint", "a").alias("x").join(changed.alias("y"), same & near).select("a", "b").distinct()
+    # Spark takes the keys for as few as the fingerprints and would broadcast them; they are dozens of times as many.
+    return keyed.withColumnRenamed("fingerprint", "a").alias("x").join(changed.alias("y").hint("merge"), same & near).select("a", "b").distinct()
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -92,10 +93,10 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     # Copies share a fingerprint, so links are sought between distinct fingerprints only.
     distinct = stage(spark, rows.groupBy("fingerprint").agg(first), "distinct-fingerprints")
     roots = components(links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = stage(spark, distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "rooted-fingerprints")
+    rooted = stage(spark, distinct.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "rooted-fingerprints")
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    groups = stage(spark, rooted.drop("first").join(firsts, "root").select("fingerprint", "first"), "fingerprint-groups")
-    return rows.join(groups, "fingerprint")
+    groups = stage(spark, rooted.drop("first").join(firsts.hint("merge"), "root").select("fingerprint", "first"), "fingerprint-groups")
+    return rows.join(groups.hint("merge"), "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -46,6 +46,12 @@ def test_links_are_all_pairs_within_the_distance(spark):
         assert got == want
 
 
+def test_keys_are_not_broadcast(spark, scratch):
+    """The keys of a small file of fingerprints can be more than a driver holds."""
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(scratch)
+    assert "Broadcast" not in simhash.links(spark.read.parquet(scratch))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_groups_equal_the_definition(spark, documents, folder):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(300)]
