@@ -15,3 +15,11 @@ def test_rows_are_picked_as_often_as_asked_and_keep_their_columns(spark, documen
     want = [(1, "a")] + [(1, "b")] * 3 + [(2, None), (None, "c"), (0, "c"), (3, "twice"), (3, "twice")]
     assert sorted(map(str, ((r.doc_id, r.text) for r in got.collect()))) == sorted(map(str, want))
     assert all(r.key == f"key of {r.text or '?'}" for r in got.collect())
+
+
+def test_picked_rows_are_not_broadcast(spark, documents, scratch):
+    """As many rows can be picked as there are documents."""
+    documents([(i, str(i)) for i in range(20)]).write.parquet(scratch)
+    docs = spark.read.parquet(scratch)
+    got = pick_rows(docs, docs.select("doc_id", row_key(docs).alias("row_key"), F.lit(1).alias("copies")))
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
