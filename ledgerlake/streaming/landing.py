@@ -17,6 +17,14 @@ from ledgerlake.sources import landing
 from ledgerlake.streaming.uploads import run_name
 
 
+def _lister(spark: SparkSession) -> SparkSession:
+    """A session that lists many folders in a task. Spark would start a task for each, and every file has
+    a folder of its own."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(4 * spark.sparkContext.defaultParallelism))
+    return session
+
+
 def start_landing_stream(
     spark: SparkSession,
     folder: str,
@@ -34,5 +42,5 @@ def start_landing_stream(
         report = ingest_landed(spark, landing.landed_files(found), table, outputs, int(epoch), name, before_publish)
         report.write.mode("overwrite").parquet(f"{reports}/epoch={epoch}")
 
-    files = spark.readStream.format(landing.FORMAT).schema(landing.SCHEMA).options(**landing.OPTIONS).load(folder)
+    files = _lister(spark).readStream.format(landing.FORMAT).schema(landing.SCHEMA).options(**landing.OPTIONS).load(folder)
     return files.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

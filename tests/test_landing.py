@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerlake.plans import ingest
 from ledgerlake.sources import landing, live
-from ledgerlake.streaming.landing import start_landing_stream
+from ledgerlake.streaming.landing import _lister, start_landing_stream
 from ledgerlake.streaming.uploads import read_reports
 from tests.warehouse import HEADER, uid
 
@@ -72,3 +72,13 @@ def test_stream_of_files_survives_a_stop(spark, scratch, tmp_path):
     run()
     assert _counts(read_reports(spark, scratch + "/reports")) == WANT
     assert live.scan(spark, table).count() == 3
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    _land(tmp_path, [(i, "csv", i, "") for i in range(60)])
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    _lister(spark).read.format(landing.FORMAT).options(**landing.OPTIONS).load(str(tmp_path))
+    tracker = context.statusTracker()
+    tasks = [tracker.getStageInfo(s).numTasks for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) <= 4 * context.defaultParallelism < 60
