@@ -2,7 +2,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.staging import pick_rows, row_key
+from ledgerlake import storage
+from ledgerlake.llm.staging import passing, pick_rows, row_key
 
 
 def test_rows_are_picked_as_often_as_asked_and_keep_their_columns(spark, documents):
@@ -23,3 +24,13 @@ def test_picked_rows_are_not_broadcast(spark, documents, scratch):
     docs = spark.read.parquet(scratch)
     got = pick_rows(docs, docs.select("doc_id", row_key(docs).alias("row_key"), F.lit(1).alias("copies")))
     assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_passing_tables_are_whole_and_go_with_their_block(spark):
+    rows = spark.range(-500, 500).withColumn("third", F.expr("id div 3"))
+    with passing(spark) as keep:
+        kept = keep(rows.groupBy("third").count(), "thirds", by="third")
+        path = kept.inputFiles()[0]
+        assert sorted(kept.collect()) == sorted(rows.groupBy("third").count().collect())
+        assert storage.exists(spark, path)
+    assert not storage.exists(spark, path)
