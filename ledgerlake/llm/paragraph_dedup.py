@@ -16,7 +16,7 @@ different clusters are then compared with each other.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from xxhash import xxh64_digest, xxh64_intdigest
 
 from ledgerlake.llm.components import components
-from ledgerlake.llm.staging import row_key, stage
+from ledgerlake.llm.staging import passing, row_key, stage
 from ledgerlake.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -139,37 +139,44 @@ def _jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
 def _similar(docs: DataFrame, groups: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` that have at least the ``similarity``."""
     spark = docs.sparkSession
-    pairs = stage(spark, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "paragraph-pairs")
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    places = groups.join(nodes, "node", "left_semi").select("node", "first.*")
-    wanted = places.groupBy(F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("row_key").alias("key")).agg(F.collect_list(F.struct("node", "start", "end")).alias("parts"))
-    texts = docs.select(F.coalesce("doc_id", F.lit(0)).alias("id"), row_key(docs).alias("key"), "text").join(wanted, ["id", "key"])
-    part = F.explode("parts").alias("p")
-    found = texts.dropDuplicates(["id", "key"]).select("text", part)
-    # Python and Spark both count characters as code points.
-    paragraph = F.substring("text", F.col("p.start") + 1, F.col("p.end") - F.col("p.start"))
-    paragraphs = stage(spark, found.select("p.node", paragraph.alias("paragraph")), "paragraph-texts")
-    both = pairs.join(paragraphs.toDF("a", "text_a"), "a").join(paragraphs.toDF("b", "text_b"), "b")
-    return stage(spark, both.filter(_jaccard("text_a", "text_b") >= similarity).select("a", "b"), "similar-paragraphs")
-
-
-def _linked(docs: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Every group that is linked to others, with the root of its component."""
-    spark = docs.sparkSession
+    with passing(spark) as keep:
+        pairs = keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        places = groups.join(nodes, "node", "left_semi").select("node", "first.*")
+        wanted = places.groupBy(F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("row_key").alias("key")).agg(F.collect_list(F.struct("node", "start", "end")).alias("parts"))
+        texts = docs.select(F.coalesce("doc_id", F.lit(0)).alias("id"), row_key(docs).alias("key"), "text").join(wanted, ["id", "key"])
+        part = F.explode("parts").alias("p")
+        found = texts.dropDuplicates(["id", "key"]).select("text", part)
+        # Python and Spark both count characters as code points.
+        paragraph = F.substring("text", F.col("p.start") + 1, F.col("p.end") - F.col("p.start"))
+        paragraphs = keep(found.select("p.node", paragraph.alias("paragraph")), "texts")
+        both = pairs.join(paragraphs.toDF("a", "text_a"), "a").join(paragraphs.toDF("b", "text_b"), "b")
+        return stage(spark, both.filter(_jaccard("text_a", "text_b") >= similarity).select("a", "b"), "similar-paragraphs")
+
+
+def _sharing(groups: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
+    """Groups ``x`` under the bands that they share with others, with two of those that have the band:
+    the most frequent one and the one with the smallest hash."""
     member = F.struct("node", "shingles", "sketch")
     banded = groups.filter("bands is not null").select("n", member.alias("x"), F.explode("bands").alias("band"))
-    centres = banded.groupBy("band").agg(F.max(F.struct("n", "x"))["x"].alias("often"), F.min("x").alias("least"), F.max("x").alias("most"))
-    centres = centres.filter("least.node < most.node").select("band", "often", "least")
-    shared = stage(spark, banded.join(centres, "band").select("band", "x", "often", "least"), "shared-bands")
+    # Most bands belong to one group only, so they go before centres are looked for.
+    shared = banded.groupBy("band").agg(F.min("x.node").alias("a"), F.max("x.node").alias("b")).filter("a < b").select("band")
+    with passing(groups.sparkSession) as keep_met:
+        met = keep_met(banded.join(keep_met(shared, "bands", by="band"), "band", "left_semi"), "members", by="band")
+        centres = met.groupBy("band").agg(F.max(F.struct("n", "x"))["x"].alias("often"), F.min("x").alias("least"))
+        return keep(met.join(centres, "band").select("band", "x", "often", "least"), "shared", by="band")
+
+
+def _linked(docs: DataFrame, groups: DataFrame, shared: DataFrame, similarity: float) -> DataFrame:
+    """Every group that is linked to others, with the root of its component."""
     stars = shared.select("x", F.explode(F.array("often", "least")).alias("y")).filter(_near("x", "y", similarity))
     ends = F.col("x.node").alias("a"), F.col("y.node").alias("b")
     links = _similar(docs, groups, stars.select(*ends), similarity)
-    roots = components(links)
-    rooted = shared.select("band", "x.*").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = stage(spark, rooted, "rooted-bands")
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root")) & _near("x", "y", similarity)
-    rest = rooted.alias("x").join(rooted.alias("y"), apart).select(*ends)
-    return components(links.union(_similar(docs, groups, rest, similarity)))
+    with passing(docs.sparkSession) as keep:
+        rooted = keep(shared.select("band", "x.*").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted")
+        rest = rooted.alias("x").join(rooted.alias("y"), apart).select(*ends)
+        return components(links.union(_similar(docs, groups, rest, similarity)))
 
 
 def _overlap(a: str, b: str) -> Column:
@@ -188,11 +195,19 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, least_wor
     id, and there the first.
     """
     spark = docs.sparkSession
-    paragraphs = stage(spark, _paragraphs(docs, similarity), "paragraphs")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), *PLACE)
     first = F.min(place).alias("first")
-    groups = stage(spark, paragraphs.groupBy("node").agg(F.count("*").alias("n"), first, F.max(place).alias("last"), *(F.any_value(c).alias(c) for c in ("shingles", "sketch", "bands"))), "paragraph-groups")
-    roots = _linked(docs, groups, similarity)
+    marks = [F.any_value(c).alias(c) for c in ("shingles", "sketch", "bands")]
+    # Bands take most of the room, so they go as soon as the groups that share them are known.
+    with passing(spark) as keep_sharing:
+        with passing(spark) as keep_groups:
+            with passing(spark) as keep_found:
+                found = keep_found(_paragraphs(docs, similarity), "paragraphs")
+                banded = keep_groups(found.groupBy("node").agg(F.count("*").alias("n"), first, F.max(place).alias("last"), *marks), "groups", by="node")
+                paragraphs = stage(spark, found.select(*PLACE, "words", "node", "parts"), "paragraphs")
+            groups = stage(spark, banded.select("node", "n", "first", "last"), "paragraph-groups")
+            shared = _sharing(banded, keep_sharing)
+        roots = _linked(docs, groups, shared, similarity)
     linked = groups.select("node", "n", "first", "last").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     spans = linked.groupBy("root").agg(F.min("first").alias("stays"), F.max("last").alias("last"), F.max("n").alias("n"))
     # A paragraph that resembles nothing but its own longest sentence does not repeat.

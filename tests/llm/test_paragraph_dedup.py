@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from ledgerlake import storage
 from ledgerlake.llm import paragraph_dedup
 
 
@@ -83,5 +84,14 @@ def test_short_lines_with_a_word_more_are_linked(spark, documents):
     assert {(r.doc_id, r.removed, r.words) for r in found} == {(0, False, 36), (1, True, 39)}
 
 
+def test_bands_do_not_stay_on_disk(spark, documents):
+    rng = random.Random(4)
+    docs = documents([(i, "\n".join(" ".join(str(rng.randrange(10**9)) for _ in range(12)) for _ in range(200))) for i in range(100)])
+    before = storage.data_bytes(spark, storage.checkpoint_root(spark))
+    assert paragraph_dedup.repeated_passages(docs).count() == 0
+    # Two tables of places remain. The bands of each paragraph were six numbers in two tables more.
+    assert storage.data_bytes(spark, storage.checkpoint_root(spark)) - before < 100 * 200 * 2 * 6 * 8
+
+
 def test_empty_table(spark, documents):
     assert paragraph_dedup.passages_by_document(documents([])).count() == 0
